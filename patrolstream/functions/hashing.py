@@ -1,0 +1,49 @@
+"""Column-name hashing used by the sparse feature vector.
+
+A numeric column hashed by name lands in slot ``murmur3_x86_32(utf8(name), seed 42) mod width``,
+the rule MLlib's ``FeatureHasher`` applies to numeric columns. The slot depends only on the
+column's name, so it is computed once on the driver and used as a literal in the row
+expression.
+"""
+
+from __future__ import annotations
+
+HASH_SEED = 42
+DEFAULT_WIDTH = 1 << 18
+
+
+def _rotl32(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
+
+
+def _mix_k(k: int) -> int:
+    k = (k * 0xCC9E2D51) & 0xFFFFFFFF
+    k = _rotl32(k, 15)
+    return (k * 0x1B873593) & 0xFFFFFFFF
+
+
+def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
+    """MurmurHash3 x86 32-bit of ``data``, as a signed 32-bit integer."""
+    h = seed & 0xFFFFFFFF
+    n_blocks = len(data) // 4
+    for i in range(n_blocks):
+        k = int.from_bytes(data[4 * i:4 * i + 4], "little")
+        h ^= _mix_k(k)
+        h = _rotl32(h, 13)
+        h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
+    tail = data[4 * n_blocks:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        h ^= _mix_k(k)
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
+    h ^= h >> 16
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
+def name_slot(name: str, width: int = DEFAULT_WIDTH) -> int:
+    """Slot of a numeric column called ``name`` in a hashed vector of ``width`` slots."""
+    return murmur3_32(name.encode("utf-8")) % width
