@@ -69,3 +69,41 @@ def final_model_entries(spark: SparkSession, data_dir: str):
         return []
     entries = bayes.model_entries(state.where(F.col("batch_id") == last), key_cols=())
     return entries.first()["model"]
+
+
+def _score_unlabeled(spark: SparkSession, data_dir: str, bounds, require_non_negative: bool,
+                     output_path: str | None, kind: str) -> DataFrame:
+    from patrolstream.functions.dictionaries import decode_label
+    from patrolstream.operators import features as feat_ops
+    from patrolstream.session import fresh_workspace
+    from patrolstream.sources import tables
+
+    entries = final_model_entries(spark, data_dir)
+    feats = feat_ops.features_for_unlabeled(tables.unlabeled_incidents(spark, data_dir),
+                                            tables.police_districts(spark, data_dir), bounds)
+    scored = bayes.predict_with_model(feats, entries) if entries else feats.withColumn(
+        "prediction", F.lit(None).cast("int"))
+    if require_non_negative:
+        negative = F.lit(False)
+        for c in bayes.NB_FEATURES:
+            negative = negative | (F.col(c) < 0)
+        scored = scored.withColumn("prediction", F.when(~negative, F.col("prediction")))
+    named = decode_label(scored.withColumnRenamed("prediction", "predicted_label"),
+                         tables.crime_categories(spark, data_dir), "predicted_label", "predicted_category")
+    out = named.select("row_id", "predicted_label", "predicted_category")
+    path = output_path or fresh_workspace(spark, kind)
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def score_unlabeled(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Unlabeled incidents classified by the final naive Bayes model, scaled by their own range."""
+    return _score_unlabeled(spark, data_dir, None, False, output_path, "nb_scores")
+
+
+def score_with_fixed_bounds(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Unlabeled incidents classified with coordinates scaled by the bounds of all training incidents."""
+    from patrolstream.operators import features as feat_ops
+    from patrolstream.sources import tables
+    bounds = feat_ops.coordinate_bounds(tables.incidents(spark, data_dir, ["x", "y"]), group_cols=())
+    return _score_unlabeled(spark, data_dir, bounds, True, output_path, "nb_fixed_scores")

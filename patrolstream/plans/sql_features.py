@@ -108,3 +108,38 @@ SELECT batch_id, 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(sup
 UNION ALL
 SELECT batch_id, 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
        sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f GROUP BY batch_id"""
+
+# Final naive Bayes model applied to the unlabeled incidents, scaled by the table's own range.
+NB_FINAL_MODEL_CTE = NB_PREDICTIONS_CTE + """,
+final AS (SELECT * FROM model WHERE batch_id = (SELECT max(batch_id) FROM model) AND n > 0)
+"""
+
+
+def _unlabeled_scores_sql(bounds_from: str, non_negative: bool) -> str:
+    guard = (" AND u.district_code >= 0 AND u.x_scaled >= 0 AND u.y_scaled >= 0 AND u.hour >= 0"
+             if non_negative else "")
+    return "WITH " + NB_FINAL_MODEL_CTE + f""",
+ub AS (SELECT min(x) FILTER (WHERE NOT isnan(x)) AS x_min, max(x) FILTER (WHERE NOT isnan(x)) AS x_max,
+              min(y) FILTER (WHERE NOT isnan(y)) AS y_min, max(y) FILTER (WHERE NOT isnan(y)) AS y_max
+       FROM {bounds_from}),
+u AS (
+  SELECT r.row_id, d.district_code,
+         CASE WHEN r.x IS NULL THEN NULL WHEN isnan(r.x) THEN r.x WHEN ub.x_max = ub.x_min THEN 0.5
+              ELSE (r.x - ub.x_min) / (ub.x_max - ub.x_min) END AS x_scaled,
+         CASE WHEN r.y IS NULL THEN NULL WHEN isnan(r.y) THEN r.y WHEN ub.y_max = ub.y_min THEN 0.5
+              ELSE (r.y - ub.y_min) / (ub.y_max - ub.y_min) END AS y_scaled,
+         CAST(hour(r.occurred_at) AS INTEGER) AS hour
+  FROM unlabeled_incidents r CROSS JOIN ub LEFT JOIN police_districts d ON d.district = r.district),
+ok AS (SELECT * FROM u WHERE district_code IS NOT NULL AND hour IS NOT NULL AND x_scaled IS NOT NULL
+       AND NOT isnan(x_scaled) AND y_scaled IS NOT NULL AND NOT isnan(y_scaled){guard.replace('u.', '')}),
+best AS (
+  SELECT ok.row_id, m.label FROM ok CROSS JOIN final m
+  QUALIFY row_number() OVER (PARTITION BY ok.row_id ORDER BY
+    m.lp + ((((0.0 + ok.district_code * m.t0) + ok.x_scaled * m.t1) + ok.y_scaled * m.t2) + ok.hour * m.t3) DESC,
+    m.label) = 1)
+SELECT u.row_id, b.label AS predicted_label, c.category AS predicted_category
+FROM u LEFT JOIN best b USING (row_id) LEFT JOIN crime_categories c ON c.category_code = b.label"""
+
+
+SCORE_UNLABELED_SQL = _unlabeled_scores_sql("unlabeled_incidents", False)
+SCORE_WITH_FIXED_BOUNDS_SQL = _unlabeled_scores_sql("incidents", True)
