@@ -103,7 +103,7 @@ def _weighted_rank_pearson(combos: DataFrame, rank_v: str, rank_t: str) -> DataF
     varies = (F.col("rv_lo") < F.col("rv_hi")) & (F.col("rt_lo") < F.col("rt_hi"))
     rho = F.when((F.col("n") >= 2) & varies, cov / F.sqrt(var_v * var_t))
     return agg.select("feature", F.col("n").cast("long").alias("n"),
-                      F.greatest(F.lit(-1.0), F.least(F.lit(1.0), rho)).alias("spearman"))
+                      F.when(rho.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), rho))).alias("spearman"))
 
 
 def _spearman_from_long(long: DataFrame, features: list[str], value_small: bool | None) -> DataFrame:
