@@ -92,8 +92,7 @@ def _score_unlabeled(spark: SparkSession, data_dir: str, bounds, require_non_neg
                          tables.crime_categories(spark, data_dir), "predicted_label", "predicted_category")
     out = named.select("row_id", "predicted_label", "predicted_category")
     path = output_path or fresh_workspace(spark, kind)
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return tables.write_table(out, path)
 
 
 def score_unlabeled(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

@@ -25,9 +25,7 @@ def training_points(spark: SparkSession, data_dir: str, path: str | None = None)
     """Training points (batch_id, p) written partitioned by batch_id and read back."""
     train = split_ops.training_rows(common.split_table(spark, data_dir))
     target = path or fresh_workspace(spark, "kmeans_points")
-    train.select("batch_id", km.point_column().alias("p")).write.mode("overwrite").partitionBy(
-        "batch_id").parquet(target)
-    return spark.read.parquet(target)
+    return tables.write_table(train.select("batch_id", km.point_column().alias("p")), target, ["batch_id"])
 
 
 def centres_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,8 +89,7 @@ def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_feature_table(feats: DataFrame, path: str) -> DataFrame:
     """Write a feature table partitioned by batch_id and return it read back."""
-    feats.write.mode("overwrite").partitionBy("batch_id").parquet(path)
-    return feats.sparkSession.read.parquet(path).select(*feat_ops.FEATURE_COLUMNS)
+    return tables.write_table(feats, path, ["batch_id"]).select(*feat_ops.FEATURE_COLUMNS)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -176,8 +175,7 @@ def extract_label_anchors(spark: SparkSession, data_dir: str, output_path: str |
     """First-arriving (smallest row_id) feature row of each label, written in the anchor layout."""
     anchors = ordering.extract_anchors(common.feature_table(spark, data_dir))
     path = output_path or fresh_workspace(spark, "label_anchors")
-    anchors.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*ordering.ANCHOR_COLUMNS).orderBy("label")
+    return tables.write_table(anchors.coalesce(1), path).orderBy("label")
 
 
 def append_anchors(spark: SparkSession, data_dir: str) -> DataFrame:

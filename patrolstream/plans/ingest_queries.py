@@ -14,6 +14,11 @@ from patrolstream.sources import tables
 
 log = logging.getLogger(__name__)
 
+QUARANTINE_SCHEMA = "frame_id bigint, record_key string, reason string, raw string, batch_id bigint"
+INCIDENT_TABLE_SCHEMA = ("row_id bigint, received_at timestamp_ntz, occurred_at timestamp_ntz, category string, "
+                         "description string, day_of_week string, district string, resolution string, "
+                         "address string, x double, y double, batch_id bigint")
+
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.with_envelopes(fr.distinct_frames(tables.incident_frames(spark, data_dir)))
@@ -41,7 +46,8 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, output_path: str
     quarantine = fr.rejects(parsed, fr.decode_records(parsed))
     path = output_path or fresh_workspace(spark, "quarantine")
     quarantine.write.mode("overwrite").partitionBy("batch_id").parquet(path)
-    written = spark.read.parquet(path).select("frame_id", "batch_id", "record_key", "reason", "raw")
+    written = spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(
+        "frame_id", "batch_id", "record_key", "reason", "raw")
     for row in fr.reject_counts(written).orderBy("batch_id", "reason").collect():
         log.info("rejects batch=%s reason=%s n=%s", row["batch_id"], row["reason"], row["n"])
     return written
@@ -57,10 +63,10 @@ def ingest(frames: DataFrame, incidents_path: str, quarantine_path: str) -> Data
     finally:
         records.unpersist()
     spark = frames.sparkSession
-    counts = fr.reject_counts(spark.read.parquet(quarantine_path))
+    counts = fr.reject_counts(spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path))
     for row in counts.orderBy("batch_id", "reason").collect():
         log.info("rejects batch=%s reason=%s n=%s", row["batch_id"], row["reason"], row["n"])
-    return spark.read.parquet(incidents_path).select("row_id", "batch_id", *[
+    return spark.read.schema(INCIDENT_TABLE_SCHEMA).parquet(incidents_path).select("row_id", "batch_id", *[
         c for c in ("received_at",) + fr.INCIDENT_FIELDS])
 
 

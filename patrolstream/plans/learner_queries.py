@@ -29,8 +29,7 @@ def training_table(spark: SparkSession, data_dir: str, features: list[str], path
     train = split_ops.training_rows(common.split_table(spark, data_dir)).select(
         "batch_id", "row_id", F.array(*[F.col(c).cast("double") for c in features]).alias("x"), "label")
     target = path or fresh_workspace(spark, "training_rows")
-    train.write.mode("overwrite").partitionBy("batch_id").parquet(target)
-    return spark.read.parquet(target)
+    return tables.write_table(train, target, ["batch_id"])
 
 
 def run_batches(train: DataFrame, batch_ids: list[int], state: np.ndarray, update, n_features: int, seed: int,
@@ -96,8 +95,7 @@ def score_unlabeled_svm(spark: SparkSession, data_dir: str, output_path: str | N
     named = decode_label(pred, tables.crime_categories(spark, data_dir), "predicted_label", "predicted_category")
     out = named.select("row_id", "predicted_label", "predicted_category")
     path = output_path or fresh_workspace(spark, "svm_scores")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return tables.write_table(out, path)
 
 
 def mlp_params(hidden=(100,), activation="tanh", solver="adam", alpha=0.0001, schedule="constant",

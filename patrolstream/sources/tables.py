@@ -65,3 +65,18 @@ def kmeans_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def mlp_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mlp_grid",
                       ["config_id", "hidden_layers", "activation", "solver", "alpha", "learning_rate"])
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet (optionally partitioned) and return it read back, columns in the same order.
+
+    The schema is given on reading, so an empty result reads back as an empty table.
+    """
+    from pyspark.sql.types import StructType
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    fields = [f for f in df.schema.fields if f.name not in partition_by] + [
+        df.schema[c] for c in partition_by]
+    return df.sparkSession.read.schema(StructType(fields)).parquet(path).select(*df.columns)
