@@ -107,3 +107,22 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/epoch=*")
     except Exception:
         return spark.createDataFrame([], schema)
+
+
+def socket_frames(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Frames received line by line from a TCP endpoint, in the frame layout of the replayed tables.
+
+    A socket cannot replay, so restart guarantees hold only for replayable sources; the
+    micro-batch handler supplies batch ids (its epoch id) and frame numbers.
+    """
+    lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return lines.select(F.lit(None).cast("bigint").alias("frame_id"), F.lit(None).cast("bigint").alias("batch_id"),
+                        F.current_timestamp().cast("timestamp_ntz").alias("received_at"),
+                        F.col("value").alias("payload"))
+
+
+def tag_micro_batch(micro_batch: DataFrame, epoch_id: int) -> DataFrame:
+    """Give socket frames the micro-batch id as batch_id and a unique frame number."""
+    return micro_batch.select(
+        (F.lit(int(epoch_id)) * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("frame_id"),
+        F.lit(int(epoch_id)).cast("bigint").alias("batch_id"), "received_at", "payload")
