@@ -93,10 +93,14 @@ def encode_names(df: DataFrame, categories: DataFrame | None, districts: DataFra
 
 
 def build_features(incidents: DataFrame, categories: DataFrame, districts: DataFrame,
-                   with_hash: bool = False) -> DataFrame:
-    """The per-batch feature table the learners read: one row per distinct ``row_id``."""
+                   with_hash: bool = False, bounds: DataFrame | None = None) -> DataFrame:
+    """The per-batch feature table the learners read: one row per distinct ``row_id``.
+
+    ``bounds`` (batch_id, x_min, x_max, y_min, y_max) may be passed when already computed.
+    """
     raw = incidents.select("row_id", "batch_id", "occurred_at", "category", "district", "x", "y")
-    bounds = coordinate_bounds(raw.select("batch_id", "x", "y"))
+    if bounds is None:
+        bounds = coordinate_bounds(raw.select("batch_id", "x", "y"))
     records = dedupe_records(raw)
     feats = encode_names(scale_by_batch(records, bounds), categories, districts)
     feats = feats.select("row_id", "batch_id", "district_code", "x_scaled", "y_scaled",

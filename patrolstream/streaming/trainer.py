@@ -10,6 +10,7 @@ restart changes nothing. ``foreach_batch`` adapts it to ``writeStream.foreachBat
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 ALL_MODELS = ("nb", "svm", "mlp", "kmeans")
 METRIC_SCHEMA = ("run_id string, model string, batch_id bigint, n_complete bigint, n_train bigint, "
                  "n_validation bigint, n_correct bigint, accuracy double")
+BOUNDS_SCHEMA = "batch_id bigint, x_min double, x_max double, y_min double, y_max double"
 CENTROID_SCHEMA = "run_id string, model string, batch_id bigint, cluster int, weight bigint, center array<double>"
 
 
@@ -41,6 +43,7 @@ class BatchTrainer:
         self.districts = spark.createDataFrame(districts.collect(), districts.schema)
         self.models = tuple(models)
         self.anchors = None if anchors is None else spark.createDataFrame(anchors.collect(), anchors.schema)
+        self.n_anchors = 0 if self.anchors is None else self.anchors.count()
         self.seeds = seeds
         self.preview_rows = preview_rows
         self.store = ModelStore(spark, f"{self.root}/models")
@@ -74,9 +77,10 @@ class BatchTrainer:
         self._states, self._state_batch = states, last
         return states
 
-    def featurise(self, incidents: DataFrame) -> DataFrame:
+    def featurise(self, incidents: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
         """Feature rows with split flags for the batches in ``incidents`` (each scaled by its own bounds)."""
-        return split_ops.with_split(feat_ops.build_features(incidents, self.categories, self.districts))
+        return split_ops.with_split(feat_ops.build_features(incidents, self.categories, self.districts,
+                                                            bounds=bounds))
 
     def process(self, feats: DataFrame, batch_id: int) -> dict | None:
         """Apply one batch of split feature rows; returns its metric rows, or None when skipped."""
@@ -96,7 +100,7 @@ class BatchTrainer:
         if not counts["rows"]:
             return None
         if self.preview_rows:
-            for r in ordering.preview(feats.drop("complete", "is_validation"), self.preview_rows).collect():
+            for r in feats.drop("complete", "is_validation").orderBy("row_id").limit(self.preview_rows).collect():
                 log.debug("preview %s", r)
         states = self.states_before(batch_id)
         train = split_ops.training_rows(feats)
@@ -109,15 +113,14 @@ class BatchTrainer:
             # Anchor rows carry no record key; -label keeps their shard and order reproducible.
             anchor_rows = self.anchors.select((-F.col("label")).cast("long").alias("row_id"), *ordering.ANCHOR_COLUMNS)
             used = used.unionByName(anchor_rows)
-            n_anchor = self.anchors.count()
-        metrics_rows, centroid_rows = [], []
-        for name in self.models:
+            n_anchor = self.n_anchors
+        # The four models are independent given the batch, so their updates, scoring and state
+        # writes are submitted as concurrent Spark jobs.
+        def step(name: str):
             st = states[name]
             if name == "kmeans":
                 st.update(train)
-                metrics_rows.append((self.run_id, name, batch_id, n_complete, n_train, None, None, None))
-                centroid_rows += [(self.run_id, name, batch_id, k, int(st.weights[k]), list(st.centres[k]))
-                                  for k in range(len(st.centres))]
+                row = (self.run_id, name, batch_id, n_complete, n_train, None, None, None)
             else:
                 n_used = n_train + n_anchor
                 if name == "nb":
@@ -125,12 +128,24 @@ class BatchTrainer:
                 else:
                     st.update(used, n_used, batch_id)
                 n_val, n_ok = mdl.accuracy_of(st, validation)
-                metrics_rows.append((self.run_id, name, batch_id, n_complete, n_used, n_val, n_ok,
-                                     n_ok / n_val if n_val else None))
+                row = (self.run_id, name, batch_id, n_complete, n_used, n_val, n_ok, n_ok / n_val if n_val else None)
             self.store.save(self.run_id, name, batch_id, st.to_df(self.spark))
-        self.metric_log.write(self.spark.createDataFrame(metrics_rows, METRIC_SCHEMA))
-        if centroid_rows:
-            self.centroid_log.write(self.spark.createDataFrame(centroid_rows, CENTROID_SCHEMA))
+            return row
+
+        with ThreadPoolExecutor(max_workers=len(self.models)) as pool:
+            metrics_rows = list(pool.map(step, self.models))
+        centroid_rows = []
+        if "kmeans" in states:
+            st = states["kmeans"]
+            centroid_rows = [(self.run_id, "kmeans", batch_id, k, int(st.weights[k]), list(st.centres[k]))
+                             for k in range(len(st.centres))]
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [pool.submit(self.metric_log.write, self.spark.createDataFrame(metrics_rows, METRIC_SCHEMA))]
+            if centroid_rows:
+                done.append(pool.submit(self.centroid_log.write,
+                                        self.spark.createDataFrame(centroid_rows, CENTROID_SCHEMA)))
+            for f in done:
+                f.result()
         self.store.commit(self.run_id, batch_id)
         self._state_batch = batch_id
         return {r[1]: r for r in metrics_rows}
@@ -140,12 +155,18 @@ class BatchTrainer:
         return self.metric_log.read(self.run_id)
 
     def process_incidents(self, incidents: DataFrame) -> None:
-        """Apply every batch present in ``incidents``, in batch_id order."""
-        ids = [int(r[0]) for r in incidents.select("batch_id").distinct().orderBy("batch_id").collect()]
-        for b in ids:
+        """Apply every batch present in ``incidents``, in batch_id order.
+
+        One aggregation gives both the batch ids present and their coordinate bounds.
+        """
+        raw = incidents.select("batch_id", "x", "y")
+        bounds = feat_ops.coordinate_bounds(raw).collect()
+        for row in sorted(bounds, key=lambda r: r["batch_id"]):
+            b = int(row["batch_id"])
             if self.store.is_committed(self.run_id, b):
                 continue
-            self.process(self.featurise(incidents.where(F.col("batch_id") == F.lit(b))), b)
+            one = self.spark.createDataFrame([row], BOUNDS_SCHEMA)
+            self.process(self.featurise(incidents.where(F.col("batch_id") == F.lit(b)), one), b)
 
     def foreach_batch(self, micro_batch: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` callback for a stream of incident rows (one or more batch ids per trigger)."""
