@@ -37,3 +37,7 @@ CORR_SPEARMAN_SQL = _FLOATS + " " + " UNION ALL ".join(
                  rank() OVER (ORDER BY label) + (count(*) OVER (PARTITION BY label) - 1) / 2.0 AS rl
           FROM f WHERE {c} IS NOT NULL AND NOT isnan({c}) AND label IS NOT NULL AND NOT isnan(label))"""
     for c in _FEATURES)
+
+SELECT_BY_CORRELATION_SQL = "WITH p AS (" + CORR_PEARSON_SQL + """)
+SELECT feature, pearson, CAST(row_number() OVER (ORDER BY abs(pearson) DESC, feature) AS INTEGER) AS rank
+FROM p WHERE pearson IS NOT NULL AND abs(pearson) >= 0.05"""

@@ -143,3 +143,114 @@ FROM u LEFT JOIN best b USING (row_id) LEFT JOIN crime_categories c ON c.categor
 
 SCORE_UNLABELED_SQL = _unlabeled_scores_sql("unlabeled_incidents", False)
 SCORE_WITH_FIXED_BOUNDS_SQL = _unlabeled_scores_sql("incidents", True)
+
+# Record-level statements over distinct records.
+_REC = "WITH rec AS (SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY row_id) = 1)"
+
+DEDUPE_INCIDENTS_SQL = _REC + """
+SELECT row_id, batch_id, received_at, occurred_at, category, description, day_of_week, district, resolution,
+       address, x, y FROM rec"""
+
+ENCODE_CATEGORY_SQL = _REC + """
+SELECT r.row_id, r.category, c.category_code AS label FROM rec r LEFT JOIN crime_categories c ON c.category = r.category"""
+
+ENCODE_DISTRICT_SQL = _REC + """
+SELECT r.row_id, r.district, d.district_code FROM rec r LEFT JOIN police_districts d ON d.district = r.district"""
+
+ENCODE_WEEKDAY_SQL = _REC + """
+SELECT row_id, day_of_week,
+       CASE day_of_week WHEN 'Monday' THEN 1 WHEN 'Tuesday' THEN 2 WHEN 'Wednesday' THEN 3 WHEN 'Thursday' THEN 4
+                        WHEN 'Friday' THEN 5 WHEN 'Saturday' THEN 6 WHEN 'Sunday' THEN 7 END AS reported_code,
+       CAST(isodow(occurred_at) AS INTEGER) AS weekday_code
+FROM rec"""
+
+DECODE_LABEL_SQL = _REC + """
+SELECT r.row_id, c.category_code AS label, c.category AS category_name
+FROM rec r LEFT JOIN crime_categories c ON c.category = r.category"""
+
+DATE_PARTS_SQL = _REC + """
+SELECT row_id, CAST(day(occurred_at) AS INTEGER) AS day, CAST(month(occurred_at) AS INTEGER) AS month,
+       CAST(year(occurred_at) AS INTEGER) AS year, CAST(hour(occurred_at) AS INTEGER) AS hour,
+       CAST(minute(occurred_at) AS INTEGER) AS minute, CAST(floor(second(occurred_at)) AS INTEGER) AS second
+FROM rec"""
+
+ASSEMBLE_VECTOR_SQL = _REC + """
+SELECT row_id, batch_id, CASE WHEN x IS NULL OR y IS NULL THEN NULL ELSE [x, y] END AS xy FROM rec"""
+
+MINMAX_SCALE_SQL = "WITH " + FEATURE_TABLE_CTE + " SELECT row_id, batch_id, x_scaled, y_scaled FROM feats"
+
+UNPACK_VECTOR_SQL = "WITH " + FEATURE_TABLE_CTE + """
+SELECT row_id, CASE WHEN x_scaled IS NULL OR y_scaled IS NULL THEN NULL ELSE x_scaled END AS x_scaled,
+       CASE WHEN x_scaled IS NULL OR y_scaled IS NULL THEN NULL ELSE y_scaled END AS y_scaled FROM feats"""
+
+BATCH_SCALE_BOUNDS_SQL = "WITH " + FEATURE_TABLE_CTE + """
+SELECT b.batch_id, n.n, b.x_min, b.x_max, b.y_min, b.y_max
+FROM bounds b JOIN (SELECT batch_id, count(*) AS n FROM rec GROUP BY batch_id) n USING (batch_id)"""
+
+HASH_FEATURES_SQL = "WITH " + FEATURE_TABLE_CTE + """,
+slots AS (
+  SELECT row_id, list_filter([
+      {'i': 98431, 'v': CAST(hour AS DOUBLE)}, {'i': 111229, 'v': CAST(minute AS DOUBLE)},
+      {'i': 179496, 'v': x_scaled}, {'i': 221315, 'v': CAST(year AS DOUBLE)},
+      {'i': 238089, 'v': y_scaled}, {'i': 255183, 'v': CAST(district_code AS DOUBLE)}],
+      lambda e: e.v IS NOT NULL) AS e
+  FROM feats)
+SELECT row_id, 262144 AS size, list_transform(e, lambda s: s.i) AS indices,
+       list_transform(e, lambda s: s.v) AS "values"
+FROM slots"""
+
+PROJECT_FEATURES_SQL = "WITH " + FEATURE_TABLE_CTE + """
+SELECT row_id, batch_id, 'mlp' AS model, [CAST(district_code AS DOUBLE), x_scaled, y_scaled] AS features, label
+FROM feats WHERE district_code IS NOT NULL AND x_scaled IS NOT NULL AND NOT isnan(x_scaled)
+  AND y_scaled IS NOT NULL AND NOT isnan(y_scaled) AND label IS NOT NULL
+UNION ALL
+SELECT row_id, batch_id, m.model, [CAST(district_code AS DOUBLE), x_scaled, y_scaled, CAST(hour AS DOUBLE)], label
+FROM feats, (VALUES ('svm'), ('nb'), ('kmeans')) m(model)
+WHERE district_code IS NOT NULL AND x_scaled IS NOT NULL AND NOT isnan(x_scaled) AND y_scaled IS NOT NULL
+  AND NOT isnan(y_scaled) AND hour IS NOT NULL AND (label IS NOT NULL OR m.model = 'kmeans')"""
+
+UNKNOWN_CODE_REPORT_SQL = "WITH " + FEATURE_TABLE_CTE + """
+SELECT f.batch_id, count(*) AS n,
+       count(*) FILTER (WHERE r.category IS NULL) AS null_category,
+       count(*) FILTER (WHERE r.category IS NOT NULL AND f.label IS NULL) AS unknown_category,
+       count(*) FILTER (WHERE r.district IS NULL) AS null_district,
+       count(*) FILTER (WHERE r.district IS NOT NULL AND f.district_code IS NULL) AS unknown_district,
+       count(*) FILTER (WHERE f.x_scaled IS NULL OR isnan(f.x_scaled) OR f.y_scaled IS NULL OR isnan(f.y_scaled))
+         AS bad_xy,
+       count(*) FILTER (WHERE r.occurred_at IS NULL) AS null_time,
+       count(*) FILTER (WHERE s.complete) AS complete
+FROM feats f JOIN rec r USING (row_id) JOIN split s USING (row_id) GROUP BY f.batch_id"""
+
+CLASS_DISTRIBUTION_BY_BATCH_SQL = "WITH " + FEATURE_TABLE_CTE + """,
+c AS (SELECT batch_id, label, count(*) AS n FROM feats GROUP BY batch_id, label)
+SELECT batch_id, label, n, n / sum(n) OVER (PARTITION BY batch_id) AS share,
+       label IS NOT NULL AND row_number() OVER (PARTITION BY batch_id ORDER BY label IS NULL, n DESC, label) = 1
+         AS is_majority
+FROM c"""
+
+ARRIVAL_ORDER_SQL = _REC + """
+SELECT row_id, batch_id, row_number() OVER (ORDER BY batch_id, received_at, row_id) AS arrival FROM rec"""
+
+FIRST_ROW_PER_LABEL_SQL = _REC + """,
+a AS (SELECT r.row_id, r.batch_id, c.category_code AS label,
+             row_number() OVER (ORDER BY r.batch_id, r.received_at, r.row_id) AS arrival
+      FROM rec r LEFT JOIN crime_categories c ON c.category = r.category)
+SELECT label, row_id, batch_id, arrival FROM a WHERE label IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY label ORDER BY arrival) = 1"""
+
+SORT_BY_LABEL_SQL = "WITH " + FEATURE_TABLE_CTE + " SELECT * FROM feats"
+
+PREVIEW_ROWS_SQL = "WITH " + FEATURE_TABLE_CTE + """
+SELECT batch_id, row_id, district_code, x_scaled, y_scaled, hour, minute, year, label FROM feats
+QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY row_id) <= 20"""
+
+EXTRACT_LABEL_ANCHORS_SQL = "WITH " + FEATURE_TABLE_CTE + """
+SELECT district_code, x_scaled, y_scaled, hour, minute, year, label FROM feats WHERE label IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY label ORDER BY row_id) = 1"""
+
+APPEND_ANCHORS_SQL = "WITH " + FEATURE_TABLE_CTE + """,
+t AS (SELECT * FROM split WHERE complete AND NOT is_validation)
+SELECT batch_id, row_id, false AS is_anchor, district_code, x_scaled, y_scaled, hour, minute, year, label FROM t
+UNION ALL
+SELECT b.batch_id, NULL, true, a.district_code, a.x_scaled, a.y_scaled, a.hour, a.minute, a.year, a.label
+FROM (SELECT DISTINCT batch_id FROM t) b CROSS JOIN label_anchors a"""

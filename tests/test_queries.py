@@ -29,6 +29,27 @@ CASES = [
     (correlation_queries.corr_pearson, sql_correlation.CORR_PEARSON_SQL),
     (correlation_queries.corr_spearman, sql_correlation.CORR_SPEARMAN_SQL),
     (correlation_queries.feature_correlation_matrix, sql_correlation.FEATURE_CORRELATION_MATRIX_SQL),
+    (correlation_queries.select_by_correlation, sql_correlation.SELECT_BY_CORRELATION_SQL),
+    (feature_queries.dedupe_incidents, sql_features.DEDUPE_INCIDENTS_SQL),
+    (feature_queries.encode_category, sql_features.ENCODE_CATEGORY_SQL),
+    (feature_queries.encode_district, sql_features.ENCODE_DISTRICT_SQL),
+    (feature_queries.encode_weekday, sql_features.ENCODE_WEEKDAY_SQL),
+    (feature_queries.decode_label, sql_features.DECODE_LABEL_SQL),
+    (feature_queries.date_parts, sql_features.DATE_PARTS_SQL),
+    (feature_queries.assemble_vector, sql_features.ASSEMBLE_VECTOR_SQL),
+    (feature_queries.minmax_scale, sql_features.MINMAX_SCALE_SQL),
+    (feature_queries.unpack_vector, sql_features.UNPACK_VECTOR_SQL),
+    (feature_queries.batch_scale_bounds, sql_features.BATCH_SCALE_BOUNDS_SQL),
+    (feature_queries.hash_features, sql_features.HASH_FEATURES_SQL),
+    (feature_queries.project_features, sql_features.PROJECT_FEATURES_SQL),
+    (feature_queries.unknown_code_report, sql_features.UNKNOWN_CODE_REPORT_SQL),
+    (feature_queries.class_distribution_by_batch, sql_features.CLASS_DISTRIBUTION_BY_BATCH_SQL),
+    (feature_queries.arrival_order, sql_features.ARRIVAL_ORDER_SQL),
+    (feature_queries.first_row_per_label, sql_features.FIRST_ROW_PER_LABEL_SQL),
+    (feature_queries.sort_by_label, sql_features.SORT_BY_LABEL_SQL),
+    (feature_queries.preview_rows, sql_features.PREVIEW_ROWS_SQL),
+    (feature_queries.extract_label_anchors, sql_features.EXTRACT_LABEL_ANCHORS_SQL),
+    (feature_queries.append_anchors, sql_features.APPEND_ANCHORS_SQL),
 ]
 
 
@@ -89,3 +110,30 @@ def test_approx_spearman_within_bound(spark, sf001):
             assert approx[f]["spearman"] is None
         else:
             assert abs(approx[f]["spearman"] - r["spearman"]) <= 0.02
+
+
+def test_sorted_output_order(spark, sf001):
+    got = [(r["label"], r["row_id"]) for r in feature_queries.sort_by_label(spark, sf001).collect()]
+    key = [(l is None, l if l is not None else 0, rid) for l, rid in got]
+    assert key == sorted(key)
+
+
+def test_ingest_round_trip(spark, sf0001):
+    """Incident rows packed into JSON envelopes and ingested again come back unchanged."""
+    from patrolstream.plans import ingest_queries
+    from patrolstream.sources import frames as fr
+    from patrolstream.sources import tables
+    inc = tables.incidents(spark, sf0001).distinct().where(~F.isnan("x") & ~F.isnan("y"))
+    fields = F.struct(F.date_format("occurred_at", "yyyy-MM-dd HH:mm:ss").alias("f0"), F.col("category").alias("f1"),
+                      F.col("description").alias("f2"), F.col("day_of_week").alias("f3"),
+                      F.col("district").alias("f4"), F.col("resolution").alias("f5"), F.col("address").alias("f6"),
+                      F.col("x").alias("f7"), F.col("y").alias("f8"))
+    frames = inc.groupBy("batch_id", (F.col("row_id") % 7).alias("frame_id")).agg(
+        F.to_json(F.map_from_entries(F.collect_list(F.struct(F.col("row_id").cast("string"), fields)))
+                  ).alias("payload"), F.min("received_at").alias("received_at"))
+    frames = frames.withColumn("frame_id", F.col("batch_id") * 100 + F.col("frame_id"))
+    parsed = fr.with_envelopes(frames)
+    got = fr.incident_rows(fr.decode_records(parsed)).drop("received_at")
+    want = inc.drop("received_at").select(got.columns)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert fr.rejects(parsed, fr.decode_records(parsed)).count() == 0
