@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patrolstream.operators.small import join_small
+from patrolstream.operators.small import MODEL_TABLE_LIMIT, join_small
 
 NB_FEATURES = ["district_code", "x_scaled", "y_scaled", "hour"]
 DEFAULT_ALPHA = 0.01
@@ -77,7 +77,7 @@ def best_label(model: Column, x: Column) -> Column:
 def predict_by_batch(rows: DataFrame, models: DataFrame, features=NB_FEATURES) -> DataFrame:
     """Add ``prediction`` to rows scored with the model of their own batch."""
     x = F.array(*[F.col(c).cast("double") for c in features])
-    joined = join_small(rows, models, ["batch_id"], "left")
+    joined = join_small(rows, models, ["batch_id"], "left", MODEL_TABLE_LIMIT)
     return joined.withColumn("prediction", best_label(F.col("model"), x)).drop("model")
 
 

@@ -129,11 +129,14 @@ def spearman_with(df: DataFrame, features: list[str], target: str = "label") ->
 
 
 def approx_spearman_with(df: DataFrame, features: list[str], target: str = "label", buckets: int = 2000,
-                         relative_error: float = 1e-4) -> DataFrame:
+                         relative_error: float = 1e-3) -> DataFrame:
     """(feature, n, spearman) with values coarsened into quantile buckets (exact n and null cases).
 
     Each feature's values are cut at ``buckets`` approximate quantiles plus its exact least and
-    greatest value, so the per-feature rank table has at most ``buckets + 2`` entries.
+    greatest value, so the per-feature rank table has at most ``buckets + 2`` entries. Ranks come
+    from exact counts per bucket; the quantiles only place the cuts, so their own error matters
+    little. Tied values always share a bucket, and a value holding more than one bucket's share of
+    the rows gets a bucket of its own.
     """
     cleaned = df.select(*[F.when(valid(F.col(f)) & valid(F.col(target)), F.col(f).cast("double"))
                           .alias(f) for f in features], F.col(target).cast("double").alias("_t"))

@@ -79,8 +79,8 @@ def incremental_kmeans(points_by_batch: DataFrame, batch_ids: list[int], seeds:
 
 def assign(rows: DataFrame, centres_by_batch: DataFrame, features=KMEANS_FEATURES) -> DataFrame:
     """Add cluster and distance_sq using the centres of each row's batch (batch_id, centres array)."""
-    from patrolstream.operators.small import join_small
-    joined = join_small(rows, centres_by_batch, ["batch_id"], "inner")
+    from patrolstream.operators.small import MODEL_TABLE_LIMIT, join_small
+    joined = join_small(rows, centres_by_batch, ["batch_id"], "inner", MODEL_TABLE_LIMIT)
     near = nearest(point_column(features), F.col("centres"))
     return joined.withColumn("_near", near).select(
         *[c for c in rows.columns], F.col("_near.cluster").alias("cluster"),

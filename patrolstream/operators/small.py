@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_TABLE_LIMIT = 200_000
+SMALL_TABLE_LIMIT = 100_000
+# Model tables carry an array of per-label parameters per row, so fewer rows fit.
+MODEL_TABLE_LIMIT = 10_000
 
 
 def collect_bounded(df: DataFrame, limit: int = SMALL_TABLE_LIMIT):

@@ -12,7 +12,7 @@ from patrolstream.operators import features as feat_ops
 from patrolstream.operators import learners as ln
 from patrolstream.operators import metrics
 from patrolstream.operators import split as split_ops
-from patrolstream.operators.small import join_small
+from patrolstream.operators.small import MODEL_TABLE_LIMIT, join_small
 from patrolstream.plans import common
 from patrolstream.session import fresh_workspace
 from patrolstream.sources import tables
@@ -76,7 +76,8 @@ def svm_accuracy_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("label", "weights", "intercept"))).alias("model"))
     rows = split_ops.validation_rows(common.split_table(spark, data_dir))
     x = F.array(*[F.col(c).cast("double") for c in SVM_FEATURES])
-    pred = join_small(rows, models, ["batch_id"], "inner").withColumn("prediction", ln.linear_best(F.col("model"), x))
+    joined = join_small(rows, models, ["batch_id"], "inner", MODEL_TABLE_LIMIT)
+    pred = joined.withColumn("prediction", ln.linear_best(F.col("model"), x))
     return metrics.accuracy_by(pred)
 
 

@@ -38,7 +38,8 @@ SELECT run, line_no AS batch, arg_min(model, (-accuracy, model)) AS best_model,
        CAST(count(*) AS INTEGER) AS n_models
 FROM lines WHERE accuracy IS NOT NULL GROUP BY run, line_no"""
 
-TUNING_CURVES_SQL = "WITH " + LOG_LINES_CTE.replace("FROM accuracy_logs,", "FROM (SELECT * FROM accuracy_logs WHERE path LIKE '%/MLP.txt') a,") + """,
+_MLP_LOGS = "FROM (SELECT * FROM accuracy_logs WHERE path LIKE '%/MLP.txt') a,"
+TUNING_CURVES_SQL = "WITH " + LOG_LINES_CTE.replace("FROM accuracy_logs,", _MLP_LOGS) + """,
 runs AS (SELECT DISTINCT run FROM lines),
 mx AS (SELECT max(line_no) AS m FROM lines),
 grid AS (SELECT run, CAST(b AS INTEGER) AS batch FROM runs, mx, range(1, mx.m + 1) t(b))
