@@ -89,13 +89,21 @@ def _average_ranks(counts: DataFrame, value_col: str, out_col: str, small: bool)
     return cum.select("feature", value_col, (F.col("_cum") - (F.col("c") - 1) / 2.0).alias(out_col))
 
 
-def _weighted_rank_pearson(combos: DataFrame, rank_v: str, rank_t: str) -> DataFrame:
-    c = F.col("c").cast("double")
-    rv, rt = F.col(rank_v), F.col(rank_t)
+def _weighted_rank_pearson(combos: DataFrame, rank_v: str, rank_t: str, exact_sums: bool = False) -> DataFrame:
+    if exact_sums:
+        # Doubled ranks are integers, so the weighted sums can be kept as exact decimals.
+        dec = "decimal(38,0)"
+        c = F.col("c").cast(dec)
+        rv, rt = (F.col(rank_v) * 2).cast(dec), (F.col(rank_t) * 2).cast(dec)
+    else:
+        c = F.col("c").cast("double")
+        rv, rt = F.col(rank_v), F.col(rank_t)
     agg = combos.groupBy("feature").agg(
         F.sum("c").alias("n"), F.sum(c * rv).alias("sv"), F.sum(c * rt).alias("st"),
         F.sum(c * rv * rv).alias("svv"), F.sum(c * rt * rt).alias("stt"), F.sum(c * rv * rt).alias("svt"),
         F.min(rv).alias("rv_lo"), F.max(rv).alias("rv_hi"), F.min(rt).alias("rt_lo"), F.max(rt).alias("rt_hi"))
+    for col in ("sv", "st", "svv", "stt", "svt"):
+        agg = agg.withColumn(col, F.col(col).cast("double"))
     n = F.col("n").cast("double")
     cov = F.col("svt") / n - (F.col("sv") / n) * (F.col("st") / n)
     var_v = F.col("svv") / n - (F.col("sv") / n) * (F.col("sv") / n)
@@ -106,7 +114,8 @@ def _weighted_rank_pearson(combos: DataFrame, rank_v: str, rank_t: str) -> DataF
                       F.when(rho.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), rho))).alias("spearman"))
 
 
-def _spearman_from_long(long: DataFrame, features: list[str], value_small: bool | None) -> DataFrame:
+def _spearman_from_long(long: DataFrame, features: list[str], value_small: bool | None,
+                        exact_sums: bool = False) -> DataFrame:
     combos = long.groupBy("feature", "v", "t").agg(F.count(F.lit(1)).alias("c"))
     if value_small is None:
         combos = combos.checkpoint()
@@ -117,7 +126,7 @@ def _spearman_from_long(long: DataFrame, features: list[str], value_small: bool
     vranks = _average_ranks(vcounts, "v", "rv", value_small)
     tranks = _average_ranks(tcounts, "t", "rt", True)
     joined = join_small(join_small(combos, vranks, ["feature", "v"], "inner"), tranks, ["feature", "t"], "inner")
-    result = _weighted_rank_pearson(joined, "rv", "rt")
+    result = _weighted_rank_pearson(joined, "rv", "rt", exact_sums)
     names = long.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     return names.join(result, "feature", "left").select(
         "feature", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "spearman")
@@ -128,36 +137,38 @@ def spearman_with(df: DataFrame, features: list[str], target: str = "label") ->
     return _spearman_from_long(_long(df, features, target), features, value_small=None)
 
 
+def _bin_index(v: Column, lo: Column, width: Column, n_bins: int) -> Column:
+    """Index of ``v`` among ``n_bins`` equal bins starting at ``lo`` (0 when the range is empty)."""
+    raw = F.when(width > 0, F.floor((v - lo) / width)).otherwise(F.lit(0))
+    return F.least(F.greatest(raw, F.lit(0)), F.lit(n_bins - 1)).cast("long")
+
+
 def approx_spearman_with(df: DataFrame, features: list[str], target: str = "label", buckets: int = 2000,
-                         relative_error: float = 1e-3) -> DataFrame:
-    """(feature, n, spearman) with values coarsened into quantile buckets (exact n and null cases).
-
-    Each feature's values are cut at ``buckets`` approximate quantiles plus its exact least and
-    greatest value, so the per-feature rank table has at most ``buckets + 2`` entries. Ranks come
-    from exact counts per bucket; the quantiles only place the cuts, so their own error matters
-    little. Tied values always share a bucket, and a value holding more than one bucket's share of
-    the rows gets a bucket of its own.
+                         bins: int = 4096, sub_bins: int = 256) -> DataFrame:
+    """(feature, n, spearman) from ranks of values coarsened into histogram cells.
+
+    Cells come from exact statistics only, so the result does not depend on partitioning:
+    each feature's exact range is cut into ``bins`` equal bins, and every bin holding more than
+    ``1 / buckets`` of the feature's rows is cut again into ``sub_bins`` equal parts. Values in one
+    cell share the cell's average rank (tied values always share a cell), ranks come from exact
+    cell counts, and the count-weighted rank sums are exact decimals. The cell tables have at
+    most ``bins + buckets * sub_bins`` entries per feature whatever the input size.
     """
     cleaned = df.select(*[F.when(valid(F.col(f)) & valid(F.col(target)), F.col(f).cast("double"))
-                          .alias(f) for f in features], F.col(target).cast("double").alias("_t"))
-    probs = [i / buckets for i in range(buckets + 1)]
-    quantiles = cleaned.approxQuantile(features, probs, relative_error)
-    bounds = cleaned.agg(*[F.min(f).alias(f"lo__{f}") for f in features],
-                         *[F.max(f).alias(f"hi__{f}") for f in features]).first()
-    splits = []
-    for f, qs in zip(features, quantiles):
-        points = set(qs)
-        for extra in (bounds[f"lo__{f}"], bounds[f"hi__{f}"]):
-            if extra is not None:
-                points.add(extra)
-        splits.append([float("-inf")] + sorted(points) + [float("inf")])
-    filled = cleaned.select(*[F.coalesce(F.col(f), F.lit(float("nan"))).alias(f) for f in features],
-                            F.col("_t"), *[F.col(f).isNotNull().alias(f"ok__{f}") for f in features])
-    bucketizer = Bucketizer(splitsArray=splits, inputCols=features, outputCols=[f"b__{f}" for f in features],
-                            handleInvalid="keep")
-    bucketed = bucketizer.transform(filled)
-    entries = F.array(*[F.struct(F.lit(f).alias("feature"),
-                                 F.when(F.col(f"ok__{f}"), F.col(f"b__{f}")).alias("v")) for f in features])
-    long = (bucketed.where(F.col("_t").isNotNull()).select(F.col("_t").alias("t"), F.explode(entries).alias("e"))
-            .select("e.feature", "e.v", "t").where(F.col("v").isNotNull()))
-    return _spearman_from_long(long, features, value_small=True)
+                          .alias(f) for f in features], F.col(target).cast("double").alias("t"))
+    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("v")) for f in features])
+    long = (cleaned.select("t", F.explode(entries).alias("e")).select("e.feature", "e.v", "t")
+            .where(F.col("v").isNotNull()))
+    stats = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
+                                        F.max("v").alias("hi"))
+    stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / bins)
+    with_bin = join_small(long, stats, ["feature"], "inner").withColumn(
+        "bin", _bin_index(F.col("v"), F.col("lo"), F.col("width"), bins))
+    heavy = (with_bin.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("c"), F.first("n").alias("n"))
+             .where(F.col("c") * buckets > F.col("n")).select("feature", "bin", F.lit(True).alias("heavy")))
+    celled = join_small(with_bin, heavy, ["feature", "bin"], "left").withColumn(
+        "sub", F.when(F.col("heavy").isNotNull(),
+                      _bin_index(F.col("v"), F.col("lo") + F.col("bin") * F.col("width"),
+                                 F.col("width") / sub_bins, sub_bins)).otherwise(F.lit(0)))
+    cells = celled.select("feature", (F.col("bin") * sub_bins + F.col("sub")).alias("v"), "t")
+    return _spearman_from_long(cells, features, value_small=True, exact_sums=True)

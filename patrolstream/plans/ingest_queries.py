@@ -74,15 +74,3 @@ def ingest_incident_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed incident table decoded from every raw frame, with bad input quarantined."""
     root = fresh_workspace(spark, "ingest")
     return ingest(tables.incident_frames(spark, data_dir), f"{root}/incidents", f"{root}/quarantine")
-
-
-def frame_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch with any non-blank line: lines, ingested records and rejects."""
-    parsed = _parsed(spark, data_dir)
-    records = fr.decode_records(parsed)
-    lines = parsed.where(~F.col("blank")).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    good = fr.incident_rows(records).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_records"))
-    bad = fr.rejects(parsed, records).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rejects"))
-    out = lines.join(good, "batch_id", "left").join(bad, "batch_id", "left")
-    return out.select("batch_id", "n_lines", F.coalesce("n_records", F.lit(0)).alias("n_records"),
-                      F.coalesce("n_rejects", F.lit(0)).alias("n_rejects"))

@@ -174,17 +174,20 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_fresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new run fed batch 0 that ignores an earlier run's saved state, leaving it readable."""
+    """A new run fed batch 0 that ignores an earlier run's saved state, leaving it readable.
+
+    The earlier run's state is the naive Bayes state after every batch of the whole table,
+    saved under its own run identifier.
+    """
     root = fresh_workspace(spark, "fresh_run")
     incidents = tables.incidents(spark, data_dir)
-    ids = replay.batch_ids(incidents)
     earlier = _trainer(spark, data_dir, root, _new_run(), ("nb",))
-    earlier.process_incidents(incidents.where(F.col("batch_id").isin(ids[:3])))
-    before = earlier.store.committed_batches(earlier.run_id)
+    history = bayes_queries.nb_update(spark, data_dir)
+    saved = earlier.store.save_all(earlier.run_id, "nb", history)
     fresh = _trainer(spark, data_dir, root, _new_run(), ("nb",))
-    first = ids[0] if ids else 0
+    first = saved[0] if saved else int(incidents.agg(F.min("batch_id")).first()[0] or 0)
     fresh.process_incidents(incidents.where(F.col("batch_id") == F.lit(first)))
-    if earlier.store.committed_batches(earlier.run_id) != before:
+    if earlier.store.committed_batches(earlier.run_id) != saved:
         raise RuntimeError("an earlier run's state changed")
     return fresh.store.load(fresh.run_id, "nb", first).select(*NB_STATE_COLUMNS)
 

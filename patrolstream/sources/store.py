@@ -74,6 +74,15 @@ class ModelStore:
         """Write (or replace) one state version; it becomes visible at ``commit``."""
         state.coalesce(1).write.mode("overwrite").parquet(self.version_path(run_id, model, batch_id))
 
+    def save_all(self, run_id: str, model: str, states: DataFrame) -> list[int]:
+        """Write the versions of many batches at once (``states`` has a batch_id column) and commit them."""
+        path = f"{self.root}/state/run_id={run_id}/model={model}"
+        states.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+        ids = sorted(int(r[0]) for r in states.select("batch_id").distinct().collect())
+        for b in ids:
+            self.commit(run_id, b)
+        return ids
+
     def commit(self, run_id: str, batch_id: int) -> None:
         touch(self.spark, self.marker_path(run_id, batch_id))
 

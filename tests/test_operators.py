@@ -109,3 +109,13 @@ def test_perceptron_gradient_matches_finite_differences():
         e = np.zeros(nw)
         e[i] = 1e-6
         assert abs((loss(w + e) - loss(w - e)) / 2e-6 - grad[i]) < 1e-5
+
+
+def test_bucketed_spearman_ignores_partitioning(spark):
+    rows = [(float((i * 37) % 101) / 7.0, float(i % 13)) for i in range(3000)] + [(5.0, 1.0)] * 500
+    df = spark.createDataFrame(rows, "f double, label double")
+    a = correlation.approx_spearman_with(df.coalesce(1), ["f"]).first()
+    b = correlation.approx_spearman_with(df.repartition(7), ["f"]).first()
+    exact = correlation.spearman_with(df, ["f"]).first()
+    assert a == b
+    assert abs(a["spearman"] - exact["spearman"]) < 0.02
