@@ -208,10 +208,18 @@ def sharded_pass(rows: DataFrame, n_rows: int, state: np.ndarray, update, n_feat
         "row_id", "x", "label",
         F.pmod(F.xxhash64(F.lit(seed), F.col("row_id")), F.lit(shards)).cast("int").alias("shard"),
         F.xxhash64(F.lit(seed + 1), F.col("row_id")).alias("_order"))
-    out = keyed.groupBy("shard").applyInPandas(_shard_trainer(update, state, n_features), SHARD_SCHEMA)
     if shards == 1:
-        collected = out.select("idx", "value").collect()
+        # One shard: gather the rows into one task without a shuffle and run the pass there.
+        trainer = _shard_trainer(update, state, n_features)
+
+        def run(batches):
+            frames = list(batches)
+            if frames:
+                yield trainer(pd.concat(frames, ignore_index=True))
+
+        collected = keyed.coalesce(1).mapInPandas(run, SHARD_SCHEMA).select("idx", "value").collect()
     else:
+        out = keyed.groupBy("shard").applyInPandas(_shard_trainer(update, state, n_features), SHARD_SCHEMA)
         collected = out.groupBy("idx").agg(
             (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")).collect()
     new = np.array(state, dtype=float)

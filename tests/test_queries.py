@@ -129,8 +129,8 @@ def test_ingest_round_trip(spark, sf0001):
                       F.col("district").alias("f4"), F.col("resolution").alias("f5"), F.col("address").alias("f6"),
                       F.col("x").alias("f7"), F.col("y").alias("f8"))
     frames = inc.groupBy("batch_id", (F.col("row_id") % 7).alias("frame_id")).agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct(F.col("row_id").cast("string"), fields)))
-                  ).alias("payload"), F.min("received_at").alias("received_at"))
+        F.to_json(F.map_from_entries(F.collect_list(F.struct(F.col("row_id").cast("string"), fields))),
+                  {"ignoreNullFields": "false"}).alias("payload"), F.min("received_at").alias("received_at"))
     frames = frames.withColumn("frame_id", F.col("batch_id") * 100 + F.col("frame_id"))
     parsed = fr.with_envelopes(frames)
     got = fr.incident_rows(fr.decode_records(parsed)).drop("received_at")
