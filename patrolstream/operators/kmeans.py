@@ -11,7 +11,6 @@ with weight n + m. Ties in assignment go to the lowest cluster index.
 
 from __future__ import annotations
 
-import math
 import random
 
 from pyspark.sql import Column, DataFrame
@@ -159,7 +158,3 @@ def reseeding_kmeans(points_by_batch: DataFrame, batch_ids: list[int], k: int =
                         centres[j] = pick
         out += [(int(b), j, int(weights[j]), list(centres[j])) for j in range(len(centres))]
     return out
-
-
-def finite(values) -> bool:
-    return all(math.isfinite(v) for v in values)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from patrolstream.functions.dictionaries import weekday_code
 from patrolstream.operators import correlation as corr
 from patrolstream.plans import common
-from patrolstream.sources import tables
 
 CANDIDATE_FEATURES = ["district_code", "weekday", "x_scaled", "y_scaled", "day", "month", "year", "hour", "minute",
                       "second"]

@@ -6,7 +6,6 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patrolstream.session import fresh_workspace
 from patrolstream.sources import frames as fr

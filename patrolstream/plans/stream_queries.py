@@ -6,10 +6,10 @@ from __future__ import annotations
 import logging
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstream.operators import split as split_ops
 from patrolstream.plans import bayes_queries, cluster_queries, common
 from patrolstream.session import fresh_workspace
 from patrolstream.sources import frames as fr
@@ -129,11 +129,16 @@ def stream_train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = jobs.dedup_frames(replay.stream_landed(spark, f"{root}/landing", jobs.FRAME_SCHEMA))
 
     def handle(micro_batch: DataFrame, epoch_id: int) -> None:
-        parsed = fr.with_envelopes(micro_batch.select("frame_id", "batch_id", "received_at", "payload"))
-        records = fr.decode_records(parsed)
-        for r in fr.reject_counts(fr.rejects(parsed, records)).collect():
-            log.info("epoch %s batch %s: %s %s", epoch_id, r["batch_id"], r["n"], r["reason"])
-        trainer.process_incidents(fr.incident_rows(records))
+        # Parse each micro-batch once; the counts and every training step read the parsed rows.
+        parsed = fr.with_envelopes(micro_batch.select("frame_id", "batch_id", "received_at", "payload")).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            records = fr.decode_records(parsed)
+            for r in fr.reject_counts(fr.rejects(parsed, records)).collect():
+                log.info("epoch %s batch %s: %s %s", epoch_id, r["batch_id"], r["n"], r["reason"])
+            trainer.process_incidents(fr.incident_rows(records))
+        finally:
+            parsed.unpersist()
 
     jobs.run_available(stream.writeStream.foreachBatch(handle), f"{root}/checkpoints/{run_id}")
     out = trainer.metrics().where(F.col("n_complete") > 0)

@@ -170,4 +170,8 @@ class BatchTrainer:
 
     def foreach_batch(self, micro_batch: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` callback for a stream of incident rows (one or more batch ids per trigger)."""
-        self.process_incidents(micro_batch)
+        cached = micro_batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.process_incidents(cached)
+        finally:
+            cached.unpersist()

@@ -1,7 +1,6 @@
 """Hand-worked cases and properties of the learners, metrics and orderings."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from patrolstream.operators import bayes, correlation, kmeans, learners, metrics, ordering, sequence

@@ -120,7 +120,6 @@ def test_sorted_output_order(spark, sf001):
 
 def test_ingest_round_trip(spark, sf0001):
     """Incident rows packed into JSON envelopes and ingested again come back unchanged."""
-    from patrolstream.plans import ingest_queries
     from patrolstream.sources import frames as fr
     from patrolstream.sources import tables
     inc = tables.incidents(spark, sf0001).distinct().where(~F.isnan("x") & ~F.isnan("y"))

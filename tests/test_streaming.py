@@ -1,6 +1,5 @@
 """Streams and saved state: stream equals batch, restart and replay change nothing."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from patrolstream.plans import bayes_queries, feature_queries, stream_queries
