@@ -20,10 +20,13 @@ def _state(spark: SparkSession, data_dir: str, split: DataFrame) -> DataFrame:
     return bayes.running_state(stats, common.batch_ids(spark, data_dir), common.label_codes(spark, data_dir))
 
 
-def nb_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes state (per-label count and feature sums) after every batch."""
+def nb_update(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Naive Bayes state (per-label count and feature sums) after every batch, saved partitioned by batch."""
+    from patrolstream.session import fresh_workspace
+    from patrolstream.sources import tables
     split = common.split_table(spark, data_dir)
-    return _state(spark, data_dir, split).select("batch_id", "label", "n", "feature_sums")
+    state = _state(spark, data_dir, split).select("batch_id", "label", "n", "feature_sums")
+    return tables.write_table(state, output_path or fresh_workspace(spark, "nb_state"), ["batch_id"])
 
 
 def nb_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

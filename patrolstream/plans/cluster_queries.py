@@ -35,8 +35,9 @@ def centres_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight centres after every batch, starting from the seed centres with weight 0."""
-    return centres_by_batch(spark, data_dir)
+    """Eight centres after every batch, starting from the seed centres with weight 0; saved by batch."""
+    return tables.write_table(centres_by_batch(spark, data_dir), fresh_workspace(spark, "kmeans_state"),
+                              ["batch_id"])
 
 
 def assign_cluster(spark: SparkSession, data_dir: str) -> DataFrame:

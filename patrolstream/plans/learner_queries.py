@@ -67,7 +67,8 @@ SVM_STATE_SCHEMA = "batch_id bigint, label int, weights array<double>, intercept
 def svm_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest linear SVM weights and intercepts after every batch."""
     p, states = svm_states(spark, data_dir)
-    return spark.createDataFrame(_svm_rows(p, states), SVM_STATE_SCHEMA)
+    state = spark.createDataFrame(_svm_rows(p, states), SVM_STATE_SCHEMA)
+    return tables.write_table(state, fresh_workspace(spark, "svm_state"), ["batch_id"])
 
 
 def svm_accuracy_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +136,15 @@ MLP_STATE_SCHEMA = ("batch_id bigint, layer int, src int, dst int, weight double
 
 
 def mlp_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perceptron weights after every batch (4339 per batch: 3-100-39 with biases)."""
+    """Perceptron weights after every batch (4339 per batch: 3-100-39 with biases).
+
+    The saved state also holds the optimiser moments and step count of every weight.
+    """
     p, states = mlp_states(spark, data_dir)
     pdf = pd.concat([mlp_weight_rows(p, b, s) for b, s in states], ignore_index=True)
-    return spark.createDataFrame(pdf, MLP_STATE_SCHEMA).select("batch_id", "layer", "src", "dst", "weight")
+    state = spark.createDataFrame(pdf, MLP_STATE_SCHEMA)
+    saved = tables.write_table(state, fresh_workspace(spark, "mlp_state"), ["batch_id"])
+    return saved.select("batch_id", "layer", "src", "dst", "weight")
 
 
 def mlp_accuracy_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,9 +96,12 @@ def _trainer(spark: SparkSession, data_dir: str, root: str, run_id: str, models,
                         tables.label_anchors(spark, data_dir) if anchors else None, seeds, preview_rows)
 
 
-def _stream_incidents_through(spark: SparkSession, data_dir: str, trainer: BatchTrainer, root: str) -> None:
-    replay.land_batches(tables.incidents(spark, data_dir), f"{root}/landing")
-    stream = replay.stream_landed(spark, f"{root}/landing", jobs.INCIDENT_SCHEMA)
+def _stream_incidents_through(spark: SparkSession, data_dir: str, trainer: BatchTrainer, root: str,
+                              ids: list[int] | None = None) -> None:
+    """Replay the incident batches (all, or ``ids``) through the trainer; one checkpoint per run."""
+    landing = f"{root}/landing/{trainer.run_id}"
+    replay.land_batches(tables.incidents(spark, data_dir), landing, ids)
+    stream = replay.stream_landed(spark, landing, jobs.INCIDENT_SCHEMA)
     jobs.run_available(stream.writeStream.foreachBatch(trainer.foreach_batch), f"{root}/checkpoints/{trainer.run_id}")
 
 
@@ -191,7 +194,7 @@ def start_fresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = earlier.store.save_all(earlier.run_id, "nb", history)
     fresh = _trainer(spark, data_dir, root, _new_run(), ("nb",))
     first = saved[0] if saved else int(incidents.agg(F.min("batch_id")).first()[0] or 0)
-    fresh.process_incidents(incidents.where(F.col("batch_id") == F.lit(first)))
+    _stream_incidents_through(spark, data_dir, fresh, root, [first])
     if earlier.store.committed_batches(earlier.run_id) != saved:
         raise RuntimeError("an earlier run's state changed")
     return fresh.store.load(fresh.run_id, "nb", first).select(*NB_STATE_COLUMNS)
