@@ -97,14 +97,17 @@ def build_features(incidents: DataFrame, categories: DataFrame, districts: DataF
     """The per-batch feature table the learners read: one row per distinct ``row_id``.
 
     ``bounds`` (batch_id, x_min, x_max, y_min, y_max) may be passed when already computed.
+    Repeated deliveries are identical rows, so their feature rows are identical too: encoding,
+    scaling and date parts run first (narrow, per row) and only the numeric feature rows are
+    deduplicated, which keeps the one shuffle free of text columns.
     """
     raw = incidents.select("row_id", "batch_id", "occurred_at", "category", "district", "x", "y")
     if bounds is None:
         bounds = coordinate_bounds(raw.select("batch_id", "x", "y"))
-    records = dedupe_records(raw)
-    feats = encode_names(scale_by_batch(records, bounds), categories, districts)
+    feats = encode_names(scale_by_batch(raw, bounds), categories, districts)
     feats = feats.select("row_id", "batch_id", "district_code", "x_scaled", "y_scaled",
                          *date_part_columns(F.col("occurred_at"), ("hour", "minute", "year")), "label")
+    feats = dedupe_records(feats)
     if with_hash:
         feats = feats.select(*FEATURE_COLUMNS, *hashed_vector(HASHED_COLUMNS)[1:])
     return feats
