@@ -12,11 +12,14 @@ with a map-side partial aggregate, then every other step is a narrow projection.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patrolstream.functions import dictionaries
 from patrolstream.functions.dates import date_part_columns
+from patrolstream.functions.dictionaries import literal_map
 from patrolstream.functions.vectors import hashed_vector
 from patrolstream.operators.small import join_small
 
@@ -65,9 +68,21 @@ def minmax_scaled(c: Column, lo: Column, hi: Column) -> Column:
             .otherwise((c - lo) / (hi - lo)))
 
 
-def scale_by_batch(records: DataFrame, bounds: DataFrame, cols=("x", "y"), group_cols=("batch_id",)) -> DataFrame:
-    """Add ``<c>_scaled`` for each coordinate using the bounds of the record's group."""
-    joined = join_small(records, bounds, list(group_cols), "left")
+def scale_by_batch(records: DataFrame, bounds, cols=("x", "y"), group_cols=("batch_id",)) -> DataFrame:
+    """Add ``<c>_scaled`` for each coordinate using the bounds of the record's group.
+
+    ``bounds`` is a table (group columns, ``<c>_min``, ``<c>_max``) or, for jobs that already hold
+    the bounds of a few batches, a ``Mapping`` of batch_id to a row with those fields; the mapping
+    becomes a literal in the projection, with no join.
+    """
+    if isinstance(bounds, Mapping):
+        fields = [f"{c}_{s}" for c in cols for s in ("min", "max")]
+        entries = literal_map((int(b), F.struct(*[F.lit(row[f]).cast("double").alias(f) for f in fields]))
+                              for b, row in bounds.items())
+        looked = F.try_element_at(entries, F.col(group_cols[0]))
+        joined = records.select("*", *[looked[f].alias(f) for f in fields])
+    else:
+        joined = join_small(records, bounds, list(group_cols), "left")
     for c in cols:
         joined = joined.withColumn(f"{c}_scaled", minmax_scaled(F.col(c), F.col(f"{c}_min"), F.col(f"{c}_max")))
     return joined.drop(*[f"{c}_{s}" for c in cols for s in ("min", "max")])
@@ -85,18 +100,19 @@ def scale_by_fixed_bounds(records: DataFrame, bounds: DataFrame, cols=("x", "y")
     return out
 
 
-def encode_names(df: DataFrame, categories: DataFrame | None, districts: DataFrame) -> DataFrame:
+def encode_names(df: DataFrame, categories, districts) -> DataFrame:
     out = df
     if categories is not None:
         out = dictionaries.encode_category(out, categories)
     return dictionaries.encode_district(out, districts)
 
 
-def build_features(incidents: DataFrame, categories: DataFrame, districts: DataFrame,
-                   with_hash: bool = False, bounds: DataFrame | None = None) -> DataFrame:
+def build_features(incidents: DataFrame, categories, districts, with_hash: bool = False, bounds=None
+                   ) -> DataFrame:
     """The per-batch feature table the learners read: one row per distinct ``row_id``.
 
-    ``bounds`` (batch_id, x_min, x_max, y_min, y_max) may be passed when already computed.
+    ``bounds`` (a table of batch_id, x_min, x_max, y_min, y_max, or a mapping of batch_id to such
+    a row) may be passed when already computed; the dictionaries may be collected mappings.
     Repeated deliveries are identical rows, so their feature rows are identical too: encoding,
     scaling and date parts run first (narrow, per row) and only the numeric feature rows are
     deduplicated, which keeps the one shuffle free of text columns.

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patrolstream.functions import dictionaries
 from patrolstream.operators import features as feat_ops
 from patrolstream.operators import ordering
 from patrolstream.operators import split as split_ops
@@ -27,7 +28,6 @@ log = logging.getLogger(__name__)
 ALL_MODELS = ("nb", "svm", "mlp", "kmeans")
 METRIC_SCHEMA = ("run_id string, model string, batch_id bigint, n_complete bigint, n_train bigint, "
                  "n_validation bigint, n_correct bigint, accuracy double")
-BOUNDS_SCHEMA = "batch_id bigint, x_min double, x_max double, y_min double, y_max double"
 CENTROID_SCHEMA = "run_id string, model string, batch_id bigint, cluster int, weight bigint, center array<double>"
 
 
@@ -38,9 +38,9 @@ class BatchTrainer:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id
-        # The dictionaries are small and fixed; local copies avoid a scan per micro-batch.
-        self.categories = spark.createDataFrame(categories.collect(), categories.schema)
-        self.districts = spark.createDataFrame(districts.collect(), districts.schema)
+        # The dictionaries are small and fixed; collected once, they become literals in every batch.
+        self.categories = dictionaries.collect_mapping(categories, "category", "category_code")
+        self.districts = dictionaries.collect_mapping(districts, "district", "district_code")
         self.models = tuple(models)
         self.anchors = None if anchors is None else spark.createDataFrame(anchors.collect(), anchors.schema)
         self.n_anchors = 0 if self.anchors is None else self.anchors.count()
@@ -77,7 +77,7 @@ class BatchTrainer:
         self._states, self._state_batch = states, last
         return states
 
-    def featurise(self, incidents: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    def featurise(self, incidents: DataFrame, bounds=None) -> DataFrame:
         """Feature rows with split flags for the batches in ``incidents`` (each scaled by its own bounds)."""
         return split_ops.with_split(feat_ops.build_features(incidents, self.categories, self.districts,
                                                             bounds=bounds))
@@ -114,26 +114,31 @@ class BatchTrainer:
             anchor_rows = self.anchors.select((-F.col("label")).cast("long").alias("row_id"), *ordering.ANCHOR_COLUMNS)
             used = used.unionByName(anchor_rows)
             n_anchor = self.n_anchors
-        # The four models are independent given the batch, so their updates, scoring and state
-        # writes are submitted as concurrent Spark jobs.
-        def step(name: str):
+        # The models are independent given the batch: their updates run as concurrent Spark jobs,
+        # then every model's holdout scoring and state write run concurrently as well.
+        def update(name: str) -> None:
             st = states[name]
-            if name == "kmeans":
-                st.update(train)
-                row = (self.run_id, name, batch_id, n_complete, n_train, None, None, None)
+            if name in ("kmeans", "nb"):
+                st.update(train if name == "kmeans" else used)
             else:
-                n_used = n_train + n_anchor
-                if name == "nb":
-                    st.update(used)
-                else:
-                    st.update(used, n_used, batch_id)
-                n_val, n_ok = mdl.accuracy_of(st, validation)
-                row = (self.run_id, name, batch_id, n_complete, n_used, n_val, n_ok, n_ok / n_val if n_val else None)
-            self.store.save(self.run_id, name, batch_id, st.to_df(self.spark))
-            return row
-
-        with ThreadPoolExecutor(max_workers=len(self.models)) as pool:
-            metrics_rows = list(pool.map(step, self.models))
+                st.update(used, n_train + n_anchor, batch_id)
+
+        def score(name: str):
+            if name == "kmeans":
+                return (self.run_id, name, batch_id, n_complete, n_train, None, None, None)
+            n_val, n_ok = mdl.accuracy_of(states[name], validation)
+            return (self.run_id, name, batch_id, n_complete, n_train + n_anchor, n_val, n_ok,
+                    n_ok / n_val if n_val else None)
+
+        def save(name: str) -> None:
+            self.store.save(self.run_id, name, batch_id, states[name].to_df(self.spark))
+
+        with ThreadPoolExecutor(max_workers=2 * len(self.models)) as pool:
+            list(pool.map(update, self.models))
+            saved = [pool.submit(save, name) for name in self.models]
+            metrics_rows = list(pool.map(score, self.models))
+            for f in saved:
+                f.result()
         centroid_rows = []
         if "kmeans" in states:
             st = states["kmeans"]
@@ -165,8 +170,7 @@ class BatchTrainer:
             b = int(row["batch_id"])
             if self.store.is_committed(self.run_id, b):
                 continue
-            one = self.spark.createDataFrame([row], BOUNDS_SCHEMA)
-            self.process(self.featurise(incidents.where(F.col("batch_id") == F.lit(b)), one), b)
+            self.process(self.featurise(incidents.where(F.col("batch_id") == F.lit(b)), {b: row}), b)
 
     def foreach_batch(self, micro_batch: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` callback for a stream of incident rows (one or more batch ids per trigger)."""
