@@ -107,8 +107,8 @@ def encode_names(df: DataFrame, categories, districts) -> DataFrame:
     return dictionaries.encode_district(out, districts)
 
 
-def build_features(incidents: DataFrame, categories, districts, with_hash: bool = False, bounds=None
-                   ) -> DataFrame:
+def build_features(incidents: DataFrame, categories, districts, with_hash: bool = False, bounds=None,
+                   parts=("hour", "minute", "year"), with_weekday: bool = False) -> DataFrame:
     """The per-batch feature table the learners read: one row per distinct ``row_id``.
 
     ``bounds`` (a table of batch_id, x_min, x_max, y_min, y_max, or a mapping of batch_id to such
@@ -121,8 +121,9 @@ def build_features(incidents: DataFrame, categories, districts, with_hash: bool
     if bounds is None:
         bounds = coordinate_bounds(raw.select("batch_id", "x", "y"))
     feats = encode_names(scale_by_batch(raw, bounds), categories, districts)
+    extra = [dictionaries.weekday_code(F.col("occurred_at")).alias("weekday")] if with_weekday else []
     feats = feats.select("row_id", "batch_id", "district_code", "x_scaled", "y_scaled",
-                         *date_part_columns(F.col("occurred_at"), ("hour", "minute", "year")), "label")
+                         *date_part_columns(F.col("occurred_at"), parts), *extra, "label")
     feats = dedupe_records(feats)
     if with_hash:
         feats = feats.select(*FEATURE_COLUMNS, *hashed_vector(HASHED_COLUMNS)[1:])

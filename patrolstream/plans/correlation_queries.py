@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstream.functions.dictionaries import weekday_code
+from patrolstream.operators import features as feat_ops
 from patrolstream.operators import correlation as corr
 from patrolstream.plans import common
+from patrolstream.sources import tables
 
 CANDIDATE_FEATURES = ["district_code", "weekday", "x_scaled", "y_scaled", "day", "month", "year", "hour", "minute",
                       "second"]
@@ -49,12 +50,9 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman of ten candidate features with the label, ranked by |Pearson|."""
-    feats = common.feature_table(spark, data_dir)
-    times = common.records(spark, data_dir, ["occurred_at"]).select(
-        "row_id", weekday_code(F.col("occurred_at")).alias("weekday"),
-        F.dayofmonth("occurred_at").cast("int").alias("day"), F.month("occurred_at").cast("int").alias("month"),
-        F.floor(F.second("occurred_at")).cast("int").alias("second"))
-    rows = feats.join(times, "row_id")
+    rows = feat_ops.build_features(tables.incidents(spark, data_dir), tables.crime_categories(spark, data_dir),
+                                   tables.police_districts(spark, data_dir),
+                                   parts=("day", "month", "year", "hour", "minute", "second"), with_weekday=True)
     pearson = corr.pearson_with(rows, CANDIDATE_FEATURES)
     spearman = corr.spearman_with(rows, CANDIDATE_FEATURES).select("feature", "spearman")
     both = pearson.join(spearman, "feature")

@@ -41,3 +41,24 @@ CORR_SPEARMAN_SQL = _FLOATS + " " + " UNION ALL ".join(
 SELECT_BY_CORRELATION_SQL = "WITH p AS (" + CORR_PEARSON_SQL + """)
 SELECT feature, pearson, CAST(row_number() OVER (ORDER BY abs(pearson) DESC, feature) AS INTEGER) AS rank
 FROM p WHERE pearson IS NOT NULL AND abs(pearson) >= 0.05"""
+
+_CANDIDATES = ["district_code", "weekday", "x_scaled", "y_scaled", "day", "month", "year", "hour", "minute", "second"]
+
+_CANDIDATE_ROWS = ("WITH " + FEATURE_TABLE_CTE + """,
+f AS (SELECT CAST(f.district_code AS DOUBLE) AS district_code, CAST(isodow(r.occurred_at) AS DOUBLE) AS weekday,
+             f.x_scaled, f.y_scaled, CAST(day(r.occurred_at) AS DOUBLE) AS day,
+             CAST(month(r.occurred_at) AS DOUBLE) AS month, CAST(f.year AS DOUBLE) AS year,
+             CAST(f.hour AS DOUBLE) AS hour, CAST(f.minute AS DOUBLE) AS minute,
+             CAST(floor(second(r.occurred_at)) AS DOUBLE) AS second, CAST(f.label AS DOUBLE) AS label
+      FROM feats f JOIN rec r USING (row_id))""")
+
+CORRELATION_ANALYSIS_SQL = _CANDIDATE_ROWS + ", c AS (" + " UNION ALL ".join(
+    f"""SELECT '{c}' AS feature, {_n(c, 'label')} AS n, {_pearson(c, 'label')} AS pearson,
+       (SELECT CASE WHEN count(*) < 2 OR stddev_pop(rv) = 0 OR stddev_pop(rl) = 0 THEN NULL
+                    ELSE covar_pop(rv, rl) / (stddev_pop(rv) * stddev_pop(rl)) END
+        FROM (SELECT rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0 AS rv,
+                     rank() OVER (ORDER BY label) + (count(*) OVER (PARTITION BY label) - 1) / 2.0 AS rl
+              FROM f WHERE {c} IS NOT NULL AND NOT isnan({c}) AND label IS NOT NULL)) AS spearman
+    FROM f""" for c in _CANDIDATES) + """)
+SELECT feature, n, pearson, spearman,
+       CAST(row_number() OVER (ORDER BY abs(pearson) DESC NULLS LAST, feature) AS INTEGER) AS rank FROM c"""
