@@ -67,3 +67,10 @@ def test_reloaded_models_predict_identically(spark, sf0001, tmp_path):
         a = in_memory[name].predict(validation).select("row_id", "prediction").collect()
         b = again[name].predict(validation).select("row_id", "prediction").collect()
         assert sorted(a) == sorted(b)
+
+
+def test_stream_kmeans_equals_batch_form(spark, sf0001):
+    from patrolstream.plans import cluster_queries
+    streamed = stream_queries.stream_kmeans_centres(spark, sf0001)
+    batch = cluster_queries.kmeans_update(spark, sf0001)
+    assert rows(streamed.collect(), 9) == rows(batch.collect(), 9)
