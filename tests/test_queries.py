@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from patrolstream.plans import (bayes_queries, correlation_queries, feature_queries, log_queries, sql_correlation,
-                                sql_features, sql_logs)
+from patrolstream.plans import (bayes_queries, correlation_queries, feature_queries, ingest_queries, log_queries,
+                                sql_correlation, sql_features, sql_ingest, sql_logs)
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (log_queries.model_comparison, sql_logs.MODEL_COMPARISON_SQL),
     (log_queries.tuning_curves, sql_logs.TUNING_CURVES_SQL),
     (correlation_queries.corr_pearson, sql_correlation.CORR_PEARSON_SQL),
+    (ingest_queries.bind_schema, sql_ingest.BIND_SCHEMA_SQL),
+    (ingest_queries.ingest_incident_frames, sql_ingest.INGEST_INCIDENT_FRAMES_SQL),
     (correlation_queries.corr_spearman, sql_correlation.CORR_SPEARMAN_SQL),
     (correlation_queries.feature_correlation_matrix, sql_correlation.FEATURE_CORRELATION_MATRIX_SQL),
     (correlation_queries.select_by_correlation, sql_correlation.SELECT_BY_CORRELATION_SQL),
