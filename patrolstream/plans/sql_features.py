@@ -254,3 +254,9 @@ SELECT batch_id, row_id, false AS is_anchor, district_code, x_scaled, y_scaled,
 UNION ALL
 SELECT b.batch_id, NULL, true, a.district_code, a.x_scaled, a.y_scaled, a.hour, a.minute, a.year, a.label
 FROM (SELECT DISTINCT batch_id FROM t) b CROSS JOIN label_anchors a"""
+
+PREPARE_FEATURES_SQL = HASH_FEATURES_SQL.replace(
+    'SELECT row_id, 262144 AS size, list_transform(e, lambda s: s.i) AS indices,\n'
+    '       list_transform(e, lambda s: s.v) AS "values"\nFROM slots',
+    'SELECT f.*, list_transform(e, lambda s: s.i) AS indices, list_transform(e, lambda s: s.v) AS "values"\n'
+    'FROM slots JOIN feats f USING (row_id) WHERE f.batch_id = (SELECT min(batch_id) FROM incidents)')

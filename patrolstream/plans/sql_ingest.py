@@ -6,7 +6,8 @@ field text and quarantine layouts differ between JSON printers, so they are not
 _RECORDS_CTE = r"""
 fr AS (SELECT DISTINCT frame_id, batch_id, received_at, payload FROM incident_frames),
 t AS (SELECT *, trim(payload, ' ' || chr(9) || chr(10) || chr(13)) AS text FROM fr),
-env AS (SELECT *, json_valid(text) AND json_type(text) = 'OBJECT' AS is_obj FROM t WHERE text <> ''),
+env AS (SELECT *, CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END AS is_obj
+         FROM t WHERE text <> ''),
 rec AS (
   SELECT e.frame_id, e.batch_id, e.received_at, k.key AS record_key,
          json_extract(e.text, '$."' || k.key || '"') AS r
@@ -38,3 +39,18 @@ FROM b"""
 BIND_SCHEMA_SQL = _bound("len(ks) = 9")
 
 INGEST_INCIDENT_FRAMES_SQL = _bound("ks = ['f0', 'f1', 'f2', 'f3', 'f4', 'f5', 'f6', 'f7', 'f8']")
+
+STREAM_MICROBATCHES_SQL = "WITH " + _RECORDS_CTE + """,
+lines AS (SELECT batch_id, count(*) AS n_lines FROM env GROUP BY batch_id),
+expected AS (SELECT * FROM keyed WHERE ks = ['f0', 'f1', 'f2', 'f3', 'f4', 'f5', 'f6', 'f7', 'f8']),
+ingested AS (SELECT batch_id, count(*) AS n FROM expected GROUP BY batch_id),
+bad_lines AS (SELECT batch_id, count(*) AS n FROM env
+              WHERE NOT is_obj OR frame_id IN (SELECT frame_id FROM bad_values) GROUP BY batch_id),
+bad_records AS (
+  SELECT g.batch_id, count(*) AS n FROM good g
+  WHERE NOT (regexp_matches(g.record_key, '^-?[0-9]+$') AND TRY_CAST(g.record_key AS BIGINT) IS NOT NULL)
+     OR list_sort(json_keys(g.r)) <> ['f0', 'f1', 'f2', 'f3', 'f4', 'f5', 'f6', 'f7', 'f8']
+  GROUP BY g.batch_id)
+SELECT l.batch_id, l.n_lines, coalesce(i.n, 0) AS n_records, coalesce(bl.n, 0) + coalesce(br.n, 0) AS n_rejects
+FROM lines l LEFT JOIN ingested i USING (batch_id) LEFT JOIN bad_lines bl USING (batch_id)
+LEFT JOIN bad_records br USING (batch_id)"""

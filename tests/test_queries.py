@@ -44,6 +44,7 @@ CASES = [
     (feature_queries.unpack_vector, sql_features.UNPACK_VECTOR_SQL),
     (feature_queries.batch_scale_bounds, sql_features.BATCH_SCALE_BOUNDS_SQL),
     (feature_queries.hash_features, sql_features.HASH_FEATURES_SQL),
+    (feature_queries.prepare_features, sql_features.PREPARE_FEATURES_SQL),
     (feature_queries.project_features, sql_features.PROJECT_FEATURES_SQL),
     (feature_queries.unknown_code_report, sql_features.UNKNOWN_CODE_REPORT_SQL),
     (feature_queries.class_distribution_by_batch, sql_features.CLASS_DISTRIBUTION_BY_BATCH_SQL),
