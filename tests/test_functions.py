@@ -104,12 +104,14 @@ def test_envelope_decoding_rules(spark):
 
 
 def test_split_frames_literal_delimiter(spark):
+    # Made-up payloads: pieces separated by a three-character delimiter, one empty line.
     df = spark.createDataFrame([(1, 0, "a}\\}b}\\}}\\} "), (2, 0, "")], "frame_id long, batch_id long, payload string")
     got = [(r["frame_id"], r["piece_no"], r["piece"]) for r in fr.split_pieces(df, "}\\}").collect()]
     assert got == [(1, 0, "a"), (1, 1, "b"), (1, 3, " ")]
 
 
 def test_log_lines_skip_header_and_trailing_break(spark):
+    # A made-up log file: header value, a CR-LF line, a 'nan' line, an empty line, a final break.
     logs = spark.createDataFrame([("logs/r1/MLP.txt", "0.1\n0.2\r\n nan \n\n0.3\n")], "path string, content string")
     got = [(r["run"], r["model"], r["line_no"], r["accuracy"]) for r in metric_logs.log_lines(logs).collect()]
     assert got == [("r1", "MLP", 1, 0.2), ("r1", "MLP", 2, None), ("r1", "MLP", 3, None), ("r1", "MLP", 4, 0.3)]
