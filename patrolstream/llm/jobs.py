@@ -48,5 +48,5 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     mixed = mixing.mix_sources(documents, curriculum_weights(documents), most_repeats=3.0)
     return mixing.in_training_order(mixed.select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "due", F.element_at(F.col("due"), 1).alias("first_due")),
+        "doc_id", "size", "source_size", "target", "taken", "source", "due", F.try_element_at(F.col("due"), F.lit(1)).alias("first_due")),
         "first_due")

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patrolstream.operators.small import join_small
 from patrolstream.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -108,7 +107,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, most_repeats: float =
     inside = Window.partitionBy("key", "bucket").orderBy("order", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumn("upto", F.sum("size").over(inside)).join(offsets, ["key", "bucket"])
-    placed = join_small(placed, targets, ["key"], "inner")
+    placed = placed.join(targets, "key")
     middle = F.col("before") + F.col("upto") - F.col("size") / 2
     copies = F.when((F.col("size") > 0) & (F.col("target") > middle),
                     F.ceil((F.col("target") - middle) / F.col("source_size"))).otherwise(0).cast("int")
