@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstream.llm import mixing, sharding
+from patrolstream.llm import language, mixing, quality, sharding
 from patrolstream.sources.tables import read_table
 
 N_SHARDS = 24
 
 
+def held_out(doc_id: str) -> Column:
+    """True for the third of all documents that no classifier may learn from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 24 equal shards by its doc_id, with a gapless slot inside the shard.
 
@@ -49,4 +54,22 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(documents, curriculum_weights(documents), most_repeats=3.0)
     return mixing.in_training_order(mixed.select(
         "doc_id", "size", "source_size", "target", "taken", "source", "due", F.try_element_at(F.col("due"), F.lit(1)).alias("first_due")),
-        "first_due")
+        "first_due", "doc_id")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from 0 to 1, learnt from the labelled documents that are not held out."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"]).where(~held_out("doc_id"))
+    model = quality.fit_quality(documents, labels)
+    scored = documents.select("doc_id", held_out("doc_id").alias("held_out"),
+                              quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from the documents that are not held out."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    model = language.fit_languages(documents.where(~held_out("doc_id")))
+    return documents.select("doc_id", held_out("doc_id").alias("held_out"),
+                            language.language(F.col("text"), model).alias("found")).select("doc_id", "held_out", "found.*")

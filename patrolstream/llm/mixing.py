@@ -119,7 +119,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, most_repeats: float =
                          F.when(F.col("copies") > 0, times).otherwise(F.array().cast("array<double>")).alias("due"))
 
 
-def in_training_order(rows: DataFrame, due: str) -> DataFrame:
-    """Range-sort rows by the time they are due: later files hold later training positions."""
+def in_training_order(rows: DataFrame, due: str, key: str) -> DataFrame:
+    """Range-sort rows by the time they are due, ties by ``key``: later files hold later training positions."""
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(n, F.col(due).asc_nulls_last()).sortWithinPartitions(F.col(due).asc_nulls_last())
+    order = [F.col(due).asc_nulls_last(), F.col(key)]
+    return rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
