@@ -104,25 +104,49 @@ def _pieces(texts: list[str], start: int, end: int):
         yield np.array([start]), [whole[at:at + BLOCK_CHARS + len(pad)]]
 
 
-def _positions(padded: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """Hashes at every position after each text's padding, those one position earlier, and where texts begin."""
-    grams = _hashes("".join(padded))
+def _scored(padded: list[str]) -> np.ndarray:
+    """Marks the characters of the joined texts that come after each text's padding."""
     lengths = np.array([len(t) for t in padded])
     first = np.r_[0, np.cumsum(lengths)[:-1]]
     keep = np.ones(lengths.sum(), bool)
     for k in range(ORDER - 1):
         keep[first + k] = False
-    at = np.flatnonzero(keep)
+    return keep
+
+
+def _hashes_of(grams: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Hashes at the last character of each n-gram, and at the one before it."""
+    hashes = _hashes("".join(grams))
+    last = np.arange(1, len(grams) + 1) * ORDER - 1
+    return [h[last] for h in hashes], [h[last - 1] for h in hashes]
+
+
+def _positions(padded: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Hashes at every position after each text's padding, those one position earlier, and where texts begin."""
+    grams = _hashes("".join(padded))
+    lengths = np.array([len(t) for t in padded])
+    at = np.flatnonzero(_scored(padded))
     return [g[at] for g in grams], [g[at - 1] for g in grams], np.r_[0, np.cumsum(lengths - ORDER + 1)[:-1]]
 
 
-def train(texts: dict[str, list[str]]) -> LanguageModel:
-    """Kneser-Ney tables from reduced, non-empty texts by language."""
-    model = LanguageModel(sorted(texts))
+def count_grams(texts: list[str]) -> tuple[list[str], np.ndarray]:
+    """The distinct n-grams of ``ORDER`` characters in reduced, non-empty texts, and how often each occurs."""
+    padded = [" " * (ORDER - 1) + t + " " for t in texts]
+    grams, _, _ = _positions(padded)
+    ends = np.flatnonzero(_scored(padded))
+    _, first, counts = np.unique(grams[ORDER], return_index=True, return_counts=True)
+    joined = "".join(padded)
+    return [joined[e - ORDER + 1:e + 1] for e in ends[first].tolist()], counts
+
+
+def train(counted: dict[str, tuple[list[str], np.ndarray]]) -> LanguageModel:
+    """Kneser-Ney tables from each language's distinct longest n-grams and their counts."""
+    model = LanguageModel(sorted(counted))
     distinct: list[list[tuple]] = []
     for language in model.languages:
-        grams, before, _ = _positions([" " * (ORDER - 1) + t + " " for t in texts[language]])
-        _, at, counts = np.unique(grams[ORDER], return_index=True, return_counts=True)
+        texts, counts = counted[language]
+        grams, before = _hashes_of(texts)
+        at = np.arange(len(texts))
         tables = []
         for m in range(ORDER, 0, -1):
             tables.append((grams[m][at], before[m - 1][at], grams[m - 1][at], counts))
@@ -165,31 +189,48 @@ def _shares(entropies: np.ndarray, temperature: float) -> np.ndarray:
 
 def calibrate(model: LanguageModel, texts: dict[str, list[str]]) -> LanguageModel:
     """Set the temperature of the scores and each language's highest plausible entropy from unseen texts."""
-    truth = np.concatenate([np.full(len(texts[x]), k) for k, x in enumerate(model.languages)]).astype(int)
-    entropies = model.entropies([t for x in model.languages for t in texts[x]])
+    model.highest = np.full(len(model.languages), np.inf)
+    if not any(texts.get(x) for x in model.languages):
+        return model
+    truth = np.concatenate([np.full(len(texts.get(x, [])), k) for k, x in enumerate(model.languages)]).astype(int)
+    entropies = model.entropies([t for x in model.languages for t in texts.get(x, [])])
     choices = np.geomspace(0.02, 2.0, 25)
     loss = [-np.log(np.maximum(_shares(entropies, t)[np.arange(len(truth)), truth], 1e-6)).mean() for t in choices]
     model.temperature = float(choices[int(np.argmin(loss))])
     own = entropies[np.arange(len(truth)), truth]
-    model.highest = np.array([1.25 * np.quantile(own[truth == k], 0.99) for k in range(len(model.languages))])
+    for k in np.unique(truth):
+        model.highest[k] = 1.25 * np.quantile(own[truth == k], 0.99)
     return model
 
 
+def _count_batches(batches):
+    for rows in batches:
+        rows = rows.assign(text=rows.text.map(letters_only))
+        for lang, texts in rows[rows.text != ""].groupby("lang").text:
+            for i in range(0, len(texts), 100):
+                grams, counts = count_grams(texts.iloc[i:i + 100].tolist())
+                yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
+
+
 def fit_languages(documents: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Fit on about ``texts_per_language`` texts of each language; None if no text with letters has a language.
 
-    ``documents``: doc_id, text, lang. Every fifth text calibrates, the others train.
+    ``documents``: doc_id, text, lang. About a fifth of the texts calibrates. N-grams of the others are
+    counted on the executors; the distinct ones come to the driver.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
-    rows = sample_per_label(labelled, "lang", "doc_id", texts_per_language, label_counts(labelled, "lang")).collect()
-    texts: dict[str, list[str]] = {}
-    for r in sorted(rows, key=lambda r: (str(r.doc_id), r.text)):
-        if reduced := letters_only(r.text):
-            texts.setdefault(r.lang, []).append(reduced)
-    if not texts:
+    chosen = sample_per_label(labelled, "lang", "doc_id", texts_per_language, label_counts(labelled, "lang"))
+    calibrates = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("calibrate")), F.lit(5)) == 0
+    counted = (chosen.where(~calibrates).select("lang", "text").mapInPandas(_count_batches, "lang string, gram string, n long")
+               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+    if counted.empty:
         return None
-    model = train({x: [t for i, t in enumerate(own) if i % 5 or len(own) < 5] for x, own in texts.items()})
-    return calibrate(model, {x: own[::5] for x, own in texts.items()})
+    model = train({x: (own.gram.tolist(), own.n.to_numpy()) for x, own in counted.groupby("lang")})
+    held: dict[str, list[str]] = {}
+    for r in chosen.where(calibrates).select("lang", "text").toLocalIterator():
+        if reduced := letters_only(r.text):
+            held.setdefault(r.lang, []).append(reduced)
+    return calibrate(model, held)
 
 
 def identify(texts, model: LanguageModel | None) -> pd.DataFrame:

@@ -16,6 +16,7 @@ def made_up_texts(letters, seed, n):
 
 
 TEXTS = {"aa": made_up_texts("abcde", 1, 30), "bb": made_up_texts("cdefg", 2, 30)}
+COUNTED = {x: language.count_grams(own) for x, own in TEXTS.items()}
 
 
 class Plain:
@@ -57,14 +58,14 @@ class Plain:
 
 
 def test_entropies_match_plain_kneser_ney():
-    model = language.train(TEXTS)
+    model = language.train(COUNTED)
     probes = ["abcd ede", "gfgf", "zzz abc", TEXTS["aa"][3], TEXTS["bb"][4]]
     want = [[Plain(TEXTS[x], model.unseen).entropy(t) for x in model.languages] for t in probes]
     assert np.allclose(model.entropies(probes), want)
 
 
 def test_long_texts_are_scored_whole_in_pieces(monkeypatch):
-    model = language.train(TEXTS)
+    model = language.train(COUNTED)
     texts = [" ".join(TEXTS["aa"]), "abc", " ".join(TEXTS["bb"])]
     want = model.entropies(texts)
     monkeypatch.setattr(language, "BLOCK_CHARS", 97)
