@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstream.llm import language, mixing, quality, sharding
+from patrolstream.llm import fingerprints, language, mixing, quality, sharding, simhash
 from patrolstream.sources.tables import read_table
 
 N_SHARDS = 24
@@ -73,3 +73,15 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(documents.where(~held_out("doc_id")))
     return documents.select("doc_id", held_out("doc_id").alias("held_out"),
                             language.language(F.col("text"), model).alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and a half-replaced edition of it, and compare it with both that and the next document."""
+    return fingerprints.compare_with_next(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash of every document and the smallest doc_id that a chain of near-equal fingerprints reaches."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    grouped = simhash.near_duplicates(documents.select("doc_id", simhash.fingerprint(F.col("text")).alias("fingerprint")))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
