@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstream.llm import fingerprints, language, mixing, quality, sharding, simhash
+from patrolstream.llm import fingerprints, language, mixing, quality, secrets, sharding, simhash, vectors
 from patrolstream.sources.tables import read_table
 
 N_SHARDS = 24
@@ -85,3 +85,22 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     grouped = simhash.near_duplicates(documents.select("doc_id", simhash.fingerprint(F.col("text")).alias("fingerprint")))
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.98 or more; ``kept`` marks one vector of each group."""
+    rows = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
+    return vectors.near_vectors(rows, min_cosine=0.98).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of the patterns' spans, and all spans."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    found = secrets.find_secrets(documents, secrets.train(secrets.labelled_strings(documents)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("secrets", lambda s: s["kind"] < secrets.KINDS.index("random"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secrets.listed(fixed), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
