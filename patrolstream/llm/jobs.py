@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstream.llm import fingerprints, language, mixing, quality, secrets, sharding, simhash, vectors
+from patrolstream.llm import fingerprints, language, mixing, passages, quality, secrets, sharding, simhash, vectors
 from patrolstream.sources.tables import read_table
 
 N_SHARDS = 24
@@ -104,3 +104,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     fixed = F.filter("secrets", lambda s: s["kind"] < secrets.KINDS.index("random"))
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(secrets.listed(fixed), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that a document with a smaller doc_id has."""
+    return passages.remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]), digest=True)
