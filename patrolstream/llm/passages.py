@@ -12,7 +12,8 @@ A byte goes if a string of ``LENGTH`` bytes covers it that also starts in a docu
 3. Each document gets back where repeated strings start, and the bytes they cover are cut out.
 
 Texts are read as UTF-8 (null: empty). Documents with equal doc_id do not remove from each other; a null
-doc_id counts as larger than all others. Data moves as packed arrays, one row per block of documents and bucket.
+doc_id counts as larger than all others. Data moves as packed arrays, one row per block of documents and bucket,
+and both times that texts are dealt out by block, the same shuffle serves.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +65,19 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at]
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array; first bytes of all numbers, then second ones, and so on, as those are alike."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpack(column: pd.Series, kind) -> np.ndarray:
+    """All arrays of a column, one after the other."""
+    reader, size = zstandard.ZstdDecompressor(), np.dtype(kind).itemsize
+    planes = [np.frombuffer(reader.decompress(b), np.uint8).reshape(size, -1) for b in column]
+    return np.concatenate([np.ascontiguousarray(p.T).ravel() for p in planes] or [np.zeros(0, np.uint8)]).view(kind)
+
+
 def _split(keys: np.ndarray, *arrays: np.ndarray):
     """(key, rows of each array with that key), keys ascending."""
     order = np.argsort(keys, kind="stable")
@@ -76,7 +91,7 @@ def _ask(buckets: int):
     """Anchors of all texts, packed by bucket."""
     def packed(parts):
         rows, at, hashes = (np.concatenate(x) for x in zip(*parts))
-        return pd.DataFrame([(b, h.astype(np.uint32).tobytes(), r.tobytes(), p.astype(np.int32).tobytes()) for b, h, r, p in
+        return pd.DataFrame([(b, _pack(h.astype(np.uint32)), _pack(r), _pack(p.astype(np.int32))) for b, h, r, p in
                              _split((hashes >> np.uint64(32)) % np.uint64(buckets), hashes, rows, at)],
                             columns=["bucket", "hashes", "rows", "places"])
 
@@ -98,10 +113,6 @@ def _ask(buckets: int):
     return run
 
 
-def _unpack(column: pd.Series, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
-
-
 def _shared(blocks: int):
     """Anchors of one bucket that several documents have, packed by block of documents."""
     def run(asked: pd.DataFrame) -> pd.DataFrame:
@@ -112,8 +123,8 @@ def _shared(blocks: int):
         several = np.bincount(group, rows[order] != first[group]) > 0
         chosen = order[several[group]]
         bucket = int(asked["bucket"].iloc[0])
-        return pd.DataFrame([(b, bucket, r.tobytes(), p.tobytes()) for b, r, p in
-                             _split(rows[chosen] % blocks, rows[chosen], places[chosen])], columns=["block", "bucket", "rows", "places"])
+        return pd.DataFrame([(b, bucket, len(r), _pack(r), _pack(p)) for b, r, p in
+                             _split(rows[chosen] % blocks, rows[chosen], places[chosen])], columns=["block", "bucket", "n", "rows", "places"])
 
     return run
 
@@ -124,7 +135,7 @@ def _by_row(rows: np.ndarray, *arrays: np.ndarray) -> dict:
 
 def _contexts(documents: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """The bytes around the shared anchors of a block's documents, packed by bucket."""
-    buckets = np.repeat(answers["bucket"].to_numpy(np.int64), [len(p) // 4 for p in answers["places"]])
+    buckets = np.repeat(answers["bucket"].to_numpy(np.int64), answers["n"].to_numpy(np.int64))
     wanted = _by_row(_unpack(answers["rows"], np.int64), _unpack(answers["places"], np.int32), buckets)
     reach, parts = np.arange(-BEFORE, LENGTH), []
     for row, rank, text in documents.drop_duplicates("row")[["row", "rank", "text"]].itertuples(index=False):
@@ -136,7 +147,7 @@ def _contexts(documents: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     if not parts:
         return pd.DataFrame({"bucket": [], "rows": [], "ranks": [], "places": [], "bytes": []})
     keys, *arrays = (np.concatenate(x) for x in zip(*parts))
-    return pd.DataFrame([(b, *[a.tobytes() for a in own]) for b, *own in _split(keys, *arrays)],
+    return pd.DataFrame([(b, *[_pack(a) for a in own]) for b, *own in _split(keys, *arrays)],
                         columns=["bucket", "rows", "ranks", "places", "bytes"])
 
 
@@ -213,7 +224,7 @@ def _decide(blocks: int):
             w = which[i:i + 100_000]
             repeated[i:i + 100_000] = ((earliest[w] < ranks[i:i + 100_000, None]) & whole[w]) @ bits
         found = np.flatnonzero(repeated)
-        return pd.DataFrame([(b, r.tobytes(), p.tobytes(), m.tobytes()) for b, r, p, m in
+        return pd.DataFrame([(b, _pack(r), _pack(p), _pack(m)) for b, r, p, m in
                              _split(rows[found] % blocks, rows[found], places[found], repeated[found])],
                             columns=["block", "rows", "places", "starts"])
 
@@ -259,12 +270,12 @@ def remove_repeats(documents: DataFrame, digest: bool = False) -> DataFrame:
     rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BYTES_PER_BLOCK))
-    ranked = rows.withColumn("rank", F.coalesce("doc_id", F.lit(LAST))).withColumn("block", F.pmod("row", F.lit(n)))
+    dealt = rows.withColumn("rank", F.coalesce("doc_id", F.lit(LAST))).withColumn("block", F.pmod("row", F.lit(n))).groupBy("block")
     asked = rows.select("row", "text").mapInPandas(_ask(n), "bucket long, hashes binary, rows binary, places binary")
-    answers = asked.groupBy("bucket").applyInPandas(_shared(n), "block long, bucket long, rows binary, places binary")
-    contexts = ranked.select("block", "row", "rank", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+    answers = asked.groupBy("bucket").applyInPandas(_shared(n), "block long, bucket long, n long, rows binary, places binary")
+    contexts = dealt.cogroup(answers.groupBy("block")).applyInPandas(
         _contexts, "bucket long, rows binary, ranks binary, places binary, bytes binary")
     removals = contexts.groupBy("bucket").applyInPandas(_decide(n), "block long, rows binary, places binary, starts binary")
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, "
-    return ranked.select("block", "doc_id", "row", "text").groupBy("block").cogroup(removals.groupBy("block")).applyInPandas(
+    return dealt.cogroup(removals.groupBy("block")).applyInPandas(
         _digest(_cut) if digest else _cut, result + ("kept_sha256 string" if digest else "kept binary"))
