@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstream.llm import fingerprints, language, mixing, passages, quality, secrets, sharding, simhash, vectors
+from patrolstream.llm import fingerprints, language, mixing, passages, pieces, quality, secrets, sharding, simhash, vectors
 from patrolstream.sources.tables import read_table
 
 N_SHARDS = 24
+SEGMENTATIONS = 3
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def held_out(doc_id: str) -> Column:
@@ -109,3 +113,17 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 50 bytes that a document with a smaller doc_id has."""
     return passages.remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]), digest=True)
+
+
+def piece_vocabulary(folder: str | None = None) -> pieces.Vocabulary:
+    """The vocabulary in ``folder``, by default the one that TOKENIZER_DIR names; read on the driver only."""
+    return pieces.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, its next two best segmentations, and whether decoding gives the text back."""
+    vocabulary = piece_vocabulary()
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    encoded = documents.withColumn("encoded", pieces.encode(F.col("text"), vocabulary, SEGMENTATIONS))
+    exact = pieces.decode(F.col("encoded.ids"), vocabulary) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("encoded.ids").alias("n_pieces"), exact.alias("exact"), "encoded.*")
