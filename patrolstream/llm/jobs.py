@@ -125,5 +125,4 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = piece_vocabulary()
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     encoded = documents.withColumn("encoded", pieces.encode(F.col("text"), vocabulary, SEGMENTATIONS))
-    exact = pieces.decode(F.col("encoded.ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("encoded.ids").alias("n_pieces"), exact.alias("exact"), "encoded.*")
+    return encoded.select("doc_id", F.size("encoded.ids").alias("n_pieces"), "encoded.*")

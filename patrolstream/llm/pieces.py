@@ -14,6 +14,7 @@ Characters that no piece covers become their UTF-8 bytes. Null texts have no pie
 
 from __future__ import annotations
 
+import gc
 import heapq
 import math
 import re
@@ -27,11 +28,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-UNITS = re.compile(rf"\n|{SPACE}| *[^ \n{SPACE}]+| +")
+UNITS = re.compile(rf"\n|{SPACE}*[^\n{SPACE}]+|{SPACE}+")
+LITERAL_MARK = "\n\n"  # stands for a space mark that the text itself has; no unit has two line breaks
 REMEMBERED_UNITS = 300_000
 BLOCK_CHARS = 2_000_000
 _BASE = 0x9E3779B97F4A7C15
-ENCODED = ("ids array<int>, score double, "
+ENCODED = ("ids array<int>, score double, exact boolean, "
            "alternatives array<struct<score: double, changes: array<struct<start: int, length: int, ids: array<int>>>>>")
 
 
@@ -43,6 +45,7 @@ class Vocabulary:
     byte_ids: list[int]
     byte_score: float
     remembered: dict = field(default_factory=dict)
+    searched: dict = field(default_factory=dict)
 
     def __post_init__(self):
         self.longest = max(map(len, self.pieces), default=1)
@@ -50,8 +53,9 @@ class Vocabulary:
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         self.scores = np.array([s for _, s in self.pieces.values()] or [-np.inf])[order]
-        self.texts = {i: p for p, (i, _) in self.pieces.items()}
-        self.bytes = {i: b for b, i in enumerate(self.byte_ids)}
+        self.numbers = np.array([i for i, _ in self.pieces.values()] or [-1])[order]
+        self.bytes = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
+        self.bytes |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
 
     def __getstate__(self):
         return self.pieces, self.byte_ids, self.byte_score
@@ -88,52 +92,59 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(dict(zip(texts, zip(own, scores))), [by_byte[f"<0x{b:02X}>"] for b in range(256)], min(scores) - 10)
 
 
-def _edges(units: list[str], vocabulary: Vocabulary) -> dict[int, np.ndarray]:
-    """For units of one length: scores of the pieces of each width at each start, -inf where there is none."""
+def _edges(units: list[str], vocabulary: Vocabulary) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
+    """For units of one length: scores of the pieces of each width at each start, -inf where there is none, and their ids."""
     n = len(units[0])
     codes = np.frombuffer("".join(units).encode("utf-32-le", "replace"), np.uint32).reshape(-1, n).astype(np.uint64) + np.uint64(1)
     hashes, out = np.zeros_like(codes), {}
+    numbers = {}
     for width in range(1, min(n, vocabulary.longest) + 1):
         hashes = hashes[:, :n - width + 1] * np.uint64(_BASE) + codes[:, width - 1:]
         at = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
-        out[width] = np.where(vocabulary.hashes[at] == hashes, vocabulary.scores[at], -np.inf)
-    code = codes - np.uint64(1)
+        known = vocabulary.hashes[at] == hashes
+        out[width] = np.where(known, vocabulary.scores[at], -np.inf).T.copy()
+        numbers[width] = np.where(known, vocabulary.numbers[at], -1).T
+    code = codes.T - np.uint64(1)
     size = 1 + (code >= 0x80).astype(int) + ((code >= 0x800) & (code != ord(SPACE))) + (code >= 0x10000) - (code == ord(SPACE))
     out[1] = np.where(np.isneginf(out[1]), size * vocabulary.byte_score, out[1])
-    return out
+    return out, numbers
 
 
-def segment(units: list[str], vocabulary: Vocabulary) -> list[tuple[list[int], float, float]]:
+def segment(units: list[str], vocabulary: Vocabulary) -> list[tuple[tuple[int, ...], float, float]]:
     """Ids, score and margin to the second-best segmentation of units that have the same length."""
-    n, edges = len(units[0]), _edges(units, vocabulary)
+    n, (edges, numbers) = len(units[0]), _edges(units, vocabulary)
     forward, backward = np.full((2, n + 1, len(units)), -np.inf)
     forward[0], backward[n] = 0.0, 0.0
     chosen = np.zeros((n + 1, len(units)), int)
     for end in range(1, n + 1):
         for width in range(1, min(end, len(edges)) + 1):
-            score = forward[end - width] + edges[width][:, end - width]
-            better = score > forward[end]
-            forward[end][better], chosen[end][better] = score[better], width
+            score = forward[end - width] + edges[width][end - width]
+            np.copyto(chosen[end], width, where=score > forward[end])
+            np.maximum(forward[end], score, out=forward[end])
     for start in range(n - 1, -1, -1):
         for width in range(1, min(n - start, len(edges)) + 1):
-            np.maximum(backward[start], backward[start + width] + edges[width][:, start], out=backward[start])
-    rows, end, cuts = np.arange(len(units)), np.full(len(units), n), [[] for _ in units]
-    used = np.zeros((n + 1, len(units)), int)
+            np.maximum(backward[start], backward[start + width] + edges[width][start], out=backward[start])
+    rows, end = np.arange(len(units)), np.full(len(units), n)
+    used, path = np.zeros((n + 1, len(units)), int), np.full((n, len(units)), -2)
     while len(rows):
         width = chosen[end[rows], rows]
         end[rows] -= width
         used[end[rows], rows] = width
-        for row, start, w in zip(rows.tolist(), end[rows].tolist(), width.tolist()):
-            cuts[row].append((start, start + w))
+        for w in np.unique(width):
+            own = rows[width == w]
+            path[end[own], own] = numbers[w][end[own], own]
         rows = rows[end[rows] > 0]
     second = np.full(len(units), -np.inf)
     for width, scores in edges.items():
         for start in range(n - width + 1):
-            through = forward[start] + scores[:, start] + backward[start + width]
+            through = forward[start] + scores[start] + backward[start + width]
             np.maximum(second, np.where(used[start] == width, -np.inf, through), out=second)
     best = forward[n]
-    return [([i for s, e in reversed(c) for i in vocabulary.ids(u[s:e])], float(b), float(b - x))
-            for u, c, b, x in zip(units, cuts, best, second)]
+    ids, stops = path.T[path.T != -2].tolist(), np.cumsum((path != -2).sum(axis=0)).tolist()
+    spelled = (path == -1).any(axis=0).tolist()  # some character is written in bytes
+    # Tuples of numbers cost the garbage collector nothing, unlike lists.
+    return [(tuple(best_paths(u, 1, vocabulary)[0][1] if b else ids[s:e]), x, m) for u, b, s, e, x, m in zip(
+        units, spelled, [0, *stops], stops, best.tolist(), (best - second).tolist())]
 
 
 def best_paths(unit: str, n: int, vocabulary: Vocabulary) -> list[tuple[float, list[int]]]:
@@ -168,8 +179,11 @@ def best_paths(unit: str, n: int, vocabulary: Vocabulary) -> list[tuple[float, l
 
 
 def split_units(text: str) -> list[str]:
-    """Units with spaces as space marks; a literal space mark in the text stands as a lone null character."""
-    return ["\0" if u == SPACE else u.replace(" ", SPACE) for u in UNITS.findall(" " + text)]
+    """Units with spaces as space marks."""
+    if SPACE not in text:
+        return UNITS.findall(SPACE + text.replace(" ", SPACE))
+    first, *others = [UNITS.findall(part.replace(" ", SPACE)) for part in (" " + text).split(SPACE)]
+    return first + [u for units in others for u in (LITERAL_MARK, *units)]
 
 
 def _learn(units: set[str], vocabulary: Vocabulary) -> None:
@@ -177,6 +191,7 @@ def _learn(units: set[str], vocabulary: Vocabulary) -> None:
     known = vocabulary.remembered
     if len(known) > REMEMBERED_UNITS:
         known.clear()
+        vocabulary.searched.clear()
     by_length: dict[int, list[str]] = {}
     for u in units:
         if u not in known:
@@ -185,26 +200,36 @@ def _learn(units: set[str], vocabulary: Vocabulary) -> None:
         step = max(1, 400_000 // length)
         for i in range(0, len(own), step):
             known.update(zip(own[i:i + step], segment(own[i:i + step], vocabulary)))
-    known["\0"] = ([vocabulary.byte_ids[b] for b in SPACE.encode()], 3 * vocabulary.byte_score, math.inf)
+    known[LITERAL_MARK] = (tuple(vocabulary.byte_ids[b] for b in SPACE.encode()), 3 * vocabulary.byte_score, math.inf)
 
 
-def _alternatives(units: list[str], entries: list, n: int, vocabulary: Vocabulary) -> list[dict]:
+def _alternatives(units: list[str], ids_of: tuple, best: float, margins: np.ndarray, n: int, vocabulary: Vocabulary) -> list[dict]:
     """The second to n-th best segmentation, as changes to the ids of the best one."""
-    margins = np.fromiter((e[2] for e in entries), float, len(entries))
     doubtful = np.argsort(margins, kind="stable")[:n - 1]
-    starts = np.cumsum([0, *(len(e[0]) for e in entries)])
+    starts = np.cumsum([0, *map(len, ids_of)])
     combined: list[tuple[float, list]] = [(0.0, [])]
     for k in sorted(i for i in doubtful.tolist() if np.isfinite(margins[i])):
-        paths = best_paths(units[k], n, vocabulary)
-        options = [(0.0, [])] + [(s - paths[0][0], [{"start": int(starts[k]), "length": len(entries[k][0]), "ids": ids}])
-                                 for s, ids in paths if ids != entries[k][0]]
+        paths = vocabulary.searched.get((units[k], n))
+        if paths is None:
+            paths = vocabulary.searched[units[k], n] = best_paths(units[k], n, vocabulary)
+        options = [(0.0, [])] + [(s - paths[0][0], [{"start": int(starts[k]), "length": len(ids_of[k]), "ids": ids}])
+                                 for s, ids in paths if tuple(ids) != ids_of[k]]
         combined = heapq.nlargest(n, ((a + b, x + y) for a, x in combined for b, y in options), key=lambda c: c[0])
-    best = sum(e[1] for e in entries)
     return [{"score": best + loss, "changes": changes} for loss, changes in combined if changes]
 
 
 def encode_texts(texts: list[str | None], n: int, vocabulary: Vocabulary) -> pd.DataFrame:
-    """Best segmentation of each text and the ``n - 1`` next ones."""
+    """Best segmentation of each text, whether decoding gives the text back, and the ``n - 1`` next segmentations."""
+    collects = gc.isenabled()
+    gc.disable()  # nothing here refers to itself, and looking for such things takes a quarter of the time
+    try:
+        return _encode(texts, n, vocabulary)
+    finally:
+        if collects:
+            gc.enable()
+
+
+def _encode(texts: list[str | None], n: int, vocabulary: Vocabulary) -> pd.DataFrame:
     out, start = [], 0
     while start < len(texts):
         units, size = [], 0
@@ -213,30 +238,22 @@ def encode_texts(texts: list[str | None], n: int, vocabulary: Vocabulary) -> pd.
             units.append(split_units(text) if text else [])
             size += len(text or "")
         _learn(set(chain.from_iterable(units)), vocabulary)
-        for own in units:
-            entries = [vocabulary.remembered[u] for u in own]
-            ids = np.fromiter(chain.from_iterable(e[0] for e in entries), np.int32)
-            out.append((ids, sum(e[1] for e in entries), _alternatives(own, entries, n, vocabulary) if n > 1 else []))
+        for text, own in zip(texts[start:], units):
+            ids_of, scores, margins = zip(*map(vocabulary.remembered.__getitem__, own)) if own else ((), (), ())
+            ids, score = list(chain.from_iterable(ids_of)), sum(scores)
+            others = _alternatives(own, ids_of, score, np.array(margins), n, vocabulary) if n > 1 and own else []
+            out.append((np.array(ids, np.int32), score, decode_ids(ids, vocabulary) == (text or ""), others))
         start += len(units)
-    return pd.DataFrame(out, columns=["ids", "score", "alternatives"])
+    return pd.DataFrame(out, columns=["ids", "score", "exact", "alternatives"])
 
 
 def decode_ids(ids, vocabulary: Vocabulary) -> str:
-    """The text that was encoded. Runs of byte pieces are read as UTF-8."""
-    parts, raw = [], bytearray()
-    for i in ids:
-        if i in vocabulary.bytes:
-            raw.append(vocabulary.bytes[i])
-            continue
-        if raw:
-            parts.append(raw.decode("utf-8", "replace"))
-            raw = bytearray()
-        parts.append(vocabulary.texts[i].replace(SPACE, " "))
-    return "".join([*parts, raw.decode("utf-8", "replace")])[1:]
+    """The text that was encoded."""
+    return b"".join(map(vocabulary.bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 def encode(text: Column, vocabulary: Vocabulary, n: int = 1) -> Column:
-    """A struct of ids, score and alternatives, the latter ``n - 1`` at most."""
+    """A struct of ids, score, exact (decoding gives the text back) and alternatives, ``n - 1`` at most."""
     @F.pandas_udf(ENCODED)
     def run(texts: pd.Series) -> pd.DataFrame:
         return encode_texts(texts.tolist(), n, vocabulary)
