@@ -15,9 +15,10 @@ PATH_PATTERN = r"^(?:.*/)?logs/(.+)/([^/]+)$"
 
 
 def parse_decimal(text: Column) -> Column:
-    """``text`` trimmed of spaces as a finite double, else null ('nan', empty text and words give null)."""
+    """``text`` trimmed of spaces as a finite double, else null ('nan', '1e999', empty text and words give null)."""
     t = F.trim(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def run_of(path: Column) -> Column:

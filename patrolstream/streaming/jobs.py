@@ -27,13 +27,15 @@ RUN_LIMIT_SECONDS = 2000
 
 def run_available(query_builder, checkpoint: str, trigger: dict | None = None,
                   run_limit_s: float = RUN_LIMIT_SECONDS):
-    """Start a stream, process everything available (or stop at the run limit), then stop it."""
+    """Process everything that is available, then stop; a failed batch raises its error.
+
+    Without a trigger the stream runs until it has read all input, however long that takes. The run limit
+    holds only for streams with a trigger of their own, which watch a live source for a set time.
+    """
     writer = query_builder.option("checkpointLocation", checkpoint)
     if trigger is None:
         query = writer.trigger(availableNow=True).start()
-        query.awaitTermination(run_limit_s)
-        if query.isActive:
-            query.stop()
+        query.awaitTermination()
         return query
     query = writer.trigger(**trigger).start()
     deadline = time.monotonic() + run_limit_s
@@ -44,6 +46,8 @@ def run_available(query_builder, checkpoint: str, trigger: dict | None = None,
                     and query.lastProgress.get("numInputRows", 0) == 0:
                 break
             time.sleep(0.5)
+        if failure := query.exception():
+            raise failure
     finally:
         query.stop()
     return query
