@@ -20,6 +20,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -103,7 +104,7 @@ class ModelStore:
         done = self.committed_batches(run_id)
         path = f"{self.root}/state/run_id={run_id}/model={model}"
         df = self.spark.read.option("basePath", path).parquet(path)
-        return df.where(F.col("batch_id").isin(done))
+        return df.where(F.col("batch_id").isin(done)).withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 class PartitionedLog:
@@ -120,5 +121,9 @@ class PartitionedLog:
          .partitionBy(*self.PARTITIONS).parquet(self.path))
 
     def read(self, run_id: str | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
+        """The log with its partition columns in their own types, which folder names do not tell."""
+        types = {"run_id": StringType(), "model": StringType(), "batch_id": LongType()}
+        found = self.spark.read.parquet(self.path).schema
+        schema = StructType([StructField(f.name, types.get(f.name, f.dataType)) for f in found])
+        df = self.spark.read.schema(schema).parquet(self.path)
         return df.where(F.col("run_id") == run_id) if run_id is not None else df
