@@ -32,11 +32,36 @@ UNITS = re.compile(rf"\n|{SPACE}*[^\n{SPACE}]+|{SPACE}+")
 LITERAL_MARK = "\n\n"  # stands for a space mark that the text itself has; no unit has two line breaks
 REMEMBERED_UNITS = 300_000
 BLOCK_CHARS = 2_000_000
+SEGMENT_CELLS = 400_000  # characters whose lattices are searched at a time
+LIKELY_BITS = 20  # leading bits of a hash that tell most other strings from pieces
 _BASE = 0x9E3779B97F4A7C15
 ENCODED = ("ids array<int>, score double, exact boolean, "
            "alternatives array<struct<score: double, changes: array<struct<start: int, length: int, ids: array<int>>>>>")
 
 
+@dataclass
+class Segmented:
+    """Segmentations of many units: all ids end to end, and each unit's number of ids, score and margin to its second best."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+    scores: np.ndarray
+    margins: np.ndarray
+
+    def __post_init__(self):
+        self.starts = np.cumsum(self.counts) - self.counts
+
+
+def _joined(parts: list[Segmented]) -> Segmented:
+    return Segmented(*(np.concatenate([getattr(p, f) for p in parts]) for f in ("ids", "counts", "scores", "margins")))
+
+
+def _runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The runs ``values[start:start + count]``, end to end."""
+    shift = (starts - (np.cumsum(counts) - counts)).astype(np.int32)
+    return values[np.repeat(shift, counts) + np.arange(counts.sum(), dtype=np.int32)]
+
+
 @dataclass
 class Vocabulary:
     """Pieces with their ids and scores, and the ids of the 256 bytes."""
@@ -44,7 +69,7 @@ class Vocabulary:
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
     byte_score: float
-    remembered: dict = field(default_factory=dict)
+    places: dict = field(default_factory=dict)  # of remembered units in ``segmented``
     searched: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -54,8 +79,14 @@ class Vocabulary:
         self.hashes = hashes[order]
         self.scores = np.array([s for _, s in self.pieces.values()] or [-np.inf])[order]
         self.numbers = np.array([i for i, _ in self.pieces.values()] or [-1])[order]
-        self.bytes = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
-        self.bytes |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        self.likely = np.zeros(1 << LIKELY_BITS, bool)
+        self.likely[self.hashes >> np.uint64(64 - LIKELY_BITS)] = True
+        self.segmented = Segmented(np.zeros(0, np.int32), np.zeros(0, int), np.zeros(0), np.zeros(0))
+        spelled = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
+        spelled |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        own = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        self.bytes, self.n_bytes = np.frombuffer(b"".join(own), np.uint8), np.array(list(map(len, own)))
+        self.first_byte = np.cumsum(self.n_bytes) - self.n_bytes
 
     def __getstate__(self):
         return self.pieces, self.byte_ids, self.byte_score
@@ -100,18 +131,21 @@ def _edges(units: list[str], vocabulary: Vocabulary) -> tuple[dict[int, np.ndarr
     numbers = {}
     for width in range(1, min(n, vocabulary.longest) + 1):
         hashes = hashes[:, :n - width + 1] * np.uint64(_BASE) + codes[:, width - 1:]
-        at = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
-        known = vocabulary.hashes[at] == hashes
-        out[width] = np.where(known, vocabulary.scores[at], -np.inf).T.copy()
-        numbers[width] = np.where(known, vocabulary.numbers[at], -1).T
+        row, start = np.nonzero(vocabulary.likely[hashes >> np.uint64(64 - LIKELY_BITS)])
+        likely = hashes[row, start]
+        at = np.minimum(np.searchsorted(vocabulary.hashes, likely), len(vocabulary.hashes) - 1)
+        known = vocabulary.hashes[at] == likely
+        row, start, at = row[known], start[known], at[known]
+        out[width], numbers[width] = np.full(hashes.T.shape, -np.inf), np.full(hashes.T.shape, -1)
+        out[width][start, row], numbers[width][start, row] = vocabulary.scores[at], vocabulary.numbers[at]
     code = codes.T - np.uint64(1)
     size = 1 + (code >= 0x80).astype(int) + ((code >= 0x800) & (code != ord(SPACE))) + (code >= 0x10000) - (code == ord(SPACE))
     out[1] = np.where(np.isneginf(out[1]), size * vocabulary.byte_score, out[1])
     return out, numbers
 
 
-def segment(units: list[str], vocabulary: Vocabulary) -> list[tuple[tuple[int, ...], float, float]]:
-    """Ids, score and margin to the second-best segmentation of units that have the same length."""
+def segment(units: list[str], vocabulary: Vocabulary) -> Segmented:
+    """The best segmentations of units that have the same length."""
     n, (edges, numbers) = len(units[0]), _edges(units, vocabulary)
     forward, backward = np.full((2, n + 1, len(units)), -np.inf)
     forward[0], backward[n] = 0.0, 0.0
@@ -140,11 +174,17 @@ def segment(units: list[str], vocabulary: Vocabulary) -> list[tuple[tuple[int, .
             through = forward[start] + scores[start] + backward[start + width]
             np.maximum(second, np.where(used[start] == width, -np.inf, through), out=second)
     best = forward[n]
-    ids, stops = path.T[path.T != -2].tolist(), np.cumsum((path != -2).sum(axis=0)).tolist()
-    spelled = (path == -1).any(axis=0).tolist()  # some character is written in bytes
-    # Tuples of numbers cost the garbage collector nothing, unlike lists.
-    return [(tuple(best_paths(u, 1, vocabulary)[0][1] if b else ids[s:e]), x, m) for u, b, s, e, x, m in zip(
-        units, spelled, [0, *stops], stops, best.tolist(), (best - second).tolist())]
+    path = path.T
+    ids, counts = path[path != -2].astype(np.int32), (path != -2).sum(axis=1)
+    if (ids == -1).any():  # characters without a piece become their bytes
+        text = "".join(units)
+        spelled = [vocabulary.ids(text[i]) for i in np.flatnonzero(path == -1).tolist()]
+        sizes = np.ones(len(ids), int)
+        sizes[ids == -1] = list(map(len, spelled))
+        counts = np.add.reduceat(sizes, np.cumsum(counts) - counts)
+        ids = np.repeat(ids, sizes)
+        ids[ids == -1] = list(chain.from_iterable(spelled))
+    return Segmented(ids, counts, best, best - second)
 
 
 def best_paths(unit: str, n: int, vocabulary: Vocabulary) -> list[tuple[float, list[int]]]:
@@ -188,34 +228,42 @@ def split_units(text: str) -> list[str]:
 
 def _learn(units: set[str], vocabulary: Vocabulary) -> None:
     """Segment units that are not remembered yet. What is remembered has a fixed size and only saves time."""
-    known = vocabulary.remembered
+    known, parts = vocabulary.places, [vocabulary.segmented]
     if len(known) > REMEMBERED_UNITS:
         known.clear()
         vocabulary.searched.clear()
+        parts = []
+    if LITERAL_MARK not in known:
+        known[LITERAL_MARK] = len(known)
+        mark = [vocabulary.byte_ids[b] for b in SPACE.encode()]
+        parts.append(Segmented(np.array(mark, np.int32), np.array([3]), np.array([3 * vocabulary.byte_score]), np.array([np.inf])))
     by_length: dict[int, list[str]] = {}
     for u in units:
         if u not in known:
             by_length.setdefault(len(u), []).append(u)
     for length, own in by_length.items():
-        step = max(1, 400_000 // length)
+        step = max(1, SEGMENT_CELLS // length)
         for i in range(0, len(own), step):
-            known.update(zip(own[i:i + step], segment(own[i:i + step], vocabulary)))
-    known[LITERAL_MARK] = (tuple(vocabulary.byte_ids[b] for b in SPACE.encode()), 3 * vocabulary.byte_score, math.inf)
+            parts.append(segment(own[i:i + step], vocabulary))
+        known.update(zip(own, range(len(known), len(known) + len(own))))
+    vocabulary.segmented = _joined(parts)
 
 
-def _alternatives(units: list[str], ids_of: tuple, best: float, margins: np.ndarray, n: int, vocabulary: Vocabulary) -> list[dict]:
+def _alternatives(units: list[str], best: Segmented, n: int, vocabulary: Vocabulary) -> list[dict]:
     """The second to n-th best segmentation, as changes to the ids of the best one."""
-    doubtful = np.argsort(margins, kind="stable")[:n - 1]
-    starts = np.cumsum([0, *map(len, ids_of)])
+    doubtful = np.argsort(best.margins, kind="stable")[:n - 1]
     combined: list[tuple[float, list]] = [(0.0, [])]
-    for k in sorted(i for i in doubtful.tolist() if np.isfinite(margins[i])):
+    for k in sorted(i for i in doubtful.tolist() if np.isfinite(best.margins[i])):
         paths = vocabulary.searched.get((units[k], n))
         if paths is None:
             paths = vocabulary.searched[units[k], n] = best_paths(units[k], n, vocabulary)
-        options = [(0.0, [])] + [(s - paths[0][0], [{"start": int(starts[k]), "length": len(ids_of[k]), "ids": ids}])
-                                 for s, ids in paths if tuple(ids) != ids_of[k]]
+        start, length = int(best.starts[k]), int(best.counts[k])
+        used = best.ids[start:start + length].tolist()
+        options = [(0.0, [])] + [(s - paths[0][0], [{"start": start, "length": length, "ids": ids}])
+                                 for s, ids in paths if ids != used]
         combined = heapq.nlargest(n, ((a + b, x + y) for a, x in combined for b, y in options), key=lambda c: c[0])
-    return [{"score": best + loss, "changes": changes} for loss, changes in combined if changes]
+    total = float(best.scores.sum())
+    return [{"score": total + loss, "changes": changes} for loss, changes in combined if changes]
 
 
 def encode_texts(texts: list[str | None], n: int, vocabulary: Vocabulary) -> pd.DataFrame:
@@ -239,17 +287,17 @@ def _encode(texts: list[str | None], n: int, vocabulary: Vocabulary) -> pd.DataF
             size += len(text or "")
         _learn(set(chain.from_iterable(units)), vocabulary)
         for text, own in zip(texts[start:], units):
-            ids_of, scores, margins = zip(*map(vocabulary.remembered.__getitem__, own)) if own else ((), (), ())
-            ids, score = list(chain.from_iterable(ids_of)), sum(scores)
-            others = _alternatives(own, ids_of, score, np.array(margins), n, vocabulary) if n > 1 and own else []
-            out.append((np.array(ids, np.int32), score, decode_ids(ids, vocabulary) == (text or ""), others))
+            at, known = np.fromiter(map(vocabulary.places.__getitem__, own), int, len(own)), vocabulary.segmented
+            best = Segmented(_runs(known.ids, known.starts[at], known.counts[at]), known.counts[at], known.scores[at], known.margins[at])
+            others = _alternatives(own, best, n, vocabulary) if n > 1 else []
+            out.append((best.ids, float(best.scores.sum()), decode_ids(best.ids, vocabulary) == (text or ""), others))
         start += len(units)
     return pd.DataFrame(out, columns=["ids", "score", "exact", "alternatives"])
 
 
-def decode_ids(ids, vocabulary: Vocabulary) -> str:
+def decode_ids(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text that was encoded."""
-    return b"".join(map(vocabulary.bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    return _runs(vocabulary.bytes, vocabulary.first_byte[ids], vocabulary.n_bytes[ids]).tobytes().decode("utf-8", "replace")[1:]
 
 
 def encode(text: Column, vocabulary: Vocabulary, n: int = 1) -> Column:
@@ -264,6 +312,6 @@ def encode(text: Column, vocabulary: Vocabulary, n: int = 1) -> Column:
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.pandas_udf("string")
     def run(encoded: pd.Series) -> pd.Series:
-        return encoded.map(lambda x: decode_ids(x.tolist(), vocabulary), na_action="ignore")
+        return encoded.map(lambda x: decode_ids(x, vocabulary), na_action="ignore")
 
     return run(ids)
