@@ -49,6 +49,7 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts with the public piece vocabulary, with the next best segmentations."""
+    jobs.limit_encoding_memory(spark)
     encoded = pieces.encode(F.col("text"), jobs.piece_vocabulary(), jobs.SEGMENTATIONS)
     return docs.select("doc_id", "lang", "source", encoded.alias("encoded")).select("doc_id", "lang", "source", "encoded.*")
 

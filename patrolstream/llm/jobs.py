@@ -13,6 +13,7 @@ from patrolstream.sources.tables import read_table
 N_SHARDS = 24
 SEGMENTATIONS = 3
 PIECE_MODEL = "piece_bpe_32k.model"
+ENCODED_BYTES_PER_BATCH = 8 << 20
 
 
 def held_out(doc_id: str) -> Column:
@@ -120,8 +121,14 @@ def piece_vocabulary(folder: str | None = None) -> pieces.Vocabulary:
     return pieces.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def limit_encoding_memory(spark: SparkSession) -> None:
+    """Send texts to Python by their bytes, not only by their number: long texts would make batches that fill an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ENCODED_BYTES_PER_BATCH)
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, its next two best segmentations, and whether decoding gives the text back."""
+    limit_encoding_memory(spark)
     vocabulary = piece_vocabulary()
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     encoded = documents.withColumn("encoded", pieces.encode(F.col("text"), vocabulary, SEGMENTATIONS))
