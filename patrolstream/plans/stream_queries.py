@@ -63,8 +63,8 @@ def stream_ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     replay.land_batches(frames, f"{root}/landing", half)
 
     def run():
-        stream = jobs.dedup_frames(replay.stream_landed(spark, f"{root}/landing", jobs.FRAME_SCHEMA))
-        handler = jobs.ingest_micro_batch(f"{root}/incidents", f"{root}/quarantine")
+        stream = replay.stream_landed(spark, f"{root}/landing", jobs.FRAME_SCHEMA)
+        handler = jobs.ingest_micro_batch(f"{root}/incidents", f"{root}/quarantine", f"{root}/frames_seen")
         jobs.run_available(stream.writeStream.foreachBatch(handler), f"{root}/checkpoint")
 
     run()
@@ -84,8 +84,7 @@ def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     handler = jobs.features_micro_batch(f"{root}/features", tables.crime_categories(spark, data_dir),
                                         tables.police_districts(spark, data_dir))
     jobs.run_available(stream.writeStream.foreachBatch(handler), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/features").select(
-        "row_id", "batch_id", "district_code", "x_scaled", "y_scaled", "hour", "minute", "year", "label")
+    return jobs.read_epochs(spark, f"{root}/features", jobs.FEATURE_SCHEMA)
 
 
 def _trainer(spark: SparkSession, data_dir: str, root: str, run_id: str, models, anchors: bool = False,
@@ -129,11 +128,11 @@ def stream_train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     trainer = _trainer(spark, data_dir, root, run_id, ("nb", "svm", "mlp", "kmeans"), anchors=True,
                        preview_rows=20)
     replay.land_batches(tables.incident_frames(spark, data_dir), f"{root}/landing")
-    stream = jobs.dedup_frames(replay.stream_landed(spark, f"{root}/landing", jobs.FRAME_SCHEMA))
+    stream = replay.stream_landed(spark, f"{root}/landing", jobs.FRAME_SCHEMA)
 
     def handle(micro_batch: DataFrame, epoch_id: int) -> None:
         # Parse each micro-batch once; the counts and every training step read the parsed rows.
-        parsed = fr.with_envelopes(micro_batch.select("frame_id", "batch_id", "received_at", "payload")).persist(
+        parsed = fr.with_envelopes(jobs.new_frames(micro_batch, epoch_id, f"{root}/frames_seen")).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
             records = fr.decode_records(parsed)
@@ -204,6 +203,7 @@ def model_save_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four models trained over every batch with state saved per batch; rows per saved version."""
     root = fresh_workspace(spark, "model_store")
     trainer = _trainer(spark, data_dir, root, _new_run(), ("nb", "svm", "mlp", "kmeans"))
+    trainer.reload = True
     trainer.process_incidents(tables.incidents(spark, data_dir))
     trained = trainer.metrics().where(F.col("n_train") > 0).select("model", "batch_id").distinct()
     counts = None

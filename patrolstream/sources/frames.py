@@ -56,9 +56,14 @@ def trimmed(col: Column) -> Column:
 
 
 def parse_envelope(text: Column) -> Column:
-    """The envelope as map<record key, map<field, text>>; null unless a JSON object of objects."""
+    """The envelope as map<record key, map<field, text>>; null unless the whole text is one JSON object of objects.
+
+    The parser stops at the end of the first object. So the text is parsed as the first of two array items:
+    anything after the object breaks the array, or changes its length.
+    """
     quoted = F.regexp_replace(text, BARE_NUMBER, '$1"$2"$3')
-    parsed = F.from_json(quoted, ENVELOPE_SCHEMA)
+    items = F.from_json(F.concat(F.lit("["), quoted, F.lit(", {}]")), f"array<{ENVELOPE_SCHEMA}>")
+    parsed = F.when(F.size(items) == 2, items[0])
     is_object = text.startswith("{") & text.endswith("}")
     all_objects = F.forall(F.map_values(parsed), lambda v: v.isNotNull())
     return F.when(is_object & parsed.isNotNull() & all_objects, parsed)

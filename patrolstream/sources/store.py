@@ -34,9 +34,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _fs(spark, path)
-    fs.create(jpath, True).close()
+    out = fs.create(jpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -84,8 +95,12 @@ class ModelStore:
             self.commit(run_id, b)
         return ids
 
-    def commit(self, run_id: str, batch_id: int) -> None:
-        touch(self.spark, self.marker_path(run_id, batch_id))
+    def commit(self, run_id: str, batch_id: int, records: str = "") -> None:
+        """Make the batch's versions visible; ``records`` identifies the records they were learnt from."""
+        write_text(self.spark, self.marker_path(run_id, batch_id), records)
+
+    def committed_records(self, run_id: str, batch_id: int) -> str:
+        return read_text(self.spark, self.marker_path(run_id, batch_id))
 
     def latest_before(self, run_id: str, batch_id: int | None = None) -> int | None:
         """The latest committed batch id below ``batch_id`` (any, when None)."""

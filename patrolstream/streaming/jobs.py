@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from patrolstream.operators import features as feat_ops
 from patrolstream.sources import frames as fr
+from patrolstream.sources.store import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,8 @@ FRAME_SCHEMA = "frame_id bigint, batch_id bigint, received_at timestamp_ntz, pay
 INCIDENT_SCHEMA = ("row_id bigint, batch_id bigint, received_at timestamp_ntz, occurred_at timestamp_ntz, "
                    "category string, description string, day_of_week string, district string, resolution string, "
                    "address string, x double, y double")
+FEATURE_SCHEMA = ("row_id bigint, batch_id bigint, district_code int, x_scaled double, y_scaled double, hour int, "
+                  "minute int, year int, label int")
 RUN_LIMIT_SECONDS = 2000
 
 
@@ -75,20 +78,28 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={int(epoch_id)}")
 
 
-def dedup_frames(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop resent frames with bounded state: a resent frame is identical, received_at included.
+def new_frames(micro_batch: DataFrame, epoch_id: int, seen_path: str) -> DataFrame:
+    """The frames of a micro-batch that no earlier one had, however late they arrive.
 
-    The watermark (an event-time column must be a TIMESTAMP) lets the deduplication state
-    forget frames older than ``delay``.
+    A resent frame keeps its batch_id, so only the frame numbers of the same batches are read. The numbers of
+    this micro-batch are noted under its own epoch, which a second attempt at it does not look at.
     """
-    timed = stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-    return (timed.withWatermark("_event_time", delay).dropDuplicates(["frame_id", "_event_time"])
-            .drop("_event_time"))
-
-
-def ingest_micro_batch(incidents_path: str, quarantine_path: str):
+    spark = micro_batch.sparkSession
+    frames = fr.distinct_frames(micro_batch)
+    batches = [r[0] for r in frames.select("batch_id").distinct().collect()]
+    if path_exists(spark, seen_path):
+        seen = spark.read.schema("frame_id bigint, epoch bigint, batch_id bigint").parquet(seen_path).where(
+            F.col("batch_id").isin(batches) & (F.col("epoch") < epoch_id))
+        frames = frames.join(seen.select("frame_id", "batch_id"), ["frame_id", "batch_id"], "left_anti")
+    noted = micro_batch.select("frame_id", F.lit(epoch_id).cast("long").alias("epoch"), "batch_id").distinct()
+    (noted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "batch_id")
+     .parquet(seen_path))
+    return frames.select("frame_id", "batch_id", "received_at", "payload")
+
+
+def ingest_micro_batch(incidents_path: str, quarantine_path: str, seen_path: str):
     def handle(micro_batch: DataFrame, epoch_id: int) -> None:
-        parsed = fr.with_envelopes(micro_batch.select("frame_id", "batch_id", "received_at", "payload"))
+        parsed = fr.with_envelopes(new_frames(micro_batch, epoch_id, seen_path))
         records = fr.decode_records(parsed)
         write_epoch(fr.incident_rows(records), incidents_path, epoch_id)
         rejects = fr.rejects(parsed, records)
@@ -99,18 +110,17 @@ def ingest_micro_batch(incidents_path: str, quarantine_path: str):
 
 
 def features_micro_batch(features_path: str, categories: DataFrame, districts: DataFrame):
+    """Rows of one batch_id that arrive in two micro-batches are both kept, each scaled by its own bounds."""
     def handle(micro_batch: DataFrame, epoch_id: int) -> None:
-        feats = feat_ops.build_features(micro_batch, categories, districts)
-        (feats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(features_path))
+        write_epoch(feat_ops.build_features(micro_batch, categories, districts), features_path, epoch_id)
     return handle
 
 
 def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/epoch=*")
-    except Exception:
+    """What all micro-batches wrote; an empty table if none wrote anything."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/epoch=*")
 
 
 def socket_frames(spark: SparkSession, host: str, port: int) -> DataFrame:

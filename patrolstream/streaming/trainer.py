@@ -3,12 +3,15 @@
 ``BatchTrainer.process`` applies one batch of feature rows: it loads each model's latest
 committed state below the batch (or starts fresh), updates the models, scores the batch's
 holdout, writes every model's new state, the metric log and the centroid log, and finally the
-batch's commit marker. A batch whose marker exists is skipped, so replaying a batch after a
-restart changes nothing. ``foreach_batch`` adapts it to ``writeStream.foreachBatch``.
+batch's commit marker. The update works on a copy of the states, so a batch that fails and is tried
+again starts from the committed ones. A committed batch that arrives again is skipped if its records
+are the same, so a replay changes nothing; other records raise an error, as its model state
+is already in use. ``foreach_batch`` adapts it to ``writeStream.foreachBatch``.
 """
 
 from __future__ import annotations
 
+import copy
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
@@ -34,7 +37,8 @@ CENTROID_SCHEMA = "run_id string, model string, batch_id bigint, cluster int, we
 class BatchTrainer:
     def __init__(self, spark: SparkSession, root: str, run_id: str, categories: DataFrame, districts: DataFrame,
                  models=ALL_MODELS, anchors: DataFrame | None = None, seeds: list[list[float]] | None = None,
-                 preview_rows: int = 20):
+                 preview_rows: int = 20, reload: bool = False):
+        """``reload`` reads the committed states before every batch instead of keeping them in memory."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id
@@ -46,6 +50,7 @@ class BatchTrainer:
         self.n_anchors = 0 if self.anchors is None else self.anchors.count()
         self.seeds = seeds
         self.preview_rows = preview_rows
+        self.reload = reload
         self.store = ModelStore(spark, f"{self.root}/models")
         self.metric_log = PartitionedLog(spark, f"{self.root}/metric_log")
         self.centroid_log = PartitionedLog(spark, f"{self.root}/centroid_log")
@@ -66,7 +71,7 @@ class BatchTrainer:
     def states_before(self, batch_id: int) -> dict:
         """Model states as committed before ``batch_id`` (fresh models when nothing is committed)."""
         last = self.store.latest_before(self.run_id, batch_id)
-        if self._states and self._state_batch == last:
+        if self._states and self._state_batch == last and not self.reload:
             return self._states
         states = {}
         for name in self.models:
@@ -84,9 +89,6 @@ class BatchTrainer:
 
     def process(self, feats: DataFrame, batch_id: int) -> dict | None:
         """Apply one batch of split feature rows; returns its metric rows, or None when skipped."""
-        if self.store.is_committed(self.run_id, batch_id):
-            log.info("batch %s of run %s already committed; skipped", batch_id, self.run_id)
-            return None
         feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return self._process(feats, batch_id)
@@ -96,13 +98,21 @@ class BatchTrainer:
     def _process(self, feats: DataFrame, batch_id: int) -> dict | None:
         counts = feats.agg(F.sum(F.when(F.col("complete"), 1).otherwise(0)).alias("complete"),
                            F.sum(F.when(F.col("complete") & ~F.col("is_validation"), 1).otherwise(0)).alias("train"),
-                           F.count(F.lit(1)).alias("rows")).first()
+                           F.sum(F.when(F.col("complete") & F.col("is_validation"), 1).otherwise(0)).alias("validation"),
+                           F.count(F.lit(1)).alias("rows"),
+                           F.sum(F.xxhash64("row_id").cast("decimal(20,0)")).alias("digest")).first()
         if not counts["rows"]:
             return None
+        records = f"{counts['rows']} {counts['digest']}"
+        if self.store.is_committed(self.run_id, batch_id):
+            if self.store.committed_records(self.run_id, batch_id) not in ("", records):
+                raise ValueError(f"batch {batch_id} of run {self.run_id} is committed, but arrived again with other records")
+            log.info("batch %s of run %s already committed; skipped", batch_id, self.run_id)
+            return None
         if self.preview_rows:
             for r in feats.drop("complete", "is_validation").orderBy("row_id").limit(self.preview_rows).collect():
                 log.debug("preview %s", r)
-        states = self.states_before(batch_id)
+        states = copy.deepcopy(self.states_before(batch_id))
         train = split_ops.training_rows(feats)
         validation = split_ops.validation_rows(feats)
         n_train = int(counts["train"] or 0)
@@ -125,7 +135,7 @@ class BatchTrainer:
 
         def score(name: str):
             if name == "kmeans":
-                return (self.run_id, name, batch_id, n_complete, n_train, None, None, None)
+                return (self.run_id, name, batch_id, n_complete, n_train, int(counts["validation"]), None, None)
             n_val, n_ok = mdl.accuracy_of(states[name], validation)
             return (self.run_id, name, batch_id, n_complete, n_train + n_anchor, n_val, n_ok,
                     n_ok / n_val if n_val else None)
@@ -151,8 +161,8 @@ class BatchTrainer:
                                         self.spark.createDataFrame(centroid_rows, CENTROID_SCHEMA)))
             for f in done:
                 f.result()
-        self.store.commit(self.run_id, batch_id)
-        self._state_batch = batch_id
+        self.store.commit(self.run_id, batch_id, records)
+        self._states, self._state_batch = states, batch_id
         return {r[1]: r for r in metrics_rows}
 
     def metrics(self) -> DataFrame:
@@ -168,8 +178,6 @@ class BatchTrainer:
         bounds = feat_ops.coordinate_bounds(raw).collect()
         for row in sorted(bounds, key=lambda r: r["batch_id"]):
             b = int(row["batch_id"])
-            if self.store.is_committed(self.run_id, b):
-                continue
             self.process(self.featurise(incidents.where(F.col("batch_id") == F.lit(b)), {b: row}), b)
 
     def foreach_batch(self, micro_batch: DataFrame, epoch_id: int) -> None:
