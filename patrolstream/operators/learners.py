@@ -154,9 +154,12 @@ def mlp_predict(w: np.ndarray, x: np.ndarray, p: PerceptronParams) -> np.ndarray
 
 
 def mlp_epoch(state: np.ndarray, x: np.ndarray, labels: np.ndarray, p: PerceptronParams) -> np.ndarray:
-    """One pass of minibatch training from ``state`` (weights, moments, step)."""
+    """One pass of minibatch training from ``state`` (weights, moments, step).
+
+    An average over shards may hold a fraction of a step; it is rounded, as in the saved state.
+    """
     nw = p.n_weights()
-    w, m, v, t = state[:nw].copy(), state[nw:2 * nw].copy(), state[2 * nw:3 * nw].copy(), float(state[-1])
+    w, m, v, t = state[:nw].copy(), state[nw:2 * nw].copy(), state[2 * nw:3 * nw].copy(), round(state[-1])
     y = np.zeros((len(labels), p.n_classes))
     y[np.arange(len(labels)), labels.astype(int) - 1] = 1.0
     for start in range(0, len(x), p.batch_size):

@@ -126,7 +126,7 @@ def mlp_weight_rows(p: ln.PerceptronParams, batch_id: int, state: np.ndarray) ->
         frames.append(pd.DataFrame({
             "batch_id": np.int64(batch_id), "layer": np.int32(layer), "src": src.astype(np.int32),
             "dst": dst.astype(np.int32), "weight": state[:nw][sl], "m": state[nw:2 * nw][sl],
-            "v": state[2 * nw:3 * nw][sl], "step": np.int64(state[-1])}))
+            "v": state[2 * nw:3 * nw][sl], "step": np.int64(round(state[-1]))}))
         pos += size
     return pd.concat(frames, ignore_index=True)
 

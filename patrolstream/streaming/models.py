@@ -120,7 +120,6 @@ class PerceptronState:
         rows = train.select("row_id", _x(CLASSIFIER_FEATURES["mlp"]).alias("x"), "label")
         self.state = ln.sharded_pass(rows, n_rows, self.state, lambda s, x, y: ln.mlp_epoch(s, x, y, self.p),
                                      self.p.n_features, self.seed + batch_id)
-        self.state[-1] = round(self.state[-1])  # shards of different size take different numbers of steps
 
     def predict(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
