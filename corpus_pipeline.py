@@ -23,10 +23,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-equal fingerprints, and rows without a doc_id."""
-    fingerprints = docs.select("doc_id", simhash.fingerprint(F.col("text")).alias("fingerprint"))
-    copies = simhash.near_duplicates(fingerprints).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-equal fingerprints, the one with the smallest doc_id.
+
+    A document is known by its doc_id and text, so texts that share a doc_id, or have none, are judged
+    one by one, and of rows that repeat both one stays.
+    """
+    own = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    named = docs.select(own.alias("doc_id"), simhash.fingerprint(F.col("text")).alias("fingerprint"))
+    spare = simhash.near_duplicates(named).groupBy("doc_id", "component_id").count().where(
+        "doc_id <> component_id or count > 1").checkpoint()
+    rows = docs.select(F.struct(*docs.columns).alias("document"), own.alias("own"))
+    single = rows.join(spare, F.col("own") == F.col("doc_id"), "left_anti")
+    repeated = rows.join(spare.where("doc_id = component_id"), F.col("own") == F.col("doc_id"), "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["own"])).select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -33,3 +33,14 @@ def test_odd_rows_pass(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf0001).checkpoint()
     assert docs.count() > 0
+
+
+def test_near_copies_are_told_apart_by_id_and_text(spark, sf0001):
+    schema = read_table(spark, sf0001, "documents").schema
+    first, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("river", "stone"))
+    rows = [(1, first), (5, first), (5, other), (7, other), (None, "a text without an id"), (9, None), (9, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows], schema)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, sf0001)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {
+        (1, first), (5, other), (None, "a text without an id"), (9, None)}
+    assert kept.count() == 4
