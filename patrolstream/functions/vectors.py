@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patrolstream.functions.hashing import DEFAULT_WIDTH, name_slot
+DEFAULT_WIDTH = 1 << 18
 
 
 def assemble(*cols: str) -> Column:
@@ -21,23 +22,11 @@ def unpack(arr: Column, names: list[str]) -> list[Column]:
     return [F.try_element_at(arr, F.lit(i + 1)).alias(n) for i, n in enumerate(names)]
 
 
-def hashed_slots(columns: list[str], width: int = DEFAULT_WIDTH) -> list[tuple[int, str]]:
-    """(slot, column) pairs in ascending slot order; two names sharing a slot is an error."""
-    slots = sorted((name_slot(c, width), c) for c in columns)
-    seen = [s for s, _ in slots]
-    if len(set(seen)) != len(seen):
-        raise ValueError(f"hashed columns collide in a vector of width {width}: {slots}")
-    return slots
-
-
-def hashed_vector(columns: list[str], width: int = DEFAULT_WIDTH) -> tuple[Column, Column, Column]:
-    """(size, indices, values) of the sparse vector holding each column's value at its name's slot.
+def add_hashed_vector(df: DataFrame, columns: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add size, indices and values of the sparse vector in which a column's name chooses its slot.
 
     Null values are left out; zeros and NaN are kept.
     """
-    slots = hashed_slots(columns, width)
-    entries = F.array(*[F.struct(F.lit(s).alias("i"), F.col(c).cast("double").alias("v")) for s, c in slots])
-    kept = F.filter(entries, lambda e: e["v"].isNotNull())
-    return (F.lit(width).alias("size"),
-            F.transform(kept, lambda e: e["i"]).alias("indices"),
-            F.transform(kept, lambda e: e["v"]).alias("values"))
+    hashed = FeatureHasher(inputCols=columns, outputCol="_hashed", numFeatures=width).transform(df)
+    vector = F.unwrap_udt("_hashed")
+    return hashed.withColumns({part: vector[part] for part in ("size", "indices", "values")}).drop("_hashed")

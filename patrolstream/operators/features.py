@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from patrolstream.functions import dictionaries
 from patrolstream.functions.dates import date_part_columns
 from patrolstream.functions.dictionaries import literal_map
-from patrolstream.functions.vectors import hashed_vector
+from patrolstream.functions.vectors import add_hashed_vector
 from patrolstream.operators.small import join_small
 
 FEATURE_COLUMNS = ["row_id", "batch_id", "district_code", "x_scaled", "y_scaled", "hour", "minute", "year", "label"]
@@ -126,7 +126,7 @@ def build_features(incidents: DataFrame, categories, districts, with_hash: bool
                          *date_part_columns(F.col("occurred_at"), parts), *extra, "label")
     feats = dedupe_records(feats)
     if with_hash:
-        feats = feats.select(*FEATURE_COLUMNS, *hashed_vector(HASHED_COLUMNS)[1:])
+        feats = add_hashed_vector(feats, HASHED_COLUMNS).select(*FEATURE_COLUMNS, "indices", "values")
     return feats
 
 

@@ -18,7 +18,7 @@ def run_summary(lines: DataFrame) -> DataFrame:
     acc = F.col("accuracy")
     has = acc.isNotNull()
     agg = lines.groupBy("path", "run", "model").agg(
-        F.count(F.lit(1)).cast("int").alias("n_lines"),
+        F.count("line_no").cast("int").alias("n_lines"),
         F.count(acc).cast("int").alias("n_values"),
         F.min(F.when(has, F.struct("line_no", "accuracy"))).alias("_first"),
         F.max(F.when(has, F.struct("line_no", "accuracy"))).alias("_last"),
@@ -42,6 +42,7 @@ def best_model_per_batch(lines: DataFrame) -> DataFrame:
 def aligned_runs(lines: DataFrame, max_batches: int) -> DataFrame:
     """(run, batch, accuracy) for batches 1..max_batches of every run; missing batches are null."""
     runs = lines.select("run").distinct()
-    grid = runs.select("run", F.explode(F.sequence(F.lit(1), F.lit(max(int(max_batches), 0)))).alias("batch"))
+    grid = runs.select("run", F.explode(F.sequence(F.lit(1), F.lit(max(int(max_batches), 1)))).alias("batch")).where(
+        F.col("batch") <= max_batches)
     values = lines.select("run", F.col("line_no").alias("batch"), "accuracy")
     return grid.join(values, ["run", "batch"], "left").select("run", F.col("batch").cast("int"), "accuracy")

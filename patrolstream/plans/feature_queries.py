@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patrolstream.functions import dictionaries
 from patrolstream.functions.dates import date_part_columns
-from patrolstream.functions.vectors import assemble, hashed_vector, unpack
+from patrolstream.functions.vectors import add_hashed_vector, assemble, unpack
 from patrolstream.operators import features as feat_ops
 from patrolstream.operators import ordering
 from patrolstream.operators import split as split_ops
@@ -84,7 +84,7 @@ def unpack_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse hashed vector of the six numeric features: (size, indices, values)."""
     feats = common.feature_table(spark, data_dir)
-    return feats.select("row_id", *hashed_vector(feat_ops.HASHED_COLUMNS))
+    return add_hashed_vector(feats, feat_ops.HASHED_COLUMNS).select("row_id", "size", "indices", "values")
 
 
 def write_feature_table(feats: DataFrame, path: str) -> DataFrame:

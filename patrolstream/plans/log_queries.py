@@ -9,8 +9,8 @@ from patrolstream.operators import log_analysis
 from patrolstream.sources import metric_logs, tables
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metric_logs.log_lines(tables.accuracy_logs(spark, data_dir).select("path", "content"))
+def _lines(spark: SparkSession, data_dir: str, keep_files: bool = False) -> DataFrame:
+    return metric_logs.log_lines(tables.accuracy_logs(spark, data_dir).select("path", "content"), keep_files=keep_files)
 
 
 def scan_metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_summary_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_analysis.run_summary(_lines(spark, data_dir))
+    return log_analysis.run_summary(_lines(spark, data_dir, keep_files=True))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,6 @@ def tuning_curves(spark: SparkSession, data_dir: str, model_file: str = "MLP.txt
     """Accuracy of every MLP tuning run aligned by batch; shorter runs are padded with nulls."""
     logs = tables.accuracy_logs(spark, data_dir).select("path", "content")
     logs = logs.where(F.col("path").endswith("/" + model_file))
-    lines = metric_logs.log_lines(logs)
+    lines = metric_logs.log_lines(logs, keep_files=True)
     longest = lines.agg(F.max("line_no")).first()[0] or 0
     return log_analysis.aligned_runs(lines, longest)

@@ -29,17 +29,19 @@ def model_of(path: Column) -> Column:
     return F.regexp_replace(F.regexp_extract(path, PATH_PATTERN, 2), r"\.txt$", "")
 
 
-def log_lines(logs: DataFrame, skip_first: bool = True) -> DataFrame:
+def log_lines(logs: DataFrame, skip_first: bool = True, keep_files: bool = False) -> DataFrame:
     """(path, run, model, line_no, accuracy): one row per kept line of every file.
 
     Lines split at '\\n' with one trailing '\\r' dropped; the empty piece after a final line break
-    is dropped; other empty lines are kept and give a null accuracy.
+    is dropped; other empty lines are kept and give a null accuracy. With ``keep_files`` a file
+    without any kept line still has one row, whose line_no is null.
     """
-    pieces = logs.select("path", F.posexplode(F.split(F.col("content"), "\n", -1)).alias("pos", "line"),
-                         F.size(F.split(F.col("content"), "\n", -1)).alias("n_pieces"))
+    pieces = F.split(F.col("content"), "\n", -1)
     first = 1 if skip_first else 0
-    kept = pieces.where((F.col("pos") >= first) & ~((F.col("pos") == F.col("n_pieces") - 1) & (F.col("line") == "")))
-    line = F.regexp_replace(F.col("line"), "\r$", "")
-    return kept.select(
+    n_kept = F.size(pieces) - first - F.when(F.element_at(pieces, -1) == "", 1).otherwise(0)
+    explode = F.posexplode_outer if keep_files else F.posexplode
+    lines = logs.select("path", explode(F.slice(pieces, first + 1, F.greatest(n_kept, F.lit(0)))).alias("pos", "line"))
+    return lines.select(
         "path", run_of(F.col("path")).alias("run"), model_of(F.col("path")).alias("model"),
-        (F.col("pos") - first + 1).cast("int").alias("line_no"), parse_decimal(line).alias("accuracy"))
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        parse_decimal(F.regexp_replace("line", "\r$", "")).alias("accuracy"))

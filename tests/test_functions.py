@@ -5,24 +5,18 @@ import math
 from pyspark.sql import functions as F
 
 from patrolstream.functions import dictionaries
-from patrolstream.functions.hashing import name_slot
-from patrolstream.functions.vectors import assemble, hashed_vector, unpack
+from patrolstream.functions.vectors import add_hashed_vector, assemble, unpack
 from patrolstream.operators import features as feat_ops
 from patrolstream.sources import frames as fr
 from patrolstream.sources import metric_logs
 
 
-def test_name_slots_match_feature_hasher_rule():
-    names = ["district_code", "x_scaled", "y_scaled", "hour", "minute", "year"]
-    assert [name_slot(n) for n in names] == [255183, 179496, 238089, 98431, 111229, 221315]
-
-
-def test_name_slots_agree_with_mllib_feature_hasher(spark):
-    from pyspark.ml.feature import FeatureHasher
+def test_a_column_name_chooses_its_slot(spark):
     names = ["district_code", "x_scaled", "y_scaled", "hour", "minute", "year"]
     df = spark.createDataFrame([(1.0, 2.0, 3.0, 4.0, 5.0, 6.0)], names)
-    vec = FeatureHasher(inputCols=names, outputCol="v").transform(df).first()["v"]
-    assert sorted(vec.indices.tolist()) == sorted(name_slot(n) for n in names)
+    row = add_hashed_vector(df, names).first()
+    slots = dict(zip(row["values"], row["indices"]))
+    assert [slots[v] for v in (1.0, 2.0, 3.0, 4.0, 5.0, 6.0)] == [255183, 179496, 238089, 98431, 111229, 221315]
 
 
 def test_category_lookup_is_exact(spark):
@@ -67,8 +61,7 @@ def test_assemble_and_unpack(spark):
 
 def test_hashed_vector_skips_nulls_keeps_zero(spark):
     df = spark.createDataFrame([(0.0, None)], "hour double, year double")
-    size, idx, vals = hashed_vector(["hour", "year"])
-    row = df.select(size, idx, vals).first()
+    row = add_hashed_vector(df, ["hour", "year"]).first()
     assert row["size"] == 262144 and row["indices"] == [98431] and row["values"] == [0.0]
 
 

@@ -1,6 +1,6 @@
 import numpy as np
 
-from patrolstream.operators import learners
+from patrolstream.operators import learners, tuning
 from patrolstream.plans.learner_queries import mlp_weight_rows
 
 
@@ -12,3 +12,13 @@ def test_training_goes_on_from_the_saved_step():
     state[-1] = 1.6  # an average over shards
     reloaded = np.append(state[:-1], mlp_weight_rows(p, 0, state)["step"].iloc[0])
     assert np.array_equal(learners.mlp_epoch(state, x, labels, p), learners.mlp_epoch(reloaded, x, labels, p))
+
+
+def test_the_learning_rate_schedule_changes_the_model():
+    rng = np.random.RandomState(0)
+    x, labels = rng.rand(40, 2), rng.randint(1, 4, 40)
+    config = {"config_id": 1, "hidden_layers": [4], "activation": "tanh", "solver": "sgd", "alpha": 0.0001}
+    weights = [tuning.train_config(config | {"config_id": i, "learning_rate": schedule}, x, labels, 2, 3, epochs=400)
+               for i, schedule in enumerate(("constant", "constant", "adaptive"))]
+    assert np.array_equal(weights[0], weights[1])
+    assert not np.allclose(weights[0], weights[2])
