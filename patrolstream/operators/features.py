@@ -142,23 +142,19 @@ def features_for_unlabeled(unlabeled: DataFrame, districts: DataFrame, bounds: D
                         *date_part_columns(F.col("occurred_at"), ("hour", "minute", "year")))
 
 
-def model_inputs(feats: DataFrame, model: str, require_label: bool = True) -> DataFrame:
-    """Rows usable by ``model``: all its features non-null and not NaN (and a label, for classifiers)."""
-    cols = MODEL_FEATURES[model]
-    ok = F.lit(True)
-    for c in cols:
+def usable_by(model: str, require_label: bool = True) -> Column:
+    """True where all features of ``model`` are non-null and not NaN (and the label is known, for classifiers)."""
+    ok = F.col("label").isNotNull() if require_label else F.lit(True)
+    for c in MODEL_FEATURES[model]:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    if require_label:
-        ok = ok & F.col("label").isNotNull()
-    return feats.where(ok).select(
-        "row_id", "batch_id", F.lit(model).alias("model"),
-        F.array(*[F.col(c).cast("double") for c in cols]).alias("features"), "label")
+    return ok
 
 
 def project_features(feats: DataFrame) -> DataFrame:
-    """Each model's feature array per usable record, all models stacked (one row per record and model)."""
-    parts = [model_inputs(feats, m, require_label=(m != "kmeans")) for m in MODEL_FEATURES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Each model's feature array per usable record: one row per record and model, made in one pass."""
+    inputs = F.array(*[
+        F.when(usable_by(m, require_label=(m != "kmeans")), F.struct(
+            F.lit(m).alias("model"), F.array(*[F.col(c).cast("double") for c in cols]).alias("features")))
+        for m, cols in MODEL_FEATURES.items()])
+    rows = feats.select("row_id", "batch_id", F.explode(F.array_compact(inputs)).alias("input"), "label")
+    return rows.select("row_id", "batch_id", "input.model", "input.features", "label")

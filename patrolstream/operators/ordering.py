@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patrolstream.operators.sequence import global_positions
-from patrolstream.operators.small import collect_bounded, join_small
+from patrolstream.operators.small import collect_bounded
 
 ARRIVAL_ORDER = ("batch_id", "received_at", "row_id")
 ANCHOR_COLUMNS = ["district_code", "x_scaled", "y_scaled", "hour", "minute", "year", "label"]
@@ -31,10 +31,20 @@ def first_per_group(df: DataFrame, group_col: str, order_cols, keep_cols) -> Dat
     return first.select(group_col, *[F.col(f"_first._keep_{c}").alias(c) for c in keep_cols])
 
 
-def first_row_per_label(labelled: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """(label, row_id, batch_id, arrival) of the earliest-arriving record of every label."""
-    with_arrival = labelled.select("row_id", "label").join(arrivals, "row_id")
-    return first_per_group(with_arrival, "label", ["arrival"], ["row_id", "batch_id", "arrival"])
+def first_row_per_label(records: DataFrame, order=ARRIVAL_ORDER) -> DataFrame:
+    """(label, row_id, batch_id, arrival) of the earliest-arriving record of every label.
+
+    Nothing is sorted but the first keys, one for each entry of the label dictionary: every record is
+    counted under the number of first keys it comes after, and running sums of the counts are the positions.
+    """
+    keyed = records.select("label", F.struct(*order).alias("key"))
+    firsts = keyed.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("key").alias("key"))
+    numbered = firsts.withColumn("passed", F.row_number().over(Window.orderBy("key")) - 1)
+    all_firsts = firsts.agg(F.collect_list("key").alias("firsts"))
+    counts = keyed.crossJoin(F.broadcast(all_firsts)).groupBy(
+        F.size(F.filter("firsts", lambda first: first < F.col("key"))).alias("passed")).count()
+    positions = counts.select("passed", F.sum("count").over(Window.orderBy("passed")).alias("arrival"))
+    return numbered.join(positions, "passed").select("label", "key.row_id", "key.batch_id", "arrival")
 
 
 def extract_anchors(feats: DataFrame) -> DataFrame:
@@ -74,7 +84,3 @@ def append_anchors(train: DataFrame, anchors: DataFrame) -> DataFrame:
         *[F.col(f"_a.{c}").alias(c) for c in ANCHOR_COLUMNS])
     data_rows = train.select("batch_id", "row_id", F.lit(False).alias("is_anchor"), *ANCHOR_COLUMNS)
     return data_rows.unionByName(anchor_rows)
-
-
-def attach(df: DataFrame, small: DataFrame, on) -> DataFrame:
-    return join_small(df, small, on, "left")

@@ -156,9 +156,7 @@ def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_row_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = common.records(spark, data_dir, ["batch_id", "received_at", "category"])
-    labelled = common.with_label(recs, spark, data_dir).where(F.col("label").isNotNull())
-    arrivals = ordering.arrival_order(recs)
-    return ordering.first_row_per_label(labelled, arrivals).select("label", "row_id", "batch_id", "arrival")
+    return ordering.first_row_per_label(common.with_label(recs, spark, data_dir))
 
 
 def sort_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
