@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patrolstream.operators import features as feat_ops
 from patrolstream.operators import split as split_ops
@@ -41,7 +40,3 @@ def records(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame
 def with_label(df: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     from patrolstream.functions.dictionaries import encode_category
     return encode_category(df, tables.crime_categories(spark, data_dir))
-
-
-def as_int(col: str):
-    return F.col(col).cast("int").alias(col)
