@@ -38,6 +38,20 @@ def test_kmeans_matches_brute_force(spark, sf0001):
         assert r["weight"] == w and np.allclose(r["center"], c, rtol=1e-9, atol=1e-9)
 
 
+def test_validation_rows_go_to_the_nearest_centre(spark, sf0001):
+    centres = _brute_force_kmeans(spark, sf0001)
+    features = ["district_code", "x_scaled", "y_scaled", "hour"]
+    rows = split_ops.validation_rows(common.split_table(spark, sf0001)).select("batch_id", "row_id", *features).collect()
+    got = {(r["batch_id"], r["row_id"]): r for r in cluster_queries.assign_cluster(spark, sf0001).collect()}
+    assert len(got) == len(rows) > 0
+    n_clusters = 1 + max(k for _, k in centres)
+    for r in rows:
+        point = np.array([r[c] for c in features], dtype=float)
+        away = [((point - centres[(r["batch_id"], k)][1]) ** 2).sum() for k in range(n_clusters)]
+        found = got[(r["batch_id"], r["row_id"])]
+        assert np.isclose(found["distance_sq"], min(away)) and np.isclose(away[found["cluster"]], min(away))
+
+
 def test_centroid_drift_and_profile_laws(spark, sf0001):
     drift = cluster_queries.centroid_drift(spark, sf0001)
     assert drift.where(F.col("shift") < 0).count() == 0
