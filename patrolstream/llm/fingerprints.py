@@ -8,7 +8,12 @@ The fingerprint is a string of anchors in text order, six characters each: the d
 anchor before (one base-32 digit) and a hash (five). Two fingerprints are compared by position:
 equal anchors count if they are shifted about as far as most others.
 
-Null counts as empty text. Empty text has an empty fingerprint; a text shorter than k has one anchor, its own hash.
+A text of 2k - s characters or more always has an anchor. A shorter one may have none; then it gets one, the hash of the
+whole text. Texts under twice that length also list all their substrings of ``FINE`` characters, after a hyphen.
+Two such texts are compared by these, so that an equal half is found even if it is shorter than k: in texts of 7
+characters or more.
+
+Null counts as empty text. Only empty text has an empty fingerprint.
 """
 
 from __future__ import annotations
@@ -20,9 +25,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-K = 39
-S = 8
-WINDOW = K - S + 1
+K = 19
+S = 4
+WINDOW = K - S + 1  # a power of two
+FINE = 4
+SHORT = 2 * (2 * K - S)  # from here on, each half of a text has an anchor
+DRIFT = 78  # characters by which the shift of equal anchors may differ in any text
 _DIGITS = np.frombuffer(b"0123456789abcdefghijklmnopqrstuv", np.uint8)
 _VALUES = np.zeros(256, np.int64)
 _VALUES[_DIGITS] = np.arange(32)
@@ -35,31 +43,38 @@ def _widened(hashes: np.ndarray, width: int) -> np.ndarray:
     return wide ^ (wide >> np.uint64(29))
 
 
-def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and 25-bit hashes of the closed syncmers of a text of at least ``K`` characters."""
+def _hashes(text: str) -> dict[int, np.ndarray]:
+    """Hashes of all substrings of 1, 2, 4, 8 and 16 characters, as far as the text is long enough."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     by_width = {1: (codes + np.uint64(1)) * np.uint64(_MULTIPLIERS[1])}
-    for width in (1, 2, 4, 8, 16):
+    for width in (1, 2, 4, 8):
+        if len(codes) < 2 * width:
+            break
         by_width[2 * width] = _widened(by_width[width], width)
+    return by_width
+
+
+def _folded(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * np.uint64(_MULTIPLIERS[1]) >> np.uint64(39)).astype(np.int64)
+
+
+def _chosen(by_width: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     inner = by_width[S]
     least, width = inner, 1
     while width < WINDOW:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    n = len(codes) - K + 1
+    n = len(by_width[1]) - K + 1
     at = np.flatnonzero((inner[:n] == least[:n]) | (inner[WINDOW - 1:WINDOW - 1 + n] == least[:n]))
-    whole = (by_width[32][at] * np.uint64(_MULTIPLIERS[2])) ^ by_width[8][at + K - 8]
-    return at, (whole * np.uint64(_MULTIPLIERS[1]) >> np.uint64(39)).astype(np.int64)
+    return at, _folded((by_width[16][at] * np.uint64(_MULTIPLIERS[2])) ^ by_width[4][at + K - 4])
 
 
-def text_fingerprint(text: str | None) -> str:
-    if not text:
-        return ""
-    if len(text) < K:
-        digest = hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
-        at, hashes = np.array([0]), np.array([int.from_bytes(digest, "little") >> 39])
-    else:
-        at, hashes = syncmers(text)
+def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and 25-bit hashes of the closed syncmers of a text of at least ``K`` characters."""
+    return _chosen(_hashes(text))
+
+
+def _written(at: np.ndarray, hashes: np.ndarray) -> str:
     digits = np.empty((len(at), 6), np.int64)
     digits[:, 0] = np.diff(at, prepend=0)
     for i in range(5):
@@ -67,9 +82,23 @@ def text_fingerprint(text: str | None) -> str:
     return _DIGITS[digits].tobytes().decode("ascii")
 
 
+def text_fingerprint(text: str | None) -> str:
+    if not text:
+        return ""
+    by_width = _hashes(text)
+    at, hashes = _chosen(by_width) if len(text) >= K else ((), ())
+    if not len(at):
+        digest = hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
+        at, hashes = np.array([0]), np.array([int.from_bytes(digest, "little") >> 39])
+    if not FINE <= len(text) < SHORT:
+        return _written(at, hashes)
+    fine = _folded(by_width[FINE])
+    return _written(at, hashes) + "-" + _written(np.arange(len(fine)), fine)
+
+
 def anchors(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes stored in a fingerprint."""
-    digits = _VALUES[np.frombuffer(fingerprint.encode("ascii"), np.uint8)].reshape(-1, 6)
+    """Positions and hashes stored in a fingerprint, without the list of a short text."""
+    digits = _VALUES[np.frombuffer(fingerprint.partition("-")[0].encode("ascii"), np.uint8)].reshape(-1, 6)
     return np.cumsum(digits[:, 0]), digits[:, 1:] @ (32 ** np.arange(4, -1, -1))
 
 
@@ -90,12 +119,15 @@ def likeness(a: str, b: str) -> float:
         return 1.0
     if not a or not b:
         return 0.0
+    fine_a, fine_b = a.partition("-")[2], b.partition("-")[2]
+    if fine_a and fine_b:
+        a, b = fine_a, fine_b
     (at_a, hash_a), (at_b, hash_b) = anchors(a), anchors(b)
     _, in_a, in_b = np.intersect1d(_numbered(hash_a), _numbered(hash_b), assume_unique=True, return_indices=True)
     if not len(in_a):
         return 0.0
     shift = at_b[in_b] - at_a[in_a]
-    near = np.abs(shift - np.median(shift)) <= 2 * K + max(at_a[-1], at_b[-1]) // 10
+    near = np.abs(shift - np.median(shift)) <= DRIFT + max(at_a[-1], at_b[-1]) // 10
     return 2.0 * float(near.sum()) / (len(at_a) + len(at_b))
 
 

@@ -37,6 +37,19 @@ def test_likeness_follows_the_shared_part():
     assert 0 <= fp.likeness(fp.text_fingerprint("same " * 5000), fp.text_fingerprint("same " * 4000)) <= 1
 
 
+@pytest.mark.parametrize("n", range(1, 121))
+def test_texts_of_every_length_are_told_apart(n):
+    for seed in range(20):
+        rng = random.Random(seed)
+        text, other = "".join(rng.choices("abcdefghijklm ", k=n)), "".join(rng.choices("nopqrstuvwxyz.", k=n))
+        own = fp.text_fingerprint(text)
+        assert own and len(fp.anchors(own)[0])
+        assert fp.likeness(own, own) == 1
+        assert fp.likeness(own, fp.text_fingerprint(other)) == 0
+        edited = fp.likeness(own, fp.text_fingerprint(fp.replace_second_half(text, other)))
+        assert edited > 0 if n >= 7 else edited in (0, 1)
+
+
 @pytest.mark.parametrize("ranges", [1, 3, 16])
 def test_next_document_is_found_across_ranges(spark, ranges):
     texts = {i * 3 - 20: made_up_text(i, i % 9 * 20) for i in range(60)} | {500: None, 501: "é", 502: "ab" * 60000}
