@@ -7,13 +7,16 @@ average rank among the rows where both are present:
 * exact: distinct (feature, value, label) combinations with counts; a value's average rank
   comes from running totals of counts in value order (range-partitioned, skew-safe), and the
   rank correlation is a count-weighted Pearson over the combinations;
-* approximate: values are first coarsened into at most ``buckets`` quantile buckets per
-  feature (plus exact bounds), so the combination table has a fixed size independent of the
-  input and the only full pass is the partial aggregation.
+* approximate: values are first coarsened into histogram cells, and crowded cells are split until
+  each holds few rows or one value, so the combination table has a bounded size independent of the
+  input and far-off values do not blur the order of the others.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,11 +116,9 @@ def _weighted_rank_pearson(combos: DataFrame, rank_v: str, rank_t: str, exact_su
                       F.when(rho.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), rho))).alias("spearman"))
 
 
-def _spearman_from_long(long: DataFrame, features: list[str], value_small: bool | None,
-                        exact_sums: bool = False) -> DataFrame:
-    combos = long.groupBy("feature", "v", "t").agg(F.count(F.lit(1)).alias("c"))
-    if value_small is None:
-        combos = combos.checkpoint()
+def _spearman_from_counts(combos: DataFrame, features: list[str], value_small: bool | None,
+                          exact_sums: bool = False) -> DataFrame:
+    """(feature, n, spearman) from the count ``c`` of each (feature, v, t)."""
     vcounts = combos.groupBy("feature", "v").agg(F.sum("c").alias("c"))
     tcounts = combos.groupBy("feature", "t").agg(F.sum("c").alias("c"))
     if value_small is None:
@@ -126,20 +127,22 @@ def _spearman_from_long(long: DataFrame, features: list[str], value_small: bool
     tranks = _average_ranks(tcounts, "t", "rt", True)
     joined = join_small(join_small(combos, vranks, ["feature", "v"], "inner"), tranks, ["feature", "t"], "inner")
     result = _weighted_rank_pearson(joined, "rv", "rt", exact_sums)
-    names = long.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    names = combos.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     return names.join(result, "feature", "left").select(
         "feature", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "spearman")
 
 
 def spearman_with(df: DataFrame, features: list[str], target: str = "label") -> DataFrame:
     """(feature, n, spearman) with tied values sharing their average rank, computed exactly."""
-    return _spearman_from_long(_long(df, features, target), features, value_small=None)
+    combos = _long(df, features, target).groupBy("feature", "v", "t").agg(F.count(F.lit(1)).alias("c"))
+    return _spearman_from_counts(combos.checkpoint(), features, value_small=None)
 
 
-def _bin_index(v: Column, lo: Column, width: Column, n_bins: int) -> Column:
-    """Index of ``v`` among ``n_bins`` equal bins starting at ``lo`` (0 when the range is empty)."""
-    raw = F.when(width > 0, F.floor((v - lo) / width)).otherwise(F.lit(0))
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(n_bins - 1)).cast("long")
+def _part_index(v: Column, lo: Column, hi: Column, parts: int) -> Column:
+    """Index of ``v`` among ``parts`` equal parts from ``lo`` to ``hi``, which never share one unless they are equal."""
+    # Halves, as the whole range can exceed the largest double.
+    share = F.coalesce(F.try_divide(v / 2 - lo / 2, hi / 2 - lo / 2), F.lit(0.0))
+    return F.when(v == hi, parts - 1).otherwise(F.least(F.floor(share * parts), F.lit(parts - 1))).cast("int")
 
 
 def approx_spearman_with(df: DataFrame, features: list[str], target: str = "label", buckets: int = 2000,
@@ -147,27 +150,38 @@ def approx_spearman_with(df: DataFrame, features: list[str], target: str = "labe
     """(feature, n, spearman) from ranks of values coarsened into histogram cells.
 
     Cells come from exact statistics only, so the result does not depend on partitioning:
-    each feature's exact range is cut into ``bins`` equal bins, and every bin holding more than
-    ``1 / buckets`` of the feature's rows is cut again into ``sub_bins`` equal parts. Values in one
-    cell share the cell's average rank (tied values always share a cell), ranks come from exact
-    cell counts, and the count-weighted rank sums are exact decimals. The cell tables have at
-    most ``bins + buckets * sub_bins`` entries per feature whatever the input size.
+    each feature's exact range is cut into ``bins`` equal parts, and every cell holding more than
+    ``1 / buckets`` of the feature's rows is cut again into ``sub_bins`` equal parts of its own exact
+    range, until it holds fewer rows or one value. Values in one cell share the cell's average rank
+    (tied values always share a cell), ranks come from exact cell counts, and the count-weighted rank
+    sums are exact decimals. A round leaves at most ``buckets`` cells per feature to cut, whatever the input size.
     """
-    cleaned = df.select(*[F.when(valid(F.col(f)) & valid(F.col(target)), F.col(f).cast("double"))
-                          .alias(f) for f in features], F.col(target).cast("double").alias("t"))
-    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("v")) for f in features])
-    long = (cleaned.select("t", F.explode(entries).alias("e")).select("e.feature", "e.v", "t")
-            .where(F.col("v").isNotNull()))
-    stats = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
-                                        F.max("v").alias("hi"))
-    stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / bins)
-    with_bin = join_small(long, stats, ["feature"], "inner").withColumn(
-        "bin", _bin_index(F.col("v"), F.col("lo"), F.col("width"), bins))
-    heavy = (with_bin.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("c"), F.first("n").alias("n"))
-             .where(F.col("c") * buckets > F.col("n")).select("feature", "bin", F.lit(True).alias("heavy")))
-    celled = join_small(with_bin, heavy, ["feature", "bin"], "left").withColumn(
-        "sub", F.when(F.col("heavy").isNotNull(),
-                      _bin_index(F.col("v"), F.col("lo") + F.col("bin") * F.col("width"),
-                                 F.col("width") / sub_bins, sub_bins)).otherwise(F.lit(0)))
-    cells = celled.select("feature", (F.col("bin") * sub_bins + F.col("sub")).alias("v"), "t")
-    return _spearman_from_long(cells, features, value_small=True, exact_sums=True)
+    spark, largest = df.sparkSession, F.lit(1.7976931348623157e308)
+    cleaned = df.select(*[F.when(valid(F.col(f)) & valid(F.col(target)),
+                                 F.greatest(F.least(F.col(f).cast("double"), largest), -largest)).alias(f)
+                          for f in features], F.col(target).cast("double").alias("t")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("v")) for f in features])
+        rows = (cleaned.select("t", F.explode(entries).alias("e")).select("e.feature", "e.v", "t")
+                .where(F.col("v").isNotNull()))
+        whole = rows.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        crowded, on, parts, finished = whole.collect(), ["feature"], bins, []
+        schema = whole.schema
+        while crowded or not finished:
+            ranges = F.broadcast(spark.createDataFrame(crowded, schema))
+            rows = rows.join(ranges, on).select(
+                "feature", "v", "t", "n", F.col("lo").alias("start"),
+                _part_index(F.col("v"), F.col("lo"), F.col("hi"), parts).alias("part"))
+            cell = ["feature", "start", "part"]
+            counts = rows.groupBy(*cell, "t").agg(F.count(F.lit(1)).alias("c"), F.first("n").alias("n"),
+                                                  F.min("v").alias("lo"), F.max("v").alias("hi")).checkpoint()
+            cells = counts.groupBy(*cell).agg(F.sum("c").alias("size"), F.first("n").alias("n"),
+                                              F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+            split = (F.col("size") * buckets > F.col("n")) & (F.col("lo") < F.col("hi"))
+            finished.append(counts.select(*cell, "t", "c").join(cells.where(~split).select(*cell, "lo"), cell)
+                            .select("feature", F.col("lo").alias("v"), "t", "c"))
+            again = cells.where(split).select(*cell, "n", "lo", "hi")
+            rows, crowded, schema, on, parts = rows.drop("n"), again.collect(), again.schema, cell, sub_bins
+    finally:
+        cleaned.unpersist()
+    return _spearman_from_counts(reduce(DataFrame.unionByName, finished), features, value_small=True, exact_sums=True)

@@ -118,3 +118,22 @@ def test_bucketed_spearman_ignores_partitioning(spark):
     exact = correlation.spearman_with(df, ["f"]).first()
     assert a == b
     assert abs(a["spearman"] - exact["spearman"]) < 0.02
+
+
+def test_bucketed_spearman_keeps_the_order_beside_far_values(spark):
+    # Made-up values: 0 to 1 beside far placeholders, some of them much farther than others.
+    near = [(i / 5000.0, float(i // 100)) for i in range(5000)]
+    for far in ([999999.0], [1e9, -1e15, 1e300], [float("inf"), -1.7e308]):
+        df = spark.createDataFrame(near + [(v, 60.0 if v > 0 else -1.0) for v in far], "f double, label double")
+        exact, approx = correlation.spearman_with(df, ["f"]).first(), correlation.approx_spearman_with(df, ["f"]).first()
+        assert exact["spearman"] > 0.99
+        assert approx["n"] == exact["n"] == len(near) + len(far)
+        assert abs(approx["spearman"] - exact["spearman"]) < 0.02
+
+
+def test_bucketed_spearman_is_null_for_constant_and_missing_values(spark):
+    df = spark.createDataFrame([(1.0, None, 1.0), (1.0, None, 2.0)], "f double, g double, label double")
+    out = {r["feature"]: (r["n"], r["spearman"]) for r in correlation.approx_spearman_with(df, ["f", "g"]).collect()}
+    assert out == {"f": (2, None), "g": (0, None)}
+    empty = correlation.approx_spearman_with(df.where("label > 2"), ["f"]).first()
+    assert (empty["n"], empty["spearman"]) == (0, None)
