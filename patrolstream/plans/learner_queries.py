@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +35,14 @@ def training_table(spark: SparkSession, data_dir: str, features: list[str], path
 
 
 def run_batches(train: DataFrame, batch_ids: list[int], state: np.ndarray, update, n_features: int, seed: int,
-                rows_per_shard: int = ln.DEFAULT_ROWS_PER_SHARD) -> list[tuple[int, np.ndarray]]:
-    """Apply one sharded pass per batch, in order; the state after every batch."""
+                rows_per_shard: int = ln.DEFAULT_ROWS_PER_SHARD) -> Iterator[tuple[int, np.ndarray]]:
+    """Apply one sharded pass per batch, in order; yields the state after every batch."""
     counts = {int(r["batch_id"]): int(r["n"]) for r in train.groupBy("batch_id").count().withColumnRenamed(
         "count", "n").collect()}
-    out = []
     for b in batch_ids:
         rows = train.where(F.col("batch_id") == F.lit(b))
         state = ln.sharded_pass(rows, counts.get(b, 0), state, update, n_features, seed + b, rows_per_shard)
-        out.append((b, state))
-    return out
+        yield b, state
 
 
 def _batch_ids(spark: SparkSession, data_dir: str) -> list[int]:
@@ -54,7 +54,7 @@ def svm_states(spark: SparkSession, data_dir: str):
     train = training_table(spark, data_dir, SVM_FEATURES)
     states = run_batches(train, _batch_ids(spark, data_dir), ln.svm_initial(p),
                          lambda s, x, y: ln.svm_epoch(s, x, y, p), len(SVM_FEATURES), SVM_SEED)
-    return p, states
+    return p, list(states)
 
 
 def _svm_rows(p, states) -> list:
@@ -107,6 +107,7 @@ def mlp_params(hidden=(100,), activation="tanh", solver="adam", alpha=0.0001, sc
 
 
 def mlp_states(spark: SparkSession, data_dir: str):
+    """The perceptron's settings and its state after each batch, one at a time."""
     p = mlp_params()
     train = training_table(spark, data_dir, MLP_FEATURES)
     states = run_batches(train, _batch_ids(spark, data_dir), ln.mlp_initial(p),
@@ -148,10 +149,16 @@ def mlp_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlp_accuracy_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    p, states = mlp_states(spark, data_dir)
-    models = spark.sparkContext.broadcast({b: s for b, s in states})
+    """Holdout accuracy after each batch; a batch is scored right after its update, so only its weights are sent."""
     rows = split_ops.validation_rows(common.split_table(spark, data_dir)).select(
         "batch_id", "row_id", F.array(*[F.col(c).cast("double") for c in MLP_FEATURES]).alias("x"), "label")
-    pred = rows.mapInPandas(ln.mlp_predictor(models, p, len(MLP_FEATURES)),
-                            "batch_id bigint, row_id bigint, label int, prediction int")
-    return metrics.accuracy_by(pred)
+    rows = tables.write_table(rows, fresh_workspace(spark, "validation_rows"), ["batch_id"])
+    p, states = mlp_states(spark, data_dir)
+    scores = []
+    for b, state in states:
+        model = spark.sparkContext.broadcast({b: state[:p.n_weights()]})
+        pred = rows.where(F.col("batch_id") == F.lit(b)).mapInPandas(
+            ln.mlp_predictor(model, p, len(MLP_FEATURES)), "batch_id bigint, row_id bigint, label int, prediction int")
+        scores += metrics.accuracy_by(pred).collect()
+        model.destroy()
+    return spark.createDataFrame(scores, "batch_id bigint, n_validation bigint, n_correct bigint, accuracy double")

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from patrolstream.operators import learners
 from patrolstream.operators import split as split_ops
 from patrolstream.plans import bayes_queries, cluster_queries, common, learner_queries, tuning_queries
 
@@ -81,6 +82,28 @@ def test_svm_state_shape_and_scoring(spark, sf0001):
     assert bad.count() == 0
 
 
+def test_mlp_scoring_sends_the_weights_of_one_batch_at_a_time(spark, sf0001, monkeypatch):
+    p, states = learner_queries.mlp_states(spark, sf0001)
+    states = dict(states)
+    sent, predictor = [], learners.mlp_predictor
+
+    def noted(models, *args):
+        sent.append({b: len(w) for b, w in models.value.items()})
+        return predictor(models, *args)
+
+    monkeypatch.setattr(learners, "mlp_predictor", noted)
+    got = {r["batch_id"]: (r["n_validation"], r["n_correct"])
+           for r in learner_queries.mlp_accuracy_by_batch(spark, sf0001).collect()}
+    assert sent == [{b: p.n_weights()} for b in states]
+    rows = split_ops.validation_rows(common.split_table(spark, sf0001)).toPandas()
+    want = {}
+    for b, own in rows.groupby("batch_id"):
+        x = own[learner_queries.MLP_FEATURES].to_numpy(float)
+        right = learners.mlp_predict(states[b][:p.n_weights()], x, p) == own["label"].to_numpy()
+        want[b] = (len(own), int(right.sum()))
+    assert got == want
+
+
 def test_mlp_state_has_all_weights(spark, sf0001):
     state = learner_queries.mlp_update(spark, sf0001)
     per = state.groupBy("batch_id").count().collect()
