@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstream.llm import fingerprints, language, mixing, passages, pieces, quality, secrets, sharding, simhash, vectors
+from patrolstream.llm import (divergence, fingerprints, language, licenses, mixing, passages, pieces, quality, secrets, sharding, simhash,
+                              vectors)
 from patrolstream.sources.tables import read_table
 
 N_SHARDS = 24
@@ -133,3 +134,26 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     encoded = documents.withColumn("encoded", pieces.encode(F.col("text"), vocabulary, SEGMENTATIONS))
     return encoded.select("doc_id", F.size("encoded.ids").alias("n_pieces"), "encoded.*")
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the 50 terms that mark each source."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents", ["text", "lang", "source"]))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document: places of the fixed phrases, labels, and the best share of a notice's words."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    found = licenses.find_notices(F.col("text"), licenses.corpus_order(documents))
+    phrases = F.array(*[F.lit(n.label) for n in licenses.NOTICES if n.phrase])
+    base = F.filter("found.notices", lambda n: F.array_contains(phrases, n["label"]))
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+    starts = F.transform("base", lambda n: n["start"])
+    return documents.select("doc_id", found.alias("found")).select("doc_id", "found", base.alias("base")).select(
+        "doc_id", F.col("found.n_words").alias("n_words"), F.size("base").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), labels(F.col("base")).alias("base_labels"),
+        labels(F.col("found.notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found.notices", lambda n: n["contained"])), F.lit(0.0)).alias("score"))
