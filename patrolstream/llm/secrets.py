@@ -25,18 +25,27 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WIDTH = len(ALPHABET) + 1
 SAMPLE_DOCUMENTS = 20_000
+MATCHES_PER_BLOCK = 256
+SPAN = "struct<start:int,kind:int,end:int,found:string>"
 MIN_SCORE = 20.0  # natural log; ordinary strings outnumber secrets by far, so the evidence has to be strong
 
 
-def _character_pairs(strings: DataFrame) -> DataFrame:
-    """Counts of neighbouring characters, as positions in the alphabet (0: any other)."""
-    at = F.explode(F.sequence(F.lit(1), F.length("string") - 1)).alias("at")
-    pairs = strings.where(F.length("string") > 1).select("random", "string", at)
+def _codes(string: Column) -> Column:
+    """Each character's position in the alphabet (0: any other)."""
+    return F.transform(F.split(string, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+
 
-    def code(offset: int) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring("string", F.col("at") + offset, F.lit(1)))
+def _neighbours(codes: Column, combine) -> Column:
+    """``combine`` of every two neighbouring codes."""
+    pairs = F.greatest(F.size(codes) - 1, F.lit(0))
+    return F.zip_with(F.slice(codes, F.lit(1), pairs), F.slice(codes, F.lit(2), pairs), combine)
 
-    return pairs.select("random", code(0).alias("a"), code(1).alias("b")).groupBy("random", "a", "b").count()
+
+def _character_pairs(strings: DataFrame) -> DataFrame:
+    """Counts of neighbouring characters, as positions in the alphabet."""
+    coded = strings.where(F.length("string") > 1).select("random", _codes(F.col("string")).alias("codes"))
+    pairs = _neighbours(F.col("codes"), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    return coded.select("random", F.inline(pairs)).groupBy("random", "a", "b").count()
 
 
 def train(strings: DataFrame) -> list[float]:
@@ -76,26 +85,46 @@ def labelled_strings(documents: DataFrame, sample_documents: int = SAMPLE_DOCUME
 
 def randomness(string: Column, ratios: Column) -> Column:
     """Log-likelihood ratio of a string under the two models; ``ratios`` is the trained table as an array column."""
-    def code(at: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(string, at, F.lit(1)))
+    steps = F.transform(F.array(_codes(string)), lambda codes: _neighbours(codes, lambda a, b: F.get(ratios, a * WIDTH + b)))
+    return F.aggregate(F.flatten(steps), F.lit(0.0), lambda total, step: total + step)
 
-    steps = F.sequence(F.lit(1), F.length(string) - 1)
-    return F.aggregate(steps, F.lit(0.0), lambda total, at: total + F.get(ratios, code(at) * WIDTH + code(at + 1)))
+
+def _running(start, items: Column, step, finish_type: str) -> Column:
+    """What ``step(position, item)`` makes of each item, with the position after the items before it.
+
+    ``step`` returns the new position and the made value. Appending copies the values so far, so callers keep ``items`` short.
+    """
+    state = F.struct(start.alias("at"), F.array().cast(f"array<{finish_type}>").alias("made"))
+
+    def add(state: Column, item: Column) -> Column:
+        at, made = step(state["at"], item)
+        return F.struct(at.alias("at"), F.concat(state["made"], F.array(made)).alias("made"))
+
+    return F.aggregate(items, state, add)["made"]
 
 
 def _located(text: Column, pattern: str, found: Column, kind: int) -> Column:
-    """Spans of all matches: the texts between them, from splitting, tell where each begins."""
-    between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,found:string>>").alias("spans"))
+    """Spans of all matches: the texts between them, from splitting, tell where each begins.
 
-    def place(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["between"])
+    Matches are placed in blocks, each from its own first position, so that many matches do not take their number squared.
+    """
+    def span_step(at: Column, pair: Column):
+        begin = at + F.length(pair["between"])
         end = begin + F.length(pair["found"])
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return end, F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["found"].alias("found"))
+
+    def block_step(at: Column, block: Column):
+        size = F.aggregate(block, F.lit(0), lambda n, p: n + F.length(p["between"]) + F.length(p["found"]))
+        return at + size, F.struct(at.alias("first"), block.alias("pairs"))
 
+    between = F.split(text, pattern, -1)
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda b, f: F.struct(b.alias("between"), f.alias("found")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, place)["spans"]).otherwise(start["spans"])
+    last = F.floor((F.size(found) - 1) / MATCHES_PER_BLOCK).cast("int")
+    blocks = F.flatten(F.transform(F.array(pairs), lambda all_pairs: F.transform(
+        F.sequence(F.lit(0), last), lambda k: F.slice(all_pairs, k * MATCHES_PER_BLOCK + 1, F.lit(MATCHES_PER_BLOCK)))))
+    placed = _running(F.lit(0), blocks, block_step, "struct<first:int,pairs:array<struct<between:string,found:string>>>")
+    spans = F.flatten(F.transform(placed, lambda b: _running(b["first"], b["pairs"], span_step, SPAN)))
+    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def find_secrets(documents: DataFrame, ratios: list[float], min_score: float = MIN_SCORE) -> DataFrame:
@@ -117,8 +146,9 @@ def find_secrets(documents: DataFrame, ratios: list[float], min_score: float = M
 
     def is_random(s: Column) -> Column:
         mixed = s["found"].rlike("[0-9]") & s["found"].rlike("[A-Za-z]")
+        likely = F.when(mixed, randomness(s["found"], table) >= min_score).otherwise(False)
         free = ~F.exists("fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
-        return mixed & free & F.when(mixed & free, randomness(s["found"], table) >= min_score).otherwise(False)
+        return F.when(likely, free).otherwise(False)
 
     return with_fixed.select("row.*", F.array_sort(F.concat("fixed", F.filter("spans3", is_random))).alias("secrets"))
 
