@@ -31,6 +31,7 @@ def _count_slices(batches):
     for batch in batches:
         groups = batch.select(["lang", "source"]).to_pandas()
         group, names = pd.factorize(pd.MultiIndex.from_frame(groups))
+        langs, sources = (pa.array(names.get_level_values(level), pa.string()) for level in (0, 1))
         for first, texts in in_slices(batch["text"]):
             words, row = find_words(texts, LETTERS)
             terms = words.dictionary_encode()
@@ -38,7 +39,7 @@ def _count_slices(batches):
             in_document, n = np.unique(row * size + terms.indices.to_numpy(), return_counts=True)
             in_group, place = np.unique(group[first + in_document // size] * size + in_document % size, return_inverse=True)
             yield pa.RecordBatch.from_pydict({
-                "lang": [names[g][0] for g in in_group // size], "source": [names[g][1] for g in in_group // size],
+                "lang": langs.take(pa.array(in_group // size)), "source": sources.take(pa.array(in_group // size)),
                 "term": terms.dictionary.take(in_group % size).cast(pa.string()),
                 "n": np.bincount(place, n, len(in_group)).astype(np.int64),
                 "n_docs": np.bincount(place, minlength=len(in_group)).astype(np.int64)})

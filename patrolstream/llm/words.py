@@ -51,8 +51,10 @@ def find_words(texts: pa.Array, table: np.ndarray) -> tuple[pa.Array, np.ndarray
     edges = ends[(ends > 0) & (ends < len(data))]
     first[edges] |= inside[edges]  # a word never goes on in the next text
     begin = np.flatnonzero(first)
+    goes_on = inside[1:].copy()
+    goes_on[:-1] &= ~first[1:]
+    sizes = np.flatnonzero(inside[:-1] & ~goes_on) + 1 - begin
     kept = mapped[inside[:-1]]
-    sizes = np.add.reduceat(inside[:-1], begin, dtype=np.int64) if len(begin) else np.zeros(0, np.int64)
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(offsets), pa.py_buffer(kept))
     return words, np.searchsorted(ends, begin, "right") - 1
