@@ -83,3 +83,36 @@ def classification_report(confusion: DataFrame, key_cols=("batch_id",)) -> DataF
         F.coalesce(F.try_divide("wf", F.col("total").cast("double")), zero).alias("f1"),
         F.col("total").cast("long").alias("support"))
     return classes.unionByName(macro).unionByName(weighted)
+
+
+def full_report(confusion: DataFrame, labels: list[int], key_cols: list[str]) -> DataFrame:
+    """Precision, recall, F1, support and predictions of every label under each key, absent ones included.
+
+    'macro avg' is over the labels that are seen as truth or prediction, 'weighted avg' is by support; any 0/0 is 0.
+    """
+    sides = F.explode(F.array(
+        F.struct(F.col("label").alias("code"), F.col("n").alias("support"), F.lit(0).cast("long").alias("n_predicted")),
+        F.struct(F.col("prediction").alias("code"), F.lit(0).cast("long").alias("support"), F.col("n").alias("n_predicted"))))
+    hit = F.when((F.col("label") == F.col("prediction")) & (F.col("side.support") > 0), F.col("n")).otherwise(0)
+    seen = confusion.select(*key_cols, "label", "prediction", "n", sides.alias("side")).select(
+        *key_cols, "side.*", hit.alias("hits"))
+    absent = confusion.select(*key_cols).distinct().select(*key_cols, F.explode(F.array(*[F.lit(c) for c in labels])).alias("code"), *[
+        F.lit(0).cast("long").alias(c) for c in ("support", "n_predicted", "hits")])
+    sums = seen.where("code is not null").unionByName(absent).groupBy(*key_cols, "code").agg(
+        *[F.sum(c).alias(c) for c in ("support", "n_predicted", "hits")])
+
+    def share(part, whole):
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    per_label = sums.withColumn("precision", share(F.col("hits"), F.col("n_predicted"))).withColumn(
+        "recall", share(F.col("hits"), F.col("support"))).withColumn(
+        "f1", share(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+    measures, rows = ["precision", "recall", "f1"], F.sum("support")
+    occurs = (F.col("support") > 0) | (F.col("n_predicted") > 0)
+    macro = per_label.groupBy(*key_cols).agg(F.lit("macro avg").alias("class"), *[
+        F.avg(F.when(occurs, F.col(m))).alias(m) for m in measures], rows.alias("support"), rows.alias("n_predicted"))
+    weighted = per_label.groupBy(*key_cols).agg(F.lit("weighted avg").alias("class"), *[
+        share(F.sum(F.col(m) * F.col("support")), rows).alias(m) for m in measures], rows.alias("support"), rows.alias("n_predicted"))
+    columns = [*key_cols, "class", *measures, "support", "n_predicted"]
+    return per_label.withColumn("class", F.col("code").cast("string")).select(columns).unionByName(
+        macro.select(columns)).unionByName(weighted.select(columns))

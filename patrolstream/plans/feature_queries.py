@@ -10,7 +10,7 @@ from patrolstream.functions import dictionaries
 from patrolstream.functions.dates import date_part_columns
 from patrolstream.functions.vectors import add_hashed_vector, assemble, unpack
 from patrolstream.operators import features as feat_ops
-from patrolstream.operators import ordering
+from patrolstream.operators import drift, ordering
 from patrolstream.operators import split as split_ops
 from patrolstream.plans import common
 from patrolstream.session import fresh_workspace
@@ -149,6 +149,12 @@ def class_distribution_by_batch(spark: SparkSession, data_dir: str) -> DataFrame
         (F.col("label").isNotNull() & (F.row_number().over(rank_w) == 1)).alias("is_majority"))
 
 
+def feature_drift_by_batch(spark: SparkSession, data_dir: str, limit: float = 0.1) -> DataFrame:
+    """How far each batch's coordinate bounds and label mix move from the batch before; ``flagged`` if scaling shifts too far."""
+    bounds = feat_ops.coordinate_bounds(tables.incidents(spark, data_dir, ["batch_id", "x", "y"]))
+    return drift.batch_drift(bounds, class_distribution_by_batch(spark, data_dir), limit)
+
+
 def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = common.records(spark, data_dir, ["batch_id", "received_at"])
     return ordering.arrival_order(recs)

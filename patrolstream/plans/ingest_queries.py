@@ -41,8 +41,7 @@ def bind_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Every line or record that cannot become an incident row, with its reason; written and counted."""
-    parsed = _parsed(spark, data_dir)
-    quarantine = fr.rejects(parsed, fr.decode_records(parsed))
+    quarantine = fr.rejected(fr.judged_records(fr.distinct_frames(tables.incident_frames(spark, data_dir))))
     path = output_path or fresh_workspace(spark, "quarantine")
     quarantine.write.mode("overwrite").partitionBy("batch_id").parquet(path)
     written = spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(
@@ -54,13 +53,12 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, output_path: str
 
 def ingest(frames: DataFrame, incidents_path: str, quarantine_path: str) -> DataFrame:
     """Decode frames once, write typed incidents and the quarantine (both by batch), report reject counts."""
-    parsed = fr.with_envelopes(fr.distinct_frames(frames))
-    records = fr.decode_records(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = fr.judged_records(fr.distinct_frames(frames)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fr.incident_rows(records).write.mode("overwrite").partitionBy("batch_id").parquet(incidents_path)
-        fr.rejects(parsed, records).write.mode("overwrite").partitionBy("batch_id").parquet(quarantine_path)
+        fr.accepted(judged).write.mode("overwrite").partitionBy("batch_id").parquet(incidents_path)
+        fr.rejected(judged).write.mode("overwrite").partitionBy("batch_id").parquet(quarantine_path)
     finally:
-        records.unpersist()
+        judged.unpersist()
     spark = frames.sparkSession
     counts = fr.reject_counts(spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path))
     for row in counts.orderBy("batch_id", "reason").collect():

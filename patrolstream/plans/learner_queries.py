@@ -71,15 +71,19 @@ def svm_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.write_table(state, fresh_workspace(spark, "svm_state"), ["batch_id"])
 
 
-def svm_accuracy_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's validation rows with the prediction of the SVM right after that batch."""
     p, states = svm_states(spark, data_dir)
     models = spark.createDataFrame(_svm_rows(p, states), SVM_STATE_SCHEMA).groupBy("batch_id").agg(
         F.array_sort(F.collect_list(F.struct("label", "weights", "intercept"))).alias("model"))
     rows = split_ops.validation_rows(common.split_table(spark, data_dir))
     x = F.array(*[F.col(c).cast("double") for c in SVM_FEATURES])
     joined = join_small(rows, models, ["batch_id"], "inner", MODEL_TABLE_LIMIT)
-    pred = joined.withColumn("prediction", ln.linear_best(F.col("model"), x))
-    return metrics.accuracy_by(pred)
+    return joined.withColumn("prediction", ln.linear_best(F.col("model"), x)).drop("model")
+
+
+def svm_accuracy_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.accuracy_by(svm_predictions(spark, data_dir))
 
 
 def score_unlabeled_svm(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -148,17 +152,26 @@ def mlp_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select("batch_id", "layer", "src", "dst", "weight")
 
 
-def mlp_accuracy_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout accuracy after each batch; a batch is scored right after its update, so only its weights are sent."""
+def mlp_measured_by_batch(spark: SparkSession, data_dir: str, measure) -> list:
+    """``measure(predictions)`` of every batch's validation rows; a batch is scored right after its update, so only its weights are sent.
+
+    ``measure`` aggregates; its rows are collected.
+    """
     rows = split_ops.validation_rows(common.split_table(spark, data_dir)).select(
         "batch_id", "row_id", F.array(*[F.col(c).cast("double") for c in MLP_FEATURES]).alias("x"), "label")
     rows = tables.write_table(rows, fresh_workspace(spark, "validation_rows"), ["batch_id"])
     p, states = mlp_states(spark, data_dir)
-    scores = []
+    measured = []
     for b, state in states:
         model = spark.sparkContext.broadcast({b: state[:p.n_weights()]})
         pred = rows.where(F.col("batch_id") == F.lit(b)).mapInPandas(
             ln.mlp_predictor(model, p, len(MLP_FEATURES)), "batch_id bigint, row_id bigint, label int, prediction int")
-        scores += metrics.accuracy_by(pred).collect()
+        measured += measure(pred).collect()
         model.destroy()
-    return spark.createDataFrame(scores, "batch_id bigint, n_validation bigint, n_correct bigint, accuracy double")
+    return measured
+
+
+def mlp_accuracy_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of the perceptron right after each batch."""
+    return spark.createDataFrame(mlp_measured_by_batch(spark, data_dir, metrics.accuracy_by),
+                                 "batch_id bigint, n_validation bigint, n_correct bigint, accuracy double")

@@ -228,6 +228,26 @@ SELECT batch_id, label, n, n / sum(n) OVER (PARTITION BY batch_id) AS share,
          AS is_majority
 FROM c"""
 
+FEATURE_DRIFT_SQL = """WITH b AS (
+  SELECT batch_id, min(x) FILTER (NOT isnan(x)) AS x0, max(x) FILTER (NOT isnan(x)) AS x1,
+         min(y) FILTER (NOT isnan(y)) AS y0, max(y) FILTER (NOT isnan(y)) AS y1
+  FROM incidents GROUP BY batch_id),
+p AS (SELECT *, lag(batch_id) OVER w AS pb, lag(x0) OVER w AS px0, lag(x1) OVER w AS px1, lag(y0) OVER w AS py0, lag(y1) OVER w AS py1
+      FROM b WINDOW w AS (ORDER BY batch_id)),
+n AS (SELECT batch_id, coalesce(category_code, 0) AS label, count(*) AS n
+      FROM (SELECT DISTINCT row_id, batch_id, category FROM incidents) i LEFT JOIN crime_categories USING (category)
+      GROUP BY 1, 2),
+s AS (SELECT batch_id, label, n / sum(n) OVER (PARTITION BY batch_id) AS share FROM n),
+d AS (SELECT p.batch_id, sum(abs(coalesce(a.share, 0) - coalesce(o.share, 0))) / 2 AS label_shift
+      FROM p CROSS JOIN (SELECT DISTINCT label FROM s) l
+      LEFT JOIN s a ON a.batch_id = p.batch_id AND a.label = l.label LEFT JOIN s o ON o.batch_id = p.pb AND o.label = l.label
+      WHERE pb IS NOT NULL GROUP BY p.batch_id)
+SELECT batch_id, pb AS previous_batch_id, x0 - px0 AS x_min_shift, x1 - px1 AS x_max_shift, y0 - py0 AS y_min_shift,
+       y1 - py1 AS y_max_shift, label_shift,
+       coalesce(greatest(abs(x0 - px0), abs(x1 - px1)) > 0.1 * (px1 - px0), false)
+         OR coalesce(greatest(abs(y0 - py0), abs(y1 - py1)) > 0.1 * (py1 - py0), false) AS flagged
+FROM p LEFT JOIN d USING (batch_id)"""
+
 ARRIVAL_ORDER_SQL = _REC + """
 SELECT row_id, batch_id, row_number() OVER (ORDER BY batch_id, received_at, row_id) AS arrival FROM rec"""
 

@@ -3,7 +3,6 @@ state, metric and centroid logs, restart and replay, and fresh runs."""
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark import StorageLevel
@@ -15,75 +14,74 @@ from patrolstream.session import fresh_workspace
 from patrolstream.sources import frames as fr
 from patrolstream.sources import tables
 from patrolstream.sources.store import ModelStore, PartitionedLog
-from patrolstream.streaming import jobs, replay
+from patrolstream.streaming import jobs, live, replay
 from patrolstream.streaming.trainer import BatchTrainer
 
-log = logging.getLogger(__name__)
-
 
 def _new_run() -> str:
     return "run-" + uuid.uuid4().hex[:12]
 
 
+def _replay(spark: SparkSession, table: DataFrame, root: str, schema: str, handle, trigger: dict | None = None,
+            run_limit_s: float = jobs.RUN_LIMIT_SECONDS) -> None:
+    """Stream a stored table through ``handle``, one batch per trigger; what the folder's checkpoint has seen is not read again."""
+    replay.announce(spark, root, replay.store_batches(table, root))
+    jobs.run_available(replay.stream_batches(spark, root, schema, handle), f"{root}/checkpoint", trigger, run_limit_s)
+
+
 def source_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw incident lines received as a stream, one row per line, tagged with the micro-batch."""
     root = fresh_workspace(spark, "text_stream")
-    replay.land_batches(tables.incident_frames(spark, data_dir), f"{root}/landing")
-    stream = replay.stream_landed(spark, f"{root}/landing", jobs.FRAME_SCHEMA)
-    sink = jobs.text_lines(stream).writeStream.format("parquet").option("path", f"{root}/lines")
-    jobs.run_available(sink, f"{root}/checkpoint")
-    return spark.read.schema("frame_id bigint, batch_id bigint, value string").parquet(f"{root}/lines")
+    _replay(spark, tables.incident_frames(spark, data_dir), root, jobs.FRAME_SCHEMA,
+            lambda lines, epoch_id: jobs.write_epoch(jobs.text_lines(lines), f"{root}/lines", epoch_id))
+    return jobs.read_epochs(spark, f"{root}/lines", "frame_id bigint, batch_id bigint, value string")
 
 
 def stream_microbatches(spark: SparkSession, data_dir: str, interval: str = "2 seconds",
                         run_limit_s: float = jobs.RUN_LIMIT_SECONDS) -> DataFrame:
     """What each micro-batch received: lines, ingested records and rejects; empty batches skipped."""
     root = fresh_workspace(spark, "microbatches")
-    replay.land_batches(tables.incident_frames(spark, data_dir), f"{root}/landing")
-    stream = replay.stream_landed(spark, f"{root}/landing", jobs.FRAME_SCHEMA)
-
-    def handle(micro_batch: DataFrame, epoch_id: int) -> None:
-        report = jobs.microbatch_report(micro_batch)
-        if report.isEmpty():
-            return
-        jobs.write_epoch(report, f"{root}/report", epoch_id)
-
-    jobs.run_available(stream.writeStream.foreachBatch(handle), f"{root}/checkpoint",
-                       trigger={"processingTime": interval}, run_limit_s=run_limit_s)
+    _replay(spark, tables.incident_frames(spark, data_dir), root, jobs.FRAME_SCHEMA,
+            lambda lines, epoch_id: jobs.write_epoch(jobs.microbatch_report(lines), f"{root}/report", epoch_id),
+            {"processingTime": interval}, run_limit_s)
     return jobs.read_epochs(spark, f"{root}/report",
                             "batch_id bigint, n_lines bigint, n_records bigint, n_rejects bigint")
 
 
-def stream_ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frames decoded into the incident table by a stream that is stopped and restarted midway."""
-    root = fresh_workspace(spark, "stream_ingest")
-    frames = tables.incident_frames(spark, data_dir)
-    ids = replay.batch_ids(frames)
-    half = ids[: len(ids) // 2]
-    replay.land_batches(frames, f"{root}/landing", half)
-
-    def run():
-        stream = replay.stream_landed(spark, f"{root}/landing", jobs.FRAME_SCHEMA)
-        handler = jobs.ingest_micro_batch(f"{root}/incidents", f"{root}/quarantine", f"{root}/frames_seen")
-        jobs.run_available(stream.writeStream.foreachBatch(handler), f"{root}/checkpoint")
-
-    run()
-    replay.land_batches(frames, f"{root}/landing", ids[len(ids) // 2:])
-    if half:
-        # The first batch is delivered again after the restart; its frames must not be ingested twice.
-        replay.land_batches(frames, f"{root}/landing", half[:1], tag="-resent")
-    run()
+def ingest_stream(spark: SparkSession, frames: DataFrame, root: str, delimiter: str | None = None) -> DataFrame:
+    """Ingest ``frames`` batch by batch into ``<root>/incidents``; rejects go to ``quarantine``, their counts to ``report``.
+
+    Called again with the same root, it goes on with the table: frames that were read before are not ingested twice.
+    """
+    handler = jobs.ingest_micro_batch(f"{root}/incidents", f"{root}/quarantine", f"{root}/frames_seen", f"{root}/report", delimiter)
+    _replay(spark, frames, root, jobs.FRAME_SCHEMA, handler)
     return jobs.read_epochs(spark, f"{root}/incidents", jobs.INCIDENT_SCHEMA)
 
 
+def stream_ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames decoded into the incident table by a stream, each frame once however often it was sent."""
+    return ingest_stream(spark, tables.incident_frames(spark, data_dir), fresh_workspace(spark, "stream_ingest"))
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """What ``ingest_stream`` has rejected so far, by batch and reason; late frames add to the counts of their own batch."""
+    report = jobs.read_epochs(spark, f"{root}/report", "batch_id bigint, reason string, n_rejects bigint, n_frames bigint")
+    return report.groupBy("batch_id", "reason").agg(F.sum("n_rejects").alias("n_rejects"), F.sum("n_frames").alias("n_frames"))
+
+
+def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines and records of each batch by reason, as the ingestion stream reports them."""
+    root = fresh_workspace(spark, "quarantine_counts")
+    ingest_stream(spark, tables.incident_frames(spark, data_dir), root)
+    return quarantine_report(spark, root)
+
+
 def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident rows featurised micro-batch by micro-batch, each scaled by its own bounds."""
     root = fresh_workspace(spark, "stream_features")
-    replay.land_batches(tables.incidents(spark, data_dir), f"{root}/landing")
-    stream = replay.stream_landed(spark, f"{root}/landing", jobs.INCIDENT_SCHEMA)
     handler = jobs.features_micro_batch(f"{root}/features", tables.crime_categories(spark, data_dir),
                                         tables.police_districts(spark, data_dir))
-    jobs.run_available(stream.writeStream.foreachBatch(handler), f"{root}/checkpoint")
+    _replay(spark, tables.incidents(spark, data_dir), root, jobs.INCIDENT_SCHEMA, handler)
     return jobs.read_epochs(spark, f"{root}/features", jobs.FEATURE_SCHEMA)
 
 
@@ -95,29 +93,33 @@ def _trainer(spark: SparkSession, data_dir: str, root: str, run_id: str, models,
                         tables.label_anchors(spark, data_dir) if anchors else None, seeds, preview_rows)
 
 
-def _stream_incidents_through(spark: SparkSession, data_dir: str, trainer: BatchTrainer, root: str,
-                              ids: list[int] | None = None) -> None:
-    """Replay the incident batches (all, or ``ids``) through the trainer; one checkpoint per run."""
-    landing = f"{root}/landing/{trainer.run_id}"
-    replay.land_batches(tables.incidents(spark, data_dir), landing, ids)
-    stream = replay.stream_landed(spark, landing, jobs.INCIDENT_SCHEMA)
-    jobs.run_available(stream.writeStream.foreachBatch(trainer.foreach_batch), f"{root}/checkpoints/{trainer.run_id}")
+def _stream_incidents_through(spark: SparkSession, incidents: DataFrame, trainer: BatchTrainer, root: str) -> None:
+    """Stream incident batches through the trainer. Each call is a delivery of its own; the run knows what it has learnt."""
+    _replay(spark, incidents, f"{root}/deliveries/{uuid.uuid4().hex}", jobs.INCIDENT_SCHEMA, trainer.foreach_batch)
 
 
 def stream_nb_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes updated by each arriving batch; the metric log of holdout accuracy per batch."""
     root = fresh_workspace(spark, "stream_nb")
     trainer = _trainer(spark, data_dir, root, _new_run(), ("nb",))
-    _stream_incidents_through(spark, data_dir, trainer, root)
+    _stream_incidents_through(spark, tables.incidents(spark, data_dir), trainer, root)
     return trainer.metrics().where((F.col("model") == "nb") & (F.col("n_validation") > 0)).select(
         "batch_id", "n_validation", "n_correct", "accuracy")
 
 
+def stream_svm_accuracy(spark: SparkSession, data_dir: str, anchors: bool = False) -> DataFrame:
+    """Linear SVM updated by each arriving batch; ``anchors`` adds the fixed rows of every label to each update."""
+    root = fresh_workspace(spark, "stream_svm")
+    trainer = _trainer(spark, data_dir, root, _new_run(), ("svm",), anchors)
+    _stream_incidents_through(spark, tables.incidents(spark, data_dir), trainer, root)
+    return trainer.metrics().where(F.col("n_validation") > 0).select("batch_id", "n_validation", "n_correct", "accuracy")
+
+
 def stream_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster centres refined by each arriving batch; the centroid log."""
     root = fresh_workspace(spark, "stream_kmeans")
     trainer = _trainer(spark, data_dir, root, _new_run(), ("kmeans",))
-    _stream_incidents_through(spark, data_dir, trainer, root)
+    _stream_incidents_through(spark, tables.incidents(spark, data_dir), trainer, root)
     return trainer.centroid_log.read(trainer.run_id).select("batch_id", "cluster", "weight", "center")
 
 
@@ -127,22 +129,16 @@ def stream_train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = _new_run()
     trainer = _trainer(spark, data_dir, root, run_id, ("nb", "svm", "mlp", "kmeans"), anchors=True,
                        preview_rows=20)
-    replay.land_batches(tables.incident_frames(spark, data_dir), f"{root}/landing")
-    stream = replay.stream_landed(spark, f"{root}/landing", jobs.FRAME_SCHEMA)
 
     def handle(micro_batch: DataFrame, epoch_id: int) -> None:
-        # Parse each micro-batch once; the counts and every training step read the parsed rows.
-        parsed = fr.with_envelopes(jobs.new_frames(micro_batch, epoch_id, f"{root}/frames_seen")).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        judged = fr.judged_records(jobs.new_frames(micro_batch, epoch_id, f"{root}/frames_seen")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            records = fr.decode_records(parsed)
-            for r in fr.reject_counts(fr.rejects(parsed, records)).collect():
-                log.info("epoch %s batch %s: %s %s", epoch_id, r["batch_id"], r["n"], r["reason"])
-            trainer.process_incidents(fr.incident_rows(records))
+            jobs.write_epoch(fr.rejected(judged), f"{root}/quarantine", epoch_id)
+            trainer.process_incidents(fr.accepted(judged))
         finally:
-            parsed.unpersist()
+            judged.unpersist()
 
-    jobs.run_available(stream.writeStream.foreachBatch(handle), f"{root}/checkpoints/{run_id}")
+    _replay(spark, tables.incident_frames(spark, data_dir), root, jobs.FRAME_SCHEMA, handle)
     out = trainer.metrics().where(F.col("n_complete") > 0)
     return out.select("model", "batch_id", "n_train", "n_validation", "n_correct", "accuracy")
 
@@ -151,33 +147,52 @@ NB_STATE_COLUMNS = ["label", "n", "feature_sums"]
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes training stream stopped, crashed mid-batch, restarted and fed a replayed batch."""
+    """Naive Bayes training that stops halfway; a new stream goes on from the last committed batch. Returns the final state."""
     root = fresh_workspace(spark, "stream_resume")
     run_id = _new_run()
-    incidents = tables.incidents(spark, data_dir)
-    ids = replay.batch_ids(incidents)
-    cut = len(ids) // 2
-    landing = f"{root}/landing"
-    checkpoint = f"{root}/checkpoints/{run_id}"
-
-    def run():
+    folders = replay.store_batches(tables.incidents(spark, data_dir), root)
+    half = len(folders) // 2
+    for part in (folders[:half], folders[half:]):
+        replay.announce(spark, root, part)
         trainer = _trainer(spark, data_dir, root, run_id, ("nb",))
-        stream = replay.stream_landed(spark, landing, jobs.INCIDENT_SCHEMA)
-        jobs.run_available(stream.writeStream.foreachBatch(trainer.foreach_batch), checkpoint)
-        return trainer
-
-    replay.land_batches(incidents, landing, ids[:cut])
-    trainer = run()
-    if cut < len(ids):
-        # A crash inside the next batch: its state is written but never committed.
-        partial = trainer.states_before(ids[cut])["nb"]
-        trainer.store.save(run_id, "nb", ids[cut], partial.to_df(spark).withColumn("n", F.col("n") * 0 + 7))
-    replay.land_batches(incidents, landing, ids[cut:])
-    if ids:
-        replay.land_batches(incidents, landing, ids[:1], tag="-replayed")
-    trainer = run()
-    last = trainer.store.latest_before(run_id)
-    return trainer.store.load(run_id, "nb", last).select(*NB_STATE_COLUMNS)
+        if part:
+            jobs.run_available(replay.stream_batches(spark, root, jobs.INCIDENT_SCHEMA, trainer.foreach_batch), f"{root}/checkpoint")
+    return trainer.store.load(run_id, "nb", trainer.store.latest_before(run_id)).select(*NB_STATE_COLUMNS)
+
+
+def continue_run(spark: SparkSession, data_dir: str, root: str, run_id: str, incidents: DataFrame) -> BatchTrainer:
+    """Update all four models of a run with further incidents, from the states that it has saved.
+
+    The run itself records what it has learnt, so batches that any earlier stream delivered change nothing.
+    """
+    trainer = _trainer(spark, data_dir, root, run_id, ("nb", "svm", "mlp", "kmeans"))
+    _stream_incidents_through(spark, incidents, trainer, root)
+    return trainer
+
+
+def continue_finished_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A finished training run continued with a later delivery: each label's naive Bayes state, and its rows before."""
+    root, run_id = fresh_workspace(spark, "continued_run"), _new_run()
+    first = continue_run(spark, data_dir, root, run_id, tables.incidents(spark, data_dir))
+    finished = first.store.latest_before(run_id)
+    run = continue_run(spark, data_dir, root, run_id, tables.read_table(spark, data_dir, "later_incidents", tables.INCIDENT_COLUMNS))
+    before = first.store.load(run_id, "nb", finished).select("label", F.col("n").alias("n_before"))
+    return run.store.load(run_id, "nb", run.store.latest_before(run_id)).join(before, "label").select(
+        "label", "n_before", "n", "feature_sums")
+
+
+def train_live_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """All four models trained on a stream of bare text lines, in whatever portions they arrive.
+
+    The stored payloads stand for the live lines; ``live.train_on_lines`` takes any other stream of lines.
+    """
+    root = fresh_workspace(spark, "live_training")
+    tables.incident_frames(spark, data_dir).select(F.col("payload").alias("value")).write.parquet(f"{root}/lines")
+    lines = spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_trigger).parquet(f"{root}/lines")
+    trainer = _trainer(spark, data_dir, root, _new_run(), ("nb", "svm", "mlp", "kmeans"), anchors=True)
+    trainer.skip_incomplete = True
+    live.train_on_lines(lines, trainer, f"{root}/quarantine", f"{root}/checkpoint")
+    return live.totals(trainer)
 
 
 def start_fresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +208,7 @@ def start_fresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = earlier.store.save_all(earlier.run_id, "nb", history)
     fresh = _trainer(spark, data_dir, root, _new_run(), ("nb",))
     first = saved[0] if saved else int(incidents.agg(F.min("batch_id")).first()[0] or 0)
-    _stream_incidents_through(spark, data_dir, fresh, root, [first])
+    _stream_incidents_through(spark, incidents.where(F.col("batch_id") == first), fresh, root)
     if earlier.store.committed_batches(earlier.run_id) != saved:
         raise RuntimeError("an earlier run's state changed")
     return fresh.store.load(fresh.run_id, "nb", first).select(*NB_STATE_COLUMNS)

@@ -51,6 +51,14 @@ def split_pieces(frames: DataFrame, delimiter: str | None = None) -> DataFrame:
         "frame_id", "batch_id", F.col("piece_no").cast("int").alias("piece_no"), "piece")
 
 
+def each_piece(frames: DataFrame, delimiter: str | None) -> DataFrame:
+    """``frames`` with one row for every non-empty piece of a payload, cut at a literal delimiter."""
+    if not delimiter:
+        return frames
+    pieces = F.explode(F.split("payload", literal_delimiter_pattern(delimiter), -1)).alias("payload")
+    return frames.select(*[c for c in frames.columns if c != "payload"], pieces).where(F.col("payload") != "")
+
+
 def trimmed(col: Column) -> Column:
     return F.regexp_replace(col, JSON_SPACE, "")
 
@@ -63,17 +71,22 @@ def parse_envelope(text: Column) -> Column:
     """
     quoted = F.regexp_replace(text, BARE_NUMBER, '$1"$2"$3')
     items = F.from_json(F.concat(F.lit("["), quoted, F.lit(", {}]")), f"array<{ENVELOPE_SCHEMA}>")
-    parsed = F.when(F.size(items) == 2, items[0])
-    is_object = text.startswith("{") & text.endswith("}")
-    all_objects = F.forall(F.map_values(parsed), lambda v: v.isNotNull())
-    return F.when(is_object & parsed.isNotNull() & all_objects, parsed)
+
+    def checked(items: Column) -> Column:
+        objects = F.forall(F.map_values(items[0]), lambda v: v.isNotNull())
+        return F.when((F.size(items) == 2) & objects, items[0])
+
+    return F.when(text.startswith("{") & text.endswith("}"), F.transform(F.array(items), checked)[0])
 
 
 def with_envelopes(frames: DataFrame) -> DataFrame:
-    """Add ``text`` (trimmed payload), ``envelope`` (parsed or null) and ``blank``."""
-    text = trimmed(F.col("payload"))
-    return frames.withColumn("text", text).withColumn("blank", F.col("text") == "").withColumn(
-        "envelope", parse_envelope(F.col("text")))
+    """Add ``text`` (trimmed payload), ``envelope`` (parsed or null) and ``blank``.
+
+    Exploding an array of one item keeps the optimizer from repeating the parse in every later step.
+    """
+    texts = frames.select("*", F.explode(F.array(trimmed(F.col("payload")))).alias("text"))
+    return texts.select("*", (F.col("text") == "").alias("blank"),
+                        F.explode(F.array(parse_envelope(F.col("text")))).alias("envelope"))
 
 
 def decode_records(parsed: DataFrame) -> DataFrame:
@@ -119,13 +132,46 @@ def bindable(records: DataFrame) -> DataFrame:
     return records.where((F.size("fields") == 9) & good_key(F.col("record_key")))
 
 
-def has_expected_keys() -> Column:
-    return F.array_sort(F.map_keys("fields")) == F.array(*[F.lit(k) for k in EXPECTED_KEYS])
+def has_expected_keys(fields: Column) -> Column:
+    return F.array_sort(F.map_keys(fields)) == F.array(*[F.lit(k) for k in EXPECTED_KEYS])
 
 
 def incident_rows(records: DataFrame) -> DataFrame:
     """Typed incident rows of records with a BIGINT key and exactly the fields f0..f8."""
-    return bind_fields(records.where(good_key(F.col("record_key")) & has_expected_keys()))
+    return bind_fields(records.where(good_key(F.col("record_key")) & has_expected_keys(F.col("fields"))))
+
+
+def reject_reason(record_key: Column, fields: Column) -> Column:
+    """Why a decoded record cannot be ingested; null if it can."""
+    return F.when(~good_key(record_key), F.lit(REASON_BAD_KEY)).when(~has_expected_keys(fields), F.lit(REASON_WRONG_FIELDS))
+
+
+def judged_records(frames: DataFrame) -> DataFrame:
+    """Each record, and each line that cannot be parsed, with its ``reason`` to be rejected (null: accepted).
+
+    Adds record_key, fields, reason and raw to the columns of ``frames`` but its payload, which is parsed once.
+    Blank lines give no rows.
+    """
+    def judged(entry: Column) -> Column:
+        reason = reject_reason(entry["key"], entry["value"])
+        return F.struct(entry["key"].alias("record_key"), entry["value"].alias("fields"), reason.alias("reason"),
+                        F.when(reason.isNotNull(), F.to_json(entry["value"])).alias("raw"))
+
+    unreadable = F.struct(F.lit(None).cast("string").alias("record_key"), F.lit(None).cast("map<string,string>").alias("fields"),
+                          F.lit(REASON_INVALID_JSON).alias("reason"), F.col("payload").alias("raw"))
+    outcomes = F.when(F.col("envelope").isNull(), F.array(unreadable)).otherwise(F.transform(F.map_entries("envelope"), judged))
+    return with_envelopes(frames).where(~F.col("blank")).select(
+        *[c for c in frames.columns if c != "payload"], F.inline(outcomes))
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The typed incident rows among ``judged_records``."""
+    return bind_fields(judged.where(F.col("reason").isNull()))
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """The quarantine rows among ``judged_records``."""
+    return judged.where(F.col("reason").isNotNull()).select("frame_id", "batch_id", "record_key", "reason", "raw")
 
 
 def rejects(parsed: DataFrame, records: DataFrame) -> DataFrame:
@@ -133,9 +179,7 @@ def rejects(parsed: DataFrame, records: DataFrame) -> DataFrame:
     bad_lines = parsed.where(~F.col("blank") & F.col("envelope").isNull()).select(
         "frame_id", "batch_id", F.lit(None).cast("string").alias("record_key"),
         F.lit(REASON_INVALID_JSON).alias("reason"), F.col("payload").alias("raw"))
-    reason = (F.when(~good_key(F.col("record_key")), F.lit(REASON_BAD_KEY))
-              .when(~has_expected_keys(), F.lit(REASON_WRONG_FIELDS)))
-    bad_records = records.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+    bad_records = records.withColumn("reason", reject_reason(F.col("record_key"), F.col("fields"))).where(F.col("reason").isNotNull()).select(
         "frame_id", "batch_id", "record_key", "reason", F.to_json("fields").alias("raw"))
     return bad_lines.unionByName(bad_records)
 

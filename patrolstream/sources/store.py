@@ -34,11 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, modified_ms: int | None = None) -> None:
     fs, jpath = _fs(spark, path)
     out = fs.create(jpath, True)
     out.write(bytearray(text.encode()))
     out.close()
+    if modified_ms is not None:
+        fs.setTimes(jpath, modified_ms, -1)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -135,6 +137,9 @@ class PartitionedLog:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.PARTITIONS).parquet(self.path))
 
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
+
     def read(self, run_id: str | None = None) -> DataFrame:
         """The log with its partition columns in their own types, which folder names do not tell."""
         types = {"run_id": StringType(), "model": StringType(), "batch_id": LongType()}

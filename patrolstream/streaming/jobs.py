@@ -1,15 +1,15 @@
 """Structured Streaming jobs over incident frames and incident rows.
 
-Every job reads a file stream (one micro-batch per landed batch), keeps its progress in a
+Every job reads a stream (one micro-batch per stored batch), keeps its progress in a
 checkpoint folder tied to one run, and writes through ``foreachBatch`` with outputs keyed by
 batch or micro-batch so that a replayed micro-batch overwrites instead of appending twice.
 """
 
 from __future__ import annotations
 
-import logging
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +17,6 @@ from patrolstream.operators import features as feat_ops
 from patrolstream.sources import frames as fr
 from patrolstream.sources.store import path_exists
 
-log = logging.getLogger(__name__)
-
 FRAME_SCHEMA = "frame_id bigint, batch_id bigint, received_at timestamp_ntz, payload string"
 INCIDENT_SCHEMA = ("row_id bigint, batch_id bigint, received_at timestamp_ntz, occurred_at timestamp_ntz, "
                    "category string, description string, day_of_week string, district string, resolution string, "
@@ -63,14 +61,12 @@ def text_lines(frames: DataFrame) -> DataFrame:
 
 def microbatch_report(micro_batch: DataFrame) -> DataFrame:
     """Per batch_id with a non-blank line: distinct non-blank frames, ingested records, rejects."""
-    parsed = fr.with_envelopes(fr.distinct_frames(micro_batch))
-    records = fr.decode_records(parsed)
-    lines = parsed.where(~F.col("blank")).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    good = fr.incident_rows(records).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_records"))
-    bad = fr.rejects(parsed, records).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rejects"))
-    return lines.join(good, "batch_id", "left").join(bad, "batch_id", "left").select(
-        "batch_id", "n_lines", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"),
-        F.coalesce("n_rejects", F.lit(0)).cast("long").alias("n_rejects"))
+    frames = fr.distinct_frames(micro_batch)
+    lines = frames.where(fr.trimmed(F.col("payload")) != "").groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    records = fr.judged_records(frames).groupBy("batch_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("n_records"), F.count("reason").alias("n_rejects"))
+    return lines.join(records, "batch_id", "left").select(
+        "batch_id", "n_lines", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_records", "n_rejects")])
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
@@ -97,15 +93,28 @@ def new_frames(micro_batch: DataFrame, epoch_id: int, seen_path: str) -> DataFra
     return frames.select("frame_id", "batch_id", "received_at", "payload")
 
 
-def ingest_micro_batch(incidents_path: str, quarantine_path: str, seen_path: str):
+def quarantine_counts(judged: DataFrame) -> DataFrame:
+    """Rejects of each batch and reason, and the frames that they come from."""
+    return judged.where(F.col("reason").isNotNull()).groupBy("batch_id", "reason").agg(
+        F.count(F.lit(1)).alias("n_rejects"), F.count_distinct("frame_id").alias("n_frames"))
+
+
+def ingest_micro_batch(incidents_path: str, quarantine_path: str, seen_path: str, report_path: str | None = None,
+                       delimiter: str | None = None):
+    """Decode the frames that no earlier micro-batch had; with a delimiter, each piece of a line by itself.
+
+    Every output is written under the micro-batch's own number, so one that runs again replaces what it wrote.
+    """
     def handle(micro_batch: DataFrame, epoch_id: int) -> None:
-        parsed = fr.with_envelopes(new_frames(micro_batch, epoch_id, seen_path))
-        records = fr.decode_records(parsed)
-        write_epoch(fr.incident_rows(records), incidents_path, epoch_id)
-        rejects = fr.rejects(parsed, records)
-        write_epoch(rejects, quarantine_path, epoch_id)
-        for r in fr.reject_counts(rejects).collect():
-            log.info("epoch %s batch %s: %s %s", epoch_id, r["batch_id"], r["n"], r["reason"])
+        frames = fr.each_piece(new_frames(micro_batch, epoch_id, seen_path), delimiter)
+        judged = fr.judged_records(frames).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_epoch(fr.accepted(judged), incidents_path, epoch_id)
+            write_epoch(fr.rejected(judged), quarantine_path, epoch_id)
+            if report_path:
+                write_epoch(quarantine_counts(judged), report_path, epoch_id)
+        finally:
+            judged.unpersist()
     return handle
 
 
@@ -121,22 +130,3 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/epoch=*")
-
-
-def socket_frames(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Frames received line by line from a TCP endpoint, in the frame layout of the replayed tables.
-
-    A socket cannot replay, so restart guarantees hold only for replayable sources; the
-    micro-batch handler supplies batch ids (its epoch id) and frame numbers.
-    """
-    lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
-    return lines.select(F.lit(None).cast("bigint").alias("frame_id"), F.lit(None).cast("bigint").alias("batch_id"),
-                        F.current_timestamp().cast("timestamp_ntz").alias("received_at"),
-                        F.col("value").alias("payload"))
-
-
-def tag_micro_batch(micro_batch: DataFrame, epoch_id: int) -> DataFrame:
-    """Give socket frames the micro-batch id as batch_id and a unique frame number."""
-    return micro_batch.select(
-        (F.lit(int(epoch_id)) * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("frame_id"),
-        F.lit(int(epoch_id)).cast("bigint").alias("batch_id"), "received_at", "payload")

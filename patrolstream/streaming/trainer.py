@@ -4,9 +4,8 @@
 committed state below the batch (or starts fresh), updates the models, scores the batch's
 holdout, writes every model's new state, the metric log and the centroid log, and finally the
 batch's commit marker. The update works on a copy of the states, so a batch that fails and is tried
-again starts from the committed ones. A committed batch that arrives again is skipped if its records
-are the same, so a replay changes nothing; other records raise an error, as its model state
-is already in use. ``foreach_batch`` adapts it to ``writeStream.foreachBatch``.
+again starts from the committed ones. A committed batch that arrives again changes nothing: its model
+state is already in use. If its records are others than before, they are late; they are kept in their own table, and the run goes on. ``foreach_batch`` adapts it to ``writeStream.foreachBatch``.
 """
 
 from __future__ import annotations
@@ -37,8 +36,11 @@ CENTROID_SCHEMA = "run_id string, model string, batch_id bigint, cluster int, we
 class BatchTrainer:
     def __init__(self, spark: SparkSession, root: str, run_id: str, categories: DataFrame, districts: DataFrame,
                  models=ALL_MODELS, anchors: DataFrame | None = None, seeds: list[list[float]] | None = None,
-                 preview_rows: int = 20, reload: bool = False):
-        """``reload`` reads the committed states before every batch instead of keeping them in memory."""
+                 preview_rows: int = 20, reload: bool = False, skip_incomplete: bool = False):
+        """``reload`` reads the committed states before every batch instead of keeping them in memory.
+
+        ``skip_incomplete`` leaves out batches in which no record is complete: they get no state and no log rows.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id
@@ -51,9 +53,11 @@ class BatchTrainer:
         self.seeds = seeds
         self.preview_rows = preview_rows
         self.reload = reload
+        self.skip_incomplete = skip_incomplete
         self.store = ModelStore(spark, f"{self.root}/models")
         self.metric_log = PartitionedLog(spark, f"{self.root}/metric_log")
         self.centroid_log = PartitionedLog(spark, f"{self.root}/centroid_log")
+        self.late_records_path = f"{self.root}/late_records/run_id={run_id}"
         self._states: dict = {}
         self._state_batch: int | None = None
 
@@ -101,12 +105,14 @@ class BatchTrainer:
                            F.sum(F.when(F.col("complete") & F.col("is_validation"), 1).otherwise(0)).alias("validation"),
                            F.count(F.lit(1)).alias("rows"),
                            F.sum(F.xxhash64("row_id").cast("decimal(20,0)")).alias("digest")).first()
-        if not counts["rows"]:
+        if not counts["rows"] or (self.skip_incomplete and not counts["complete"]):
             return None
         records = f"{counts['rows']} {counts['digest']}"
         if self.store.is_committed(self.run_id, batch_id):
             if self.store.committed_records(self.run_id, batch_id) not in ("", records):
-                raise ValueError(f"batch {batch_id} of run {self.run_id} is committed, but arrived again with other records")
+                log.warning("batch %s of run %s is committed, but arrived again with other records; not learnt", batch_id, self.run_id)
+                feats.drop("batch_id").write.mode("overwrite").parquet(
+                    f"{self.late_records_path}/batch_id={batch_id}/records={records.replace(' ', '_')}")
             log.info("batch %s of run %s already committed; skipped", batch_id, self.run_id)
             return None
         if self.preview_rows:

@@ -38,15 +38,16 @@ def test_retried_batch_counts_once(spark, sf0001, tmp_path, monkeypatch):
     assert all(validation["kmeans", b] == validation["nb", b] > 0 for b in (0, 1))
 
 
-def test_other_records_of_a_committed_batch_raise(spark, sf0001, tmp_path):
-    batch = tables.incidents(spark, sf0001).where("batch_id = 0").cache()
+def test_late_records_of_a_learnt_batch_are_kept_aside(spark, sf0001, tmp_path):
+    batches = tables.incidents(spark, sf0001).where("batch_id <= 1").cache()
     nb = trainer(spark, sf0001, tmp_path, ("nb",))
-    nb.process_incidents(batch.where("row_id % 2 = 0"))
+    nb.process_incidents(batches.where("batch_id = 0 and row_id % 2 = 0"))
     before = saved(nb, 0)
-    nb.process_incidents(batch.where("row_id % 2 = 0"))
-    with pytest.raises(ValueError, match="other records"):
-        nb.process_incidents(batch.where("row_id % 2 = 1"))
-    assert saved(nb, 0) == before
+    nb.process_incidents(batches.where("batch_id = 0 and row_id % 2 = 0"))
+    nb.process_incidents(batches.where("batch_id = 1 or row_id % 2 = 1"))  # late rows of batch 0, then the next batch
+    assert saved(nb, 0) == before and nb.store.committed_batches("r") == [0, 1]
+    late = {r.row_id for r in spark.read.parquet(nb.late_records_path).collect()}
+    assert late == {r.row_id for r in batches.where("batch_id = 0 and row_id % 2 = 1").collect()}
 
 
 def test_late_frames_are_kept_and_resent_ones_dropped(spark, tmp_path):
