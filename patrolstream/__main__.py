@@ -9,10 +9,10 @@ import argparse
 import inspect
 
 from patrolstream.plans import (bayes_queries, cluster_queries, correlation_queries, feature_queries, ingest_queries,
-                                learner_queries, log_queries, stream_queries, tuning_queries)
+                                learner_queries, log_queries, model_queries, stream_queries, tuning_queries)
 
 MODULES = (bayes_queries, cluster_queries, correlation_queries, feature_queries, ingest_queries, learner_queries,
-           log_queries, stream_queries, tuning_queries)
+           log_queries, model_queries, stream_queries, tuning_queries)
 
 
 def jobs() -> dict:
@@ -34,6 +34,7 @@ def main() -> None:
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--checkpoint-dir", help="shared folder for written tables, where the cluster names none")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args()
     available = jobs()
@@ -41,7 +42,7 @@ def main() -> None:
         print("\n".join(sorted(available)))
         return
     from patrolstream.session import build_session
-    spark = build_session(args.master)
+    spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     df = available[args.job](spark, args.data_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -14,7 +14,6 @@ average rank among the rows where both are present:
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +24,8 @@ from patrolstream.operators.small import join_small
 
 MODEL_FEATURES = ["district_code", "x_scaled", "y_scaled", "hour", "minute", "year"]
 # Distinct (feature, value) rows up to which value ranks use a per-feature window.
+LARGEST = 1e280
+CELL_BITS = 14
 WINDOW_RANK_LIMIT = 2_000_000
 
 
@@ -138,50 +139,34 @@ def spearman_with(df: DataFrame, features: list[str], target: str = "label") ->
     return _spearman_from_counts(combos.checkpoint(), features, value_small=None)
 
 
-def _part_index(v: Column, lo: Column, hi: Column, parts: int) -> Column:
-    """Index of ``v`` among ``parts`` equal parts from ``lo`` to ``hi``, which never share one unless they are equal."""
-    # Halves, as the whole range can exceed the largest double.
-    share = F.coalesce(F.try_divide(v / 2 - lo / 2, hi / 2 - lo / 2), F.lit(0.0))
-    return F.when(v == hi, parts - 1).otherwise(F.least(F.floor(share * parts), F.lit(parts - 1))).cast("int")
+def _leading_digits(v: Column, bits: int = CELL_BITS) -> Column:
+    """``v`` rounded to its first binary digits, whatever its size (the upper half of a Veltkamp split)."""
+    shifted = v * float(2 ** (53 - bits) + 1)
+    return shifted - (shifted - v)
 
 
-def approx_spearman_with(df: DataFrame, features: list[str], target: str = "label", buckets: int = 2000,
-                         bins: int = 4096, sub_bins: int = 256) -> DataFrame:
-    """(feature, n, spearman) from ranks of values coarsened into histogram cells.
+def approx_spearman_with(df: DataFrame, features: list[str], target: str = "label") -> DataFrame:
+    """(feature, n, spearman) from ranks of values rounded to a few leading digits.
 
-    Cells come from exact statistics only, so the result does not depend on partitioning:
-    each feature's exact range is cut into ``bins`` equal parts, and every cell holding more than
-    ``1 / buckets`` of the feature's rows is cut again into ``sub_bins`` equal parts of its own exact
-    range, until it holds fewer rows or one value. Values in one cell share the cell's average rank
-    (tied values always share a cell), ranks come from exact cell counts, and the count-weighted rank
-    sums are exact decimals. A round leaves at most ``buckets`` cells per feature to cut, whatever the input size.
+    A cell holds the values that agree in the leading digits of the value itself and of its distances to the
+    feature's exact least and greatest value. So cells are narrow where values crowd near zero or either end, and far-off
+    values do not blur the others. Values of a cell share its average rank. There are two passes at any input size, and
+    the rank tables stay small. Cells depend on the values alone, and sums are exact decimals: partitioning changes nothing.
+    Values beyond 1e280 count as 1e280.
     """
-    spark, largest = df.sparkSession, F.lit(1.7976931348623157e308)
-    cleaned = df.select(*[F.when(valid(F.col(f)) & valid(F.col(target)),
-                                 F.greatest(F.least(F.col(f).cast("double"), largest), -largest)).alias(f)
-                          for f in features], F.col(target).cast("double").alias("t")).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = df.select(*[F.when(valid(F.col(f)) & valid(F.col(target)), F.greatest(F.least(
+        F.col(f).cast("double"), F.lit(LARGEST)), F.lit(-LARGEST))).alias(f) for f in features],
+        F.col(target).cast("double").alias("t")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("v")) for f in features])
-        rows = (cleaned.select("t", F.explode(entries).alias("e")).select("e.feature", "e.v", "t")
-                .where(F.col("v").isNotNull()))
-        whole = rows.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-        crowded, on, parts, finished = whole.collect(), ["feature"], bins, []
-        schema = whole.schema
-        while crowded or not finished:
-            ranges = F.broadcast(spark.createDataFrame(crowded, schema))
-            rows = rows.join(ranges, on).select(
-                "feature", "v", "t", "n", F.col("lo").alias("start"),
-                _part_index(F.col("v"), F.col("lo"), F.col("hi"), parts).alias("part"))
-            cell = ["feature", "start", "part"]
-            counts = rows.groupBy(*cell, "t").agg(F.count(F.lit(1)).alias("c"), F.first("n").alias("n"),
-                                                  F.min("v").alias("lo"), F.max("v").alias("hi")).checkpoint()
-            cells = counts.groupBy(*cell).agg(F.sum("c").alias("size"), F.first("n").alias("n"),
-                                              F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-            split = (F.col("size") * buckets > F.col("n")) & (F.col("lo") < F.col("hi"))
-            finished.append(counts.select(*cell, "t", "c").join(cells.where(~split).select(*cell, "lo"), cell)
-                            .select("feature", F.col("lo").alias("v"), "t", "c"))
-            again = cells.where(split).select(*cell, "n", "lo", "hi")
-            rows, crowded, schema, on, parts = rows.drop("n"), again.collect(), again.schema, cell, sub_bins
+        ends = cleaned.agg(*[F.struct(F.min(f), F.max(f)).alias(f) for f in features]).first()
+        cells = [F.struct(F.lit(f).alias("feature"), F.when(F.col(f).isNotNull(), F.struct(
+            _leading_digits(F.col(f)).alias("own"), _leading_digits(F.col(f) - F.lit(lo)).alias("above"),
+            (-_leading_digits(F.lit(hi) - F.col(f))).alias("below"))).alias("v"))
+            for f, (lo, hi) in zip(features, ends) if lo is not None]
+        if not cells:
+            return df.sparkSession.createDataFrame([(f, 0, None) for f in features], "feature string, n long, spearman double")
+        combos = cleaned.select("t", F.inline(F.array(*cells))).where(F.col("v").isNotNull()).groupBy("feature", "v", "t").agg(
+            F.count(F.lit(1)).alias("c")).checkpoint()
     finally:
         cleaned.unpersist()
-    return _spearman_from_counts(reduce(DataFrame.unionByName, finished), features, value_small=True, exact_sums=True)
+    return _spearman_from_counts(combos, features, value_small=None, exact_sums=True)

@@ -28,7 +28,7 @@ def corr_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_corr_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spearman correlation from quantile-bucketed ranks: a fixed-size rank table at any input size."""
+    """Spearman correlation from values rounded to their leading digits: small rank tables at any input size."""
     return corr.approx_spearman_with(common.feature_table(spark, data_dir), corr.MODEL_FEATURES)
 
 
