@@ -43,3 +43,37 @@ def test_links_match_all_pairs(spark, monkeypatch, block):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_vectors(df).collect() == []
+
+
+@pytest.mark.parametrize("lean", [0.0, 3.0])
+def test_lists_stay_short_and_find_pairs(lean):
+    """With ten times the vectors and pivots, each vector meets less than four times as many others, not ten times."""
+    rng = np.random.default_rng(4)
+    direction = np.full(32, lean)
+
+    def met(n):
+        rows = rng.normal(size=(n, 32)) + direction
+        index = vectors.fit_index(list(rows[:2000]), n // 20, 0.98)
+        units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        found = vectors.nearest_pivots(units, index)
+        turned = units[:500] + rng.normal(size=(500, 32)) * 0.2 / np.sqrt(32) * 0.95
+        turned /= np.linalg.norm(turned, axis=1, keepdims=True)
+        again = vectors.nearest_pivots(turned, index)
+        shared = [len(np.intersect1d(a, b)) >= vectors.SHARED for a, b in zip(found, again)]
+        assert np.mean(shared) >= 0.95
+        return (np.bincount(found.ravel()).astype(float) ** 2).sum() / n
+
+    assert met(20_000) < 4 * met(2_000)
+
+
+def test_recall_where_all_vectors_share_a_direction(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for group in range(400):
+        centre = rng.normal(size=32) + 3
+        rows += [[2 * group + i, (centre + i * rng.normal(size=32) * 0.4).tolist(), 1] for i in range(2)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    counts, _ = brute_links([tuple(r) for r in rows], 0.98)
+    out = {r.vec_id: r.n_links for r in vectors.near_vectors(df).collect()}
+    assert sum(counts.values()) > 100 and all(out[i] <= n for i, n in counts.items())
+    assert sum(out.values()) >= 0.95 * sum(counts.values())
