@@ -11,6 +11,10 @@ A byte goes if a string of ``LENGTH`` bytes covers it that also starts in a docu
    together is equal, and the smallest doc_id of each such class decides.
 3. Each document gets back where repeated strings start, and the bytes they cover are cut out.
 
+A passage that very many documents share does not gather in one task: documents dealt to one task settle most of it
+among themselves. Of an anchor, only two places go on to its bucket, and of equal contexts only those with the
+smallest doc_id. What is settled travels by block of documents.
+
 Texts are read as UTF-8 (null: empty). Documents with equal doc_id do not remove from each other; a null
 doc_id counts as larger than all others. Data moves as packed arrays, one row per block of documents and bucket,
 and both times that texts are dealt out by block, the same shuffle serves.
@@ -88,12 +92,20 @@ def _split(keys: np.ndarray, *arrays: np.ndarray):
 
 
 def _ask(buckets: int):
-    """Anchors of all texts, packed by bucket."""
+    """Anchors of all texts, packed by bucket; without hashes and by block where other texts of the batch have the anchor."""
     def packed(parts):
         rows, at, hashes = (np.concatenate(x) for x in zip(*parts))
-        return pd.DataFrame([(b, _pack(h.astype(np.uint32)), _pack(r), _pack(p.astype(np.int32))) for b, h, r, p in
-                             _split((hashes >> np.uint64(32)) % np.uint64(buckets), hashes, rows, at)],
-                            columns=["bucket", "hashes", "rows", "places"])
+        order = np.lexsort((rows, hashes))
+        rows, at, hashes = rows[order], at[order].astype(np.int32), hashes[order]
+        opens = np.r_[True, hashes[1:] != hashes[:-1]]
+        closes = np.r_[opens[1:], True]
+        group = np.cumsum(opens) - 1
+        # One place in the first and one in the last document of the batch tell others that the anchor is shared.
+        settled = (rows[opens] != rows[closes])[group] & ~opens & ~closes
+        asked = _split((hashes[~settled] >> np.uint64(32)) % np.uint64(buckets), hashes[~settled], rows[~settled], at[~settled])
+        known = _split(rows[settled] % buckets, rows[settled], at[settled])
+        return pd.DataFrame([(b, _pack(h.astype(np.uint32)), _pack(r), _pack(p)) for b, h, r, p in asked]
+                            + [(b, None, _pack(r), _pack(p)) for b, r, p in known], columns=["bucket", "hashes", "rows", "places"])
 
     def run(batches):
         parts, size = [], 0
@@ -116,15 +128,17 @@ def _ask(buckets: int):
 def _shared(blocks: int):
     """Anchors of one bucket that several documents have, packed by block of documents."""
     def run(asked: pd.DataFrame) -> pd.DataFrame:
+        known, asked = asked[asked["hashes"].isna()], asked[asked["hashes"].notna()]
         hashes, rows, places = (_unpack(asked["hashes"], np.uint32), _unpack(asked["rows"], np.int64), _unpack(asked["places"], np.int32))
         order = np.argsort(hashes, kind="stable")
-        group = np.cumsum(np.r_[0, hashes[order][1:] != hashes[order][:-1]])
-        first = rows[order][np.r_[True, group[1:] != group[:-1]]]
+        opens = np.r_[True, hashes[order][1:] != hashes[order][:-1]][:len(order)]
+        group = np.cumsum(opens) - 1
+        first = rows[order][opens]
         several = np.bincount(group, rows[order] != first[group]) > 0
         chosen = order[several[group]]
-        bucket = int(asked["bucket"].iloc[0])
-        return pd.DataFrame([(b, bucket, len(r), _pack(r), _pack(p)) for b, r, p in
-                             _split(rows[chosen] % blocks, rows[chosen], places[chosen])], columns=["block", "bucket", "n", "rows", "places"])
+        found = pd.DataFrame([(b, _pack(r), _pack(p)) for b, r, p in _split(rows[chosen] % blocks, rows[chosen], places[chosen])],
+                             columns=["block", "rows", "places"])
+        return pd.concat([found, known.rename(columns={"bucket": "block"})[["block", "rows", "places"]]])
 
     return run
 
@@ -133,22 +147,69 @@ def _by_row(rows: np.ndarray, *arrays: np.ndarray) -> dict:
     return {row: own for row, *own in _split(rows, *arrays)}
 
 
-def _contexts(documents: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-    """The bytes around the shared anchors of a block's documents, packed by bucket."""
-    buckets = np.repeat(answers["bucket"].to_numpy(np.int64), answers["n"].to_numpy(np.int64))
-    wanted = _by_row(_unpack(answers["rows"], np.int64), _unpack(answers["places"], np.int32), buckets)
-    reach, parts = np.arange(-BEFORE, LENGTH), []
-    for row, rank, text in documents.drop_duplicates("row")[["row", "rank", "text"]].itertuples(index=False):
-        if row in wanted:
-            places, own = wanted[row]
-            edge = np.full(LENGTH, OUTSIDE, np.uint8)
-            padded = np.concatenate([edge, np.frombuffer(text.encode("utf-8", "replace"), np.uint8), edge])
-            parts.append((own, np.full(len(own), row), np.full(len(own), rank), places, padded[places[:, None] + LENGTH + reach]))
-    if not parts:
-        return pd.DataFrame({"bucket": [], "rows": [], "ranks": [], "places": [], "bytes": []})
-    keys, *arrays = (np.concatenate(x) for x in zip(*parts))
-    return pd.DataFrame([(b, *[_pack(a) for a in own]) for b, *own in _split(keys, *arrays)],
-                        columns=["bucket", "rows", "ranks", "places", "bytes"])
+def _hashed(strings: np.ndarray) -> np.ndarray:
+    """A number for each row of bytes."""
+    n, width = strings.shape
+    words = np.zeros((n, -(-width // 8) * 8), np.uint8)
+    words[:, :width] = strings
+    total = np.zeros(n, np.uint64)
+    for word in words.view(np.uint64).T:
+        total = (total ^ word) * np.uint64(_MULTIPLIERS[1])
+        total ^= total >> np.uint64(29)
+    return total
+
+
+def _whole(contexts: np.ndarray) -> np.ndarray:
+    """For each context, which of its ``WINDOW`` strings lie inside the document."""
+    filled = np.cumsum(np.c_[np.zeros(len(contexts), int), contexts != OUTSIDE], axis=1)
+    return filled[:, LENGTH:LENGTH + WINDOW] - filled[:, :WINDOW] == LENGTH
+
+
+def _bits(starts: np.ndarray) -> np.ndarray:
+    return starts @ np.left_shift(np.uint32(1), np.arange(WINDOW, dtype=np.uint32))
+
+
+def _has_earlier(contexts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Which contexts also stand, as a whole, beside a smaller rank."""
+    hashes = _hashed(contexts)
+    order = np.lexsort((ranks, hashes))
+    opens = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
+    first = np.empty(len(order), np.int64)
+    first[order] = order[opens][np.cumsum(opens) - 1]
+    later = np.flatnonzero(ranks > ranks[first])
+    found = np.zeros(len(order), bool)
+    found[later] = (contexts[later] == contexts[first[later]]).all(axis=1)
+    return found
+
+
+def _contexts(buckets: int):
+    """The bytes around the shared anchors of a block's documents, packed by bucket.
+
+    Contexts that an earlier document of the block has too are settled: all their strings are repeated.
+    """
+    columns = ["bucket", "rows", "ranks", "places", "bytes", "starts"]
+
+    def run(documents: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        wanted = _by_row(_unpack(answers["rows"], np.int64), _unpack(answers["places"], np.int32))
+        reach, parts = np.arange(-BEFORE, LENGTH), []
+        for row, rank, text in documents.drop_duplicates("row")[["row", "rank", "text"]].itertuples(index=False):
+            if row in wanted:
+                places, = wanted[row]
+                edge = np.full(LENGTH, OUTSIDE, np.uint8)
+                padded = np.concatenate([edge, np.frombuffer(text.encode("utf-8", "replace"), np.uint8), edge])
+                parts.append((np.full(len(places), row), np.full(len(places), rank), places, padded[places[:, None] + LENGTH + reach]))
+        if not parts:
+            return pd.DataFrame({c: [] for c in columns})
+        rows, ranks, places, contexts = (np.concatenate(x) for x in zip(*parts))
+        settled = _has_earlier(contexts, ranks)
+        starts = _bits(_whole(contexts[settled]))
+        known = (int(documents["block"].iloc[0]), _pack(rows[settled]), None, _pack(places[settled]), None, _pack(starts))
+        rows, ranks, places, contexts = (x[~settled] for x in (rows, ranks, places, contexts))
+        keys = (_hashed(contexts[:, BEFORE:LENGTH]) >> np.uint64(20)) % np.uint64(buckets)
+        return pd.DataFrame([(b, *[_pack(a) for a in own], None) for b, *own in _split(keys, rows, ranks, places, contexts)]
+                            + [known] * bool(len(starts)), columns=columns)
+
+    return run
 
 
 def equal_prefix_classes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -196,6 +257,10 @@ def _earliest(contexts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 def _decide(blocks: int):
     """Where the strings start that a smaller rank also has: a bit for each start in each context."""
     def run(parts: pd.DataFrame) -> pd.DataFrame:
+        known, parts = parts[parts["starts"].notna()], parts[parts["starts"].isna()]
+        known = known.rename(columns={"bucket": "block"})[["block", "rows", "places", "starts"]]
+        if parts.empty:
+            return known
         rows, ranks, places = (_unpack(parts["rows"], np.int64), _unpack(parts["ranks"], np.int64), _unpack(parts["places"], np.int32))
         contexts = _unpack(parts["bytes"], np.uint8).reshape(-1, CONTEXT)
         # The anchor's own bytes come first, so that contexts of one anchor are neighbours in the order.
@@ -215,18 +280,16 @@ def _decide(blocks: int):
             some = varied[start:end]
             earliest[some] = _earliest(distinct[some], least[some])
             start = end
-        inside = distinct != OUTSIDE
-        filled = np.cumsum(np.c_[np.zeros(len(distinct), int), inside], axis=1)
-        whole = filled[:, LENGTH:LENGTH + WINDOW] - filled[:, :WINDOW] == LENGTH
-        bits = np.left_shift(np.uint32(1), np.arange(WINDOW, dtype=np.uint32))
+        whole = _whole(distinct)
         repeated = np.zeros(len(rows), np.uint32)
         for i in range(0, len(rows), 100_000):
             w = which[i:i + 100_000]
-            repeated[i:i + 100_000] = ((earliest[w] < ranks[i:i + 100_000, None]) & whole[w]) @ bits
+            repeated[i:i + 100_000] = _bits((earliest[w] < ranks[i:i + 100_000, None]) & whole[w])
         found = np.flatnonzero(repeated)
-        return pd.DataFrame([(b, _pack(r), _pack(p), _pack(m)) for b, r, p, m in
-                             _split(rows[found] % blocks, rows[found], places[found], repeated[found])],
-                            columns=["block", "rows", "places", "starts"])
+        decided = pd.DataFrame([(b, _pack(r), _pack(p), _pack(m)) for b, r, p, m in
+                                _split(rows[found] % blocks, rows[found], places[found], repeated[found])],
+                               columns=["block", "rows", "places", "starts"])
+        return pd.concat([decided, known])
 
     return run
 
@@ -272,9 +335,9 @@ def remove_repeats(documents: DataFrame, digest: bool = False) -> DataFrame:
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BYTES_PER_BLOCK))
     dealt = rows.withColumn("rank", F.coalesce("doc_id", F.lit(LAST))).withColumn("block", F.pmod("row", F.lit(n))).groupBy("block")
     asked = rows.select("row", "text").mapInPandas(_ask(n), "bucket long, hashes binary, rows binary, places binary")
-    answers = asked.groupBy("bucket").applyInPandas(_shared(n), "block long, bucket long, n long, rows binary, places binary")
+    answers = asked.groupBy("bucket").applyInPandas(_shared(n), "block long, rows binary, places binary")
     contexts = dealt.cogroup(answers.groupBy("block")).applyInPandas(
-        _contexts, "bucket long, rows binary, ranks binary, places binary, bytes binary")
+        _contexts(n), "bucket long, rows binary, ranks binary, places binary, bytes binary, starts binary")
     removals = contexts.groupBy("bucket").applyInPandas(_decide(n), "block long, rows binary, places binary, starts binary")
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, "
     return dealt.cogroup(removals.groupBy("block")).applyInPandas(

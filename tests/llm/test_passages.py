@@ -68,3 +68,21 @@ def test_prefix_classes():
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert passages.remove_repeats(df, digest=True).collect() == []
+
+
+def test_a_passage_of_most_documents_does_not_gather(spark):
+    """Documents of one task settle a common line among themselves; its bucket gets few places and contexts."""
+    line = "All texts of this collection end with one and the same long line, whatever else they say. " * 2
+    texts = [f"{i} " * 20 + line for i in range(500)]
+    asked = next(passages._ask(4)([{"row": np.arange(500), "text": texts}]))
+    hashes = asked[asked["hashes"].notna()]
+    anchors = sum(len(passages.anchors(t.encode())[0]) for t in texts)
+    places = passages._unpack(asked["places"], np.int32)
+    assert len(places) == anchors
+    _, counts = np.unique(passages._unpack(hashes["hashes"], np.uint32), return_counts=True)
+    assert counts.max() < 20
+    contexts = np.array([list(line.encode()[:passages.CONTEXT])] * 500, np.uint8)
+    assert passages._has_earlier(contexts, np.arange(500)).sum() == 499
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.remove_repeats(df).collect()]
+    assert sorted(out, key=repr) == brute(list(enumerate(texts)))
