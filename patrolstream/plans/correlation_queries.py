@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from patrolstream.operators import features as feat_ops
 from patrolstream.operators import correlation as corr
+from patrolstream.operators.association import cramers_v
 from patrolstream.plans import common
 from patrolstream.sources import tables
 
 CANDIDATE_FEATURES = ["district_code", "weekday", "x_scaled", "y_scaled", "day", "month", "year", "hour", "minute",
                       "second"]
+NAMED_COLUMNS = ["district", "day_of_week", "address"]
+TIME_PARTS = ["year", "month", "day", "hour", "minute", "second"]
 MATRIX_VARIABLES = corr.MODEL_FEATURES + ["label"]
 
 
@@ -57,3 +60,10 @@ def correlation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     spearman = corr.spearman_with(rows, CANDIDATE_FEATURES).select("feature", "spearman")
     both = pearson.join(spearman, "feature")
     return rank_by_strength(both).select("feature", "n", "pearson", "spearman", "rank")
+
+
+def category_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each text and time column is tied to the category, to decide which columns to drop."""
+    rows = common.with_label(common.records(spark, data_dir, ["category", "occurred_at", *NAMED_COLUMNS]), spark, data_dir)
+    times = {part: getattr(F, part)("occurred_at") for part in TIME_PARTS}
+    return cramers_v(rows.withColumns(times), NAMED_COLUMNS + TIME_PARTS)
