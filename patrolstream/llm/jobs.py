@@ -102,7 +102,7 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by pattern, a digest of the patterns' spans, and all spans."""
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    found = secrets.find_secrets(documents, secrets.train(secrets.labelled_strings(documents)))
+    found = secrets.find_secrets(documents, *secrets.fit(documents))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long").alias(f"n_{kind}")

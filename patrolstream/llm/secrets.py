@@ -27,7 +27,9 @@ WIDTH = len(ALPHABET) + 1
 SAMPLE_DOCUMENTS = 20_000
 MATCHES_PER_BLOCK = 256
 SPAN = "struct<start:int,kind:int,end:int,found:string>"
-MIN_SCORE = 20.0  # natural log; ordinary strings outnumber secrets by far, so the evidence has to be strong
+SHORTEST = 20  # characters of the shortest candidate
+MIN_SCORE = 20.0  # natural log, where no held-out strings set it: ordinary strings outnumber secrets by far
+BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def _codes(string: Column) -> Column:
@@ -66,10 +68,19 @@ def train(strings: DataFrame) -> list[float]:
     return [logs[True, a, b] - logs[False, a, b] for a in codes for b in codes]
 
 
+def spellings(digest: Column) -> Column:
+    """A hex digest in the usual spellings of random keys: hex in either case, base 64, letters and digits, base 32, base 36."""
+    base64 = F.base64(F.unhex(digest))
+    parts = [F.substring(digest, at, 15) for at in (1, 16, 31)]  # 60 bits each: 12 digits to base 32
+    base32 = F.translate(F.concat(*[F.lpad(F.conv(p, 16, 32), 12, "0") for p in parts]), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
+    base36 = F.lower(F.concat(*[F.conv(p, 16, 36) for p in parts]))
+    return F.array(digest, F.upper(digest), base64, F.regexp_replace(base64, "[+/=]", ""), base32, base36)
+
+
 def labelled_strings(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Training strings from about ``sample_documents`` documents, chosen by a hash of doc_id.
 
-    Random: values that the fixed patterns find, and digests of the doc_ids in hex and base 64.
+    Random: values that the fixed patterns find, and digests of the doc_ids written as keys and tokens usually are.
     Identifiers: words of eight or more characters outside such finds.
     """
     share = min(1.0, sample_documents / max(1, documents.count()))
@@ -78,17 +89,43 @@ def labelled_strings(documents: DataFrame, sample_documents: int = SAMPLE_DOCUME
         F.coalesce("text", F.lit("")).alias("text"), F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256).alias("digest"))
     found = chosen.select("digest", F.regexp_extract_all("text", F.lit(HEX), F.lit(0)).alias("hex"), F.regexp_extract_all(
         F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), HEX, " "), F.lit(IDENTIFIER), F.lit(0)).alias("words"))
-    digests = F.array("digest", F.base64(F.unhex("digest")))
-    return (found.select(F.explode(F.concat("hex", digests)).alias("string"), F.lit(True).alias("random"))
+    return (found.select(F.explode(F.concat("hex", spellings(F.col("digest")))).alias("string"), F.lit(True).alias("random"))
             .unionByName(found.select(F.explode("words").alias("string"), F.lit(False).alias("random"))))
 
 
+def _table(ratios: list[float]) -> Column:
+    return F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+
+
 def randomness(string: Column, ratios: Column) -> Column:
     """Log-likelihood ratio of a string under the two models; ``ratios`` is the trained table as an array column."""
     steps = F.transform(F.array(_codes(string)), lambda codes: _neighbours(codes, lambda a, b: F.get(ratios, a * WIDTH + b)))
     return F.aggregate(F.flatten(steps), F.lit(0.0), lambda total, step: total + step)
 
 
+def cut_off(strings: DataFrame, ratios: list[float]) -> float:
+    """The score from which a string counts as random, set by labelled strings that the models have not seen.
+
+    99 in 100 random strings of the shortest length reach it, unless more than 1 in 1,000 ordinary words would too; then
+    it is as high as those need.
+    """
+    score = randomness(F.substring("string", 1, SHORTEST), _table(ratios))
+    at = strings.select("random", score.alias("score")).agg(
+        F.expr("percentile_approx(score, 0.01) filter (where random)").alias("random"),
+        F.expr("percentile_approx(score, 0.999) filter (where not random)").alias("ordinary")).first()
+    return MIN_SCORE if at.random is None else max(at.random, at.random if at.ordinary is None else at.ordinary)
+
+
+def fit(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> tuple[list[float], float]:
+    """The log ratios and the cut-off for ``find_secrets``: four fifths of the sampled strings train, the others set the cut-off."""
+    strings = labelled_strings(documents, sample_documents).withColumn("part", F.pmod(F.xxhash64("string"), F.lit(5))).persist()
+    try:
+        ratios = train(strings.where("part > 0"))
+        return ratios, cut_off(strings.where("part = 0"), ratios)
+    finally:
+        strings.unpersist()
+
+
 def _running(start, items: Column, step, finish_type: str) -> Column:
     """What ``step(position, item)`` makes of each item, with the position after the items before it.
 
@@ -139,7 +176,7 @@ def find_secrets(documents: DataFrame, ratios: list[float], min_score: float = M
     found = documents.select(kept).select("row", *[
         F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"found{k}") for k, p in enumerate(patterns)])
     located = found.select("row", *[_located(text, p, F.col(f"found{k}"), k).alias(f"spans{k}") for k, p in enumerate(patterns)])
-    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+    table = _table(ratios)
     fixed = F.concat(F.filter("spans0", lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6),
                      F.filter("spans1", lambda s: F.length(s["found"]) >= 20), F.col("spans2"))
     with_fixed = located.select("row", "spans3", F.array_sort(fixed).alias("fixed"))

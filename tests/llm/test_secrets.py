@@ -1,5 +1,7 @@
 """All credentials below are invented for these tests."""
 
+import base64
+import hashlib
 import random
 import re
 import string
@@ -75,3 +77,26 @@ def test_training_strings_and_empty_table(spark):
     assert ("getConfiguration", False) in rows and ("abcdef0123456789abcdef0123456789", True) in rows
     ratios = secrets.train(secrets.labelled_strings(df.limit(0)))
     assert secrets.find_secrets(df.limit(0), ratios).collect() == []
+
+
+def test_keys_in_usual_spellings_are_found(spark):
+    """The cut-off comes from held-out strings; the keys are digests of made-up numbers."""
+    rng = random.Random(3)
+    parts = ["con", "fig", "ura", "tion", "get", "User", "name", "list", "item", "2024", "_", "-"]
+    text = [" ".join("".join(rng.choices(parts, k=rng.randint(3, 9))) for _ in range(30)) for _ in range(300)]
+    ratios, cut = secrets.fit(spark.createDataFrame(list(enumerate(text)), "doc_id long, text string"))
+    keys = []
+    for i in range(40):
+        raw = hashlib.sha1(f"key {i}".encode()).digest()
+        keys += [("hex", raw.hex().upper()), ("base32", base64.b32encode(raw).decode()), ("base64", base64.b64encode(raw).decode()),
+                 ("letters", random_string(rng, 24))]
+    rows = [(kind, f"see {key} there") for kind, key in keys] + [("none", t) for t in text]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "kind string, text string"), ratios, cut)
+    shares = {r.kind: r.share for r in found.groupBy("kind").agg({"secrets": "count"}).join(
+        found.where("size(secrets) > 0").groupBy("kind").count(), "kind", "left").selectExpr(
+        "kind", "coalesce(count, 0) / `count(secrets)` share").collect()}
+    assert shares.pop("none") <= 0.01 and min(shares.values()) >= 0.9, shares
+
+
+def test_cut_off_without_strings(spark, ratios):
+    assert secrets.cut_off(spark.createDataFrame([], "string string, random boolean"), ratios) == secrets.MIN_SCORE
