@@ -40,7 +40,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mask; no document goes."""
-    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_strings(docs)))
+    found = secrets.find_secrets(docs, *secrets.fit(docs))
     text = secrets.masked(F.col("text"), F.col("secrets"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
