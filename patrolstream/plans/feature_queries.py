@@ -10,7 +10,7 @@ from patrolstream.functions import dictionaries
 from patrolstream.functions.dates import date_part_columns
 from patrolstream.functions.vectors import add_hashed_vector, assemble, unpack
 from patrolstream.operators import features as feat_ops
-from patrolstream.operators import drift, ordering
+from patrolstream.operators import cleaning, drift, ordering
 from patrolstream.operators import split as split_ops
 from patrolstream.plans import common
 from patrolstream.session import fresh_workspace
@@ -22,6 +22,20 @@ def dedupe_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.records(spark, data_dir, list(tables.INCIDENT_COLUMNS))
 
 
+def clean_incidents(spark: SparkSession, data_dir: str, box: tuple[float, float, float, float] = cleaning.CITY,
+                    output_path: str | None = None) -> DataFrame:
+    """Incidents with misspelt names and impossible places repaired, written in the layout of the landed table.
+
+    Beside the table (``incidents``), ``repairs`` counts what was repaired, by batch and column. Cleaning the result again
+    changes nothing.
+    """
+    root = output_path or fresh_workspace(spark, "clean_incidents")
+    cleaned = cleaning.clean_records(tables.incidents(spark, data_dir, tables.INCIDENT_COLUMNS),
+                                     tables.crime_categories(spark, data_dir), tables.police_districts(spark, data_dir), box)
+    tables.write_table(cleaning.repair_report(cleaned), f"{root}/repairs")
+    return tables.write_table(cleaned.select(*tables.INCIDENT_COLUMNS), f"{root}/incidents")
+
+
 def encode_category(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = common.records(spark, data_dir, ["category"])
     return dictionaries.encode_category(recs, tables.crime_categories(spark, data_dir)).select(

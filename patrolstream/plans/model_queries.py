@@ -37,7 +37,7 @@ def classifier_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.full_report(confusion, common.label_codes(spark, data_dir), ["model", "batch_id"])
 
 
-def _final_models(spark: SparkSession, data_dir: str) -> dict:
+def final_models(spark: SparkSession, data_dir: str) -> dict:
     """The three classifiers as they are after the last batch."""
     nb, svm, mlp = mdl.NaiveBayesState(), mdl.LinearSVMState(), mdl.PerceptronState()
     history = bayes_queries.nb_update(spark, data_dir)
@@ -55,7 +55,7 @@ def score_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The accuracy of each model, and the share of the most frequent label, are logged and written beside the predictions.
     """
-    models, root = _final_models(spark, data_dir), fresh_workspace(spark, "best_model")
+    models, root = final_models(spark, data_dir), fresh_workspace(spark, "best_model")
     held_out = tables.write_table(split_ops.validation_rows(common.split_table(spark, data_dir)), f"{root}/held_out")
     rows, most = held_out.count(), held_out.groupBy("label").count().agg(F.max("count")).first()[0]
     accuracies = [(name, mdl.accuracy_of(model, held_out)[1] / max(rows, 1)) for name, model in models.items()]

@@ -280,3 +280,17 @@ PREPARE_FEATURES_SQL = HASH_FEATURES_SQL.replace(
     '       list_transform(e, lambda s: s.v) AS "values"\nFROM slots',
     'SELECT f.*, list_transform(e, lambda s: s.i) AS indices, list_transform(e, lambda s: s.v) AS "values"\n'
     'FROM slots JOIN feats f USING (row_id) WHERE f.batch_id = (SELECT min(batch_id) FROM incidents)')
+
+CLEAN_INCIDENTS_SQL = """WITH rec AS (
+  SELECT DISTINCT row_id, batch_id, received_at, occurred_at, category, description, day_of_week, district, resolution, address, x, y,
+         coalesce(x BETWEEN -123 AND -122 AND y BETWEEN 37 AND 38, false) AS good FROM incidents),
+usual AS (SELECT address, x, y FROM rec WHERE good AND address IS NOT NULL GROUP BY address, x, y
+          QUALIFY row_number() OVER (PARTITION BY address ORDER BY count(*) DESC, x, y) = 1),
+c AS (SELECT category AS name, translate(category, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded FROM crime_categories),
+d AS (SELECT district AS name, translate(district, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded FROM police_districts)
+SELECT row_id, batch_id, received_at, occurred_at, coalesce(c.name, rec.category) AS category, description, day_of_week,
+       coalesce(d.name, rec.district) AS district, resolution, rec.address,
+       CASE WHEN good THEN rec.x ELSE usual.x END AS x, CASE WHEN good THEN rec.y ELSE usual.y END AS y
+FROM rec LEFT JOIN usual ON usual.address = rec.address
+LEFT JOIN c ON c.folded = translate(trim(rec.category, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+LEFT JOIN d ON d.folded = translate(trim(rec.district, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""

@@ -9,12 +9,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstream.plans import bayes_queries, cluster_queries, common
+from patrolstream.plans import bayes_queries, cluster_queries, common, model_queries
 from patrolstream.session import fresh_workspace
 from patrolstream.sources import frames as fr
 from patrolstream.sources import tables
 from patrolstream.sources.store import ModelStore, PartitionedLog
-from patrolstream.streaming import jobs, live, replay
+from patrolstream.streaming import jobs, live, replay, wear
 from patrolstream.streaming.trainer import BatchTrainer
 
 
@@ -181,6 +181,30 @@ def continue_finished_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "label", "n_before", "n", "feature_sums")
 
 
+def predict_then_learn(spark: SparkSession, data_dir: str, root: str, finished: dict, last_batch: int | None,
+                         later: DataFrame) -> wear.WearTest:
+    """Save finished classifiers as a run of their own, then stream a later delivery: each batch is predicted, then learnt."""
+    run_id = _new_run()
+    trainer = _trainer(spark, data_dir, root, run_id, tuple(finished))
+    trainer.skip_incomplete = True
+    if last_batch is not None:
+        for name, model in finished.items():
+            trainer.store.save(run_id, name, last_batch, model.to_df(spark))
+        trainer.store.commit(run_id, last_batch)
+    trainer.before_learning = wear.WearTest(PartitionedLog(spark, f"{root}/predictions"), run_id, finished)
+    _stream_incidents_through(spark, later, trainer, root)
+    return trainer.before_learning
+
+
+def test_then_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the finished classifiers are right on each batch of a later delivery, with and without learning the batches before."""
+    finished = model_queries.final_models(spark, data_dir)
+    last = tables.incidents(spark, data_dir, ["batch_id"]).agg(F.max("batch_id")).first()[0]
+    later = tables.read_table(spark, data_dir, "later_incidents", tables.INCIDENT_COLUMNS)
+    test = predict_then_learn(spark, data_dir, fresh_workspace(spark, "later_test"), finished, last, later)
+    return test.counts(wear.usual_label(finished["nb"].n))
+
+
 def train_live_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """All four models trained on a stream of bare text lines, in whatever portions they arrive.
 

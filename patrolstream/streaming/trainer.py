@@ -36,10 +36,11 @@ CENTROID_SCHEMA = "run_id string, model string, batch_id bigint, cluster int, we
 class BatchTrainer:
     def __init__(self, spark: SparkSession, root: str, run_id: str, categories: DataFrame, districts: DataFrame,
                  models=ALL_MODELS, anchors: DataFrame | None = None, seeds: list[list[float]] | None = None,
-                 preview_rows: int = 20, reload: bool = False, skip_incomplete: bool = False):
+                 preview_rows: int = 20, reload: bool = False, skip_incomplete: bool = False, before_learning=None):
         """``reload`` reads the committed states before every batch instead of keeping them in memory.
 
         ``skip_incomplete`` leaves out batches in which no record is complete: they get no state and no log rows.
+        ``before_learning(feats, batch_id, states)`` is called for each new batch just before the models learn it.
         """
         self.spark = spark
         self.root = root.rstrip("/")
@@ -54,6 +55,7 @@ class BatchTrainer:
         self.preview_rows = preview_rows
         self.reload = reload
         self.skip_incomplete = skip_incomplete
+        self.before_learning = before_learning
         self.store = ModelStore(spark, f"{self.root}/models")
         self.metric_log = PartitionedLog(spark, f"{self.root}/metric_log")
         self.centroid_log = PartitionedLog(spark, f"{self.root}/centroid_log")
@@ -119,6 +121,8 @@ class BatchTrainer:
             for r in feats.drop("complete", "is_validation").orderBy("row_id").limit(self.preview_rows).collect():
                 log.debug("preview %s", r)
         states = copy.deepcopy(self.states_before(batch_id))
+        if self.before_learning:
+            self.before_learning(feats, batch_id, states)
         train = split_ops.training_rows(feats)
         validation = split_ops.validation_rows(feats)
         n_train = int(counts["train"] or 0)

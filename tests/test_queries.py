@@ -34,6 +34,7 @@ CASES = [
     (correlation_queries.select_by_correlation, sql_correlation.SELECT_BY_CORRELATION_SQL),
     (correlation_queries.correlation_analysis, sql_correlation.CORRELATION_ANALYSIS_SQL),
     (feature_queries.dedupe_incidents, sql_features.DEDUPE_INCIDENTS_SQL),
+    (feature_queries.clean_incidents, sql_features.CLEAN_INCIDENTS_SQL),
     (feature_queries.encode_category, sql_features.ENCODE_CATEGORY_SQL),
     (feature_queries.encode_district, sql_features.ENCODE_DISTRICT_SQL),
     (feature_queries.encode_weekday, sql_features.ENCODE_WEEKDAY_SQL),
