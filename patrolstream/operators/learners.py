@@ -11,7 +11,9 @@ depend on the cluster layout.
 
 Linear SVM (one-vs-rest): for each class, y = +1 for its label and -1 otherwise; with margin
 m = y (w.x + b), every row shrinks w by (1 - eta alpha), and when m <= 1 adds eta y x to w and
-eta y to b. The prediction is the class with the highest w.x + b, ties to the lowest label.
+eta y to b. An averaged pass yields the mean of the weights after each of its rows: single steps swing the
+scores so much that the last weights alone predict worse than the most frequent label would. The prediction
+is the class with the highest w.x + b, ties to the lowest label.
 
 Perceptron: one tanh hidden layer, softmax output, cross-entropy with L2 penalty, Adam updates
 over minibatches, Glorot-uniform initial weights.
@@ -37,6 +39,7 @@ class LinearSVMParams:
     n_classes: int
     alpha: float = 0.1
     eta: float = 0.01
+    averaged: bool = False
 
 
 def svm_initial(p: LinearSVMParams) -> np.ndarray:
@@ -46,8 +49,10 @@ def svm_initial(p: LinearSVMParams) -> np.ndarray:
 
 def svm_epoch(params: np.ndarray, x: np.ndarray, labels: np.ndarray, p: LinearSVMParams) -> np.ndarray:
     """One pass of hinge-loss SGD over the rows, all classes updated together."""
+    if not len(x):
+        return params
     wb = params.reshape(p.n_classes, p.n_features + 1).copy()
-    w, b = wb[:, :-1], wb[:, -1]
+    w, b, total = wb[:, :-1], wb[:, -1], np.zeros_like(wb)
     shrink = 1.0 - p.eta * p.alpha
     classes = np.arange(1, p.n_classes + 1)
     for xi, yi in zip(x, labels):
@@ -58,7 +63,8 @@ def svm_epoch(params: np.ndarray, x: np.ndarray, labels: np.ndarray, p: LinearSV
             step = p.eta * y * active
             w += np.outer(step, xi)
             b += step
-    return np.concatenate([w, b[:, None]], axis=1).ravel()
+        total += wb
+    return total.ravel() / len(x) if p.averaged else wb.ravel()
 
 
 def svm_model_entries(params: np.ndarray, p: LinearSVMParams) -> list[tuple[int, list[float], float]]:

@@ -50,7 +50,7 @@ def _batch_ids(spark: SparkSession, data_dir: str) -> list[int]:
 
 
 def svm_states(spark: SparkSession, data_dir: str):
-    p = ln.LinearSVMParams(len(SVM_FEATURES), N_CLASSES)
+    p = ln.LinearSVMParams(len(SVM_FEATURES), N_CLASSES, averaged=True)
     train = training_table(spark, data_dir, SVM_FEATURES)
     states = run_batches(train, _batch_ids(spark, data_dir), ln.svm_initial(p),
                          lambda s, x, y: ln.svm_epoch(s, x, y, p), len(SVM_FEATURES), SVM_SEED)

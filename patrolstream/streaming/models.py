@@ -88,7 +88,7 @@ class LinearSVMState:
     seed = 20
 
     def __init__(self):
-        self.p = ln.LinearSVMParams(len(CLASSIFIER_FEATURES["svm"]), N_CLASSES)
+        self.p = ln.LinearSVMParams(len(CLASSIFIER_FEATURES["svm"]), N_CLASSES, averaged=True)
         self.params = ln.svm_initial(self.p)
 
     def update(self, train: DataFrame, n_rows: int, batch_id: int) -> None:

@@ -62,14 +62,18 @@ def test_centroid_drift_and_profile_laws(spark, sf0001):
     assert all(abs(r["s"] - 1.0) < 1e-9 for r in sums)
 
 
-def test_classifiers_beat_chance_on_holdout(spark, sf001):
+def test_classifiers_beat_the_most_frequent_label_on_holdout(spark, sf001):
+    held_out = split_ops.validation_rows(common.split_table(spark, sf001)).groupBy("label").count()
+    most, total = held_out.agg(F.max("count"), F.sum("count")).first()
     nb = bayes_queries.nb_accuracy_by_batch(spark, sf001)
     ref = {r["batch_id"]: r["n_validation"] for r in nb.collect()}
-    for q in (learner_queries.svm_accuracy_by_batch, learner_queries.mlp_accuracy_by_batch):
-        rows = q(spark, sf001).collect()
+    # The perceptron starts from random weights and takes only a few steps in a batch, so its first 20 batches only warm up.
+    for q, warm_up in ((learner_queries.svm_accuracy_by_batch, 0), (learner_queries.mlp_accuracy_by_batch, 20)):
+        rows = q(spark, sf001).orderBy("batch_id").collect()
         assert {r["batch_id"]: r["n_validation"] for r in rows} == ref
+        rows = rows[warm_up:]
         pooled = sum(r["n_correct"] for r in rows) / sum(r["n_validation"] for r in rows)
-        assert pooled > 1 / 39
+        assert pooled > 1.2 * most / total
 
 
 def test_svm_state_shape_and_scoring(spark, sf0001):

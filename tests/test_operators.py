@@ -53,6 +53,9 @@ def test_linear_svm_hand_case():
     p = learners.LinearSVMParams(2, 1, alpha=0.1, eta=0.01)
     out = learners.svm_epoch(learners.svm_initial(p), np.array([[1.0, 2.0], [1.0, 2.0]]), np.array([1, 1]), p)
     assert np.allclose(out, [0.01999, 0.03998, 0.02])
+    p.averaged = True
+    mean = learners.svm_epoch(learners.svm_initial(p), np.array([[1.0, 2.0], [1.0, 2.0]]), np.array([1, 1]), p)
+    assert np.allclose(mean, [0.014995, 0.02999, 0.015])
 
 
 def test_naive_bayes_hand_case(spark):
