@@ -24,6 +24,8 @@ from patrolstream.functions.vectors import add_hashed_vector
 from patrolstream.operators.small import join_small
 
 FEATURE_COLUMNS = ["row_id", "batch_id", "district_code", "x_scaled", "y_scaled", "hour", "minute", "year", "label"]
+# What the features are made from.
+RECORD_COLUMNS = ["row_id", "batch_id", "occurred_at", "category", "district", "x", "y"]
 HASHED_COLUMNS = ["district_code", "x_scaled", "y_scaled", "hour", "minute", "year"]
 
 # Inputs of each model, in order.
@@ -117,7 +119,7 @@ def build_features(incidents: DataFrame, categories, districts, with_hash: bool
     scaling and date parts run first (narrow, per row) and only the numeric feature rows are
     deduplicated, which keeps the one shuffle free of text columns.
     """
-    raw = incidents.select("row_id", "batch_id", "occurred_at", "category", "district", "x", "y")
+    raw = incidents.select(*RECORD_COLUMNS)
     if bounds is None:
         bounds = coordinate_bounds(raw.select("batch_id", "x", "y"))
     feats = encode_names(scale_by_batch(raw, bounds), categories, districts)

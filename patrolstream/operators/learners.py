@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_SHARD = 50_000
-SHARD_SCHEMA = "shard int, n long, idx int, value double"
+SHARD_SCHEMA = "n long, state array<double>"
 
 
 @dataclass
@@ -51,20 +51,17 @@ def svm_epoch(params: np.ndarray, x: np.ndarray, labels: np.ndarray, p: LinearSV
     """One pass of hinge-loss SGD over the rows, all classes updated together."""
     if not len(x):
         return params
-    wb = params.reshape(p.n_classes, p.n_features + 1).copy()
-    w, b, total = wb[:, :-1], wb[:, -1], np.zeros_like(wb)
+    # A row takes a few small array operations: classes lie side by side, and what does not depend on the weights is made beforehand.
+    wb = params.reshape(p.n_classes, p.n_features + 1).T.copy()
+    w, b, total = wb[:-1], wb[-1], np.zeros_like(wb)
     shrink = 1.0 - p.eta * p.alpha
-    classes = np.arange(1, p.n_classes + 1)
-    for xi, yi in zip(x, labels):
-        y = np.where(classes == yi, 1.0, -1.0)
-        active = y * (w @ xi + b) <= 1.0
+    signs = np.where(np.asarray(labels)[:, None] == np.arange(1, p.n_classes + 1), 1.0, -1.0)
+    for xi, with_one, y, step in zip(x, np.column_stack([x, np.ones(len(x))])[:, :, None], signs, p.eta * signs):
+        active = y * (xi @ w + b) <= 1.0
         w *= shrink
-        if active.any():
-            step = p.eta * y * active
-            w += np.outer(step, xi)
-            b += step
+        wb += with_one * (step * active)
         total += wb
-    return total.ravel() / len(x) if p.averaged else wb.ravel()
+    return total.T.ravel() / len(x) if p.averaged else wb.T.ravel()
 
 
 def svm_model_entries(params: np.ndarray, p: LinearSVMParams) -> list[tuple[int, list[float], float]]:
@@ -199,8 +196,7 @@ def _shard_trainer(update, state: np.ndarray, n_features: int):
         pdf = pdf.sort_values(["_order", "row_id"])
         x = np.array(pdf["x"].tolist(), dtype=float).reshape(len(pdf), n_features)
         new = update(state, x, pdf["label"].to_numpy())
-        return pd.DataFrame({"shard": int(pdf["shard"].iloc[0]), "n": len(pdf),
-                             "idx": np.arange(len(new), dtype=np.int32), "value": new})
+        return pd.DataFrame({"n": [len(pdf)], "state": [new]})
     return train
 
 
@@ -226,17 +222,25 @@ def sharded_pass(rows: DataFrame, n_rows: int, state: np.ndarray, update, n_feat
             if frames:
                 yield trainer(pd.concat(frames, ignore_index=True))
 
-        collected = keyed.coalesce(1).mapInPandas(run, SHARD_SCHEMA).select("idx", "value").collect()
-    else:
-        out = keyed.groupBy("shard").applyInPandas(_shard_trainer(update, state, n_features), SHARD_SCHEMA)
-        collected = out.groupBy("idx").agg(
-            (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")).collect()
+        collected = keyed.coalesce(1).mapInPandas(run, SHARD_SCHEMA).collect()
+        return np.array(collected[0]["state"]) if collected else np.array(state, dtype=float)
+    out = keyed.groupBy("shard").applyInPandas(_shard_trainer(update, state, n_features), SHARD_SCHEMA)
+    collected = out.select("n", F.posexplode("state").alias("idx", "value")).groupBy("idx").agg(
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")).collect()
     new = np.array(state, dtype=float)
     for r in collected:
         new[int(r["idx"])] = float(r["value"])
     return new
 
 
+def highest_score(offsets: np.ndarray, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Index of the highest ``offsets + weights . x`` for every row of ``x``, ties to the lowest; adds up as the column forms do."""
+    dots = np.zeros((len(x), len(offsets)))
+    for j in range(x.shape[1]):
+        dots += x[:, j:j + 1] * weights[:, j]
+    return np.argmax(offsets + dots, axis=1)
+
+
 def linear_best(model: Column, x: Column) -> Column:
     """Label with the highest w.x + b over an array of (label, weights, intercept); ties to the lowest."""
     def score(m):

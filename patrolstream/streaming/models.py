@@ -74,6 +74,13 @@ class NaiveBayesState:
         return rows.withColumn("prediction", bayes.best_label(bayes.model_literal(self.entries()),
                                                               _x(bayes.NB_FEATURES)))
 
+    def labels(self, x: np.ndarray) -> np.ndarray:
+        known = [e for e in self.entries() if e["n"] > 0]
+        if not known:
+            return np.zeros(len(x), dtype=int)
+        best = ln.highest_score(np.array([e["log_prior"] for e in known]), np.array([e["log_theta"] for e in known]), x)
+        return np.array([e["label"] for e in known])[best]
+
     def to_df(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([(c, self.n[c], self.sums[c]) for c in sorted(self.n)], NB_STATE_SCHEMA)
 
@@ -100,6 +107,10 @@ class LinearSVMState:
         model = ln.linear_model_literal(ln.svm_model_entries(self.params, self.p))
         return rows.withColumn("prediction", ln.linear_best(model, _x(CLASSIFIER_FEATURES["svm"])))
 
+    def labels(self, x: np.ndarray) -> np.ndarray:
+        wb = self.params.reshape(self.p.n_classes, self.p.n_features + 1)
+        return ln.highest_score(wb[:, -1], wb[:, :-1], x) + 1
+
     def to_df(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(ln.svm_model_entries(self.params, self.p), SVM_STATE_SCHEMA)
 
@@ -129,6 +140,9 @@ class PerceptronState:
         return prepared.mapInPandas(ln.mlp_predictor(models, self.p, self.p.n_features),
                                     "batch_id bigint, row_id bigint, label int, prediction int")
 
+    def labels(self, x: np.ndarray) -> np.ndarray:
+        return ln.mlp_predict(self.state[:self.p.n_weights()], x, self.p)
+
     def to_pandas(self) -> pd.DataFrame:
         from patrolstream.plans.learner_queries import mlp_weight_rows
         return mlp_weight_rows(self.p, 0, self.state).drop(columns=["batch_id"])
@@ -167,5 +181,40 @@ class KMeansState:
         self.weights = [int(r["weight"]) for r in rows]
 
 
+def _predictions(classifiers: dict, pdf: pd.DataFrame):
+    """(name, labels) of every classifier; label 0 stands for none."""
+    for name, model in classifiers.items():
+        yield name, model.labels(pdf[CLASSIFIER_FEATURES[model.name]].to_numpy(dtype=float))
+
+
+def _inputs(rows: DataFrame) -> DataFrame:
+    return rows.select("row_id", "label", *[F.col(c).cast("double") for c in CLASSIFIER_FEATURES["nb"]])
+
+
+def predict_all(classifiers: dict, rows: DataFrame) -> DataFrame:
+    """(name, row_id, label, prediction) of every classifier for complete rows, in one pass over them."""
+    def predict(batches):
+        for pdf in batches:
+            for name, labels in _predictions(classifiers, pdf):
+                found = pd.Series(labels, index=pdf.index, dtype="Int32")
+                yield pd.DataFrame({"name": name, "row_id": pdf["row_id"], "label": pdf["label"], "prediction": found.where(found > 0)})
+    return _inputs(rows).mapInPandas(predict, "name string, row_id bigint, label int, prediction int")
+
+
+def count_right(classifiers: dict, rows: DataFrame) -> dict[str, int]:
+    """Right predictions of every classifier for complete rows, in one pass over them."""
+    def count(batches):
+        right = dict.fromkeys(classifiers, 0)
+        for pdf in batches:
+            for name, labels in _predictions(classifiers, pdf):
+                right[name] += int((labels == pdf["label"].to_numpy()).sum())
+        yield pd.DataFrame({"name": list(right), "n": list(right.values())})
+
+    total = dict.fromkeys(classifiers, 0)
+    for r in _inputs(rows).mapInPandas(count, "name string, n bigint").collect():
+        total[r["name"]] += r["n"]
+    return total
+
+
 def accuracy_of(state, validation: DataFrame) -> tuple[int, int]:
     return _accuracy_counts(state.predict(validation).select("label", "prediction"))

@@ -117,9 +117,6 @@ class BatchTrainer:
                     f"{self.late_records_path}/batch_id={batch_id}/records={records.replace(' ', '_')}")
             log.info("batch %s of run %s already committed; skipped", batch_id, self.run_id)
             return None
-        if self.preview_rows:
-            for r in feats.drop("complete", "is_validation").orderBy("row_id").limit(self.preview_rows).collect():
-                log.debug("preview %s", r)
         states = copy.deepcopy(self.states_before(batch_id))
         if self.before_learning:
             self.before_learning(feats, batch_id, states)
@@ -134,8 +131,6 @@ class BatchTrainer:
             anchor_rows = self.anchors.select((-F.col("label")).cast("long").alias("row_id"), *ordering.ANCHOR_COLUMNS)
             used = used.unionByName(anchor_rows)
             n_anchor = self.n_anchors
-        # The models are independent given the batch: their updates run as concurrent Spark jobs,
-        # then every model's holdout scoring and state write run concurrently as well.
         def update(name: str) -> None:
             st = states[name]
             if name in ("kmeans", "nb"):
@@ -143,38 +138,46 @@ class BatchTrainer:
             else:
                 st.update(used, n_train + n_anchor, batch_id)
 
-        def score(name: str):
-            if name == "kmeans":
-                return (self.run_id, name, batch_id, n_complete, n_train, int(counts["validation"]), None, None)
-            n_val, n_ok = mdl.accuracy_of(states[name], validation)
-            return (self.run_id, name, batch_id, n_complete, n_train + n_anchor, n_val, n_ok,
-                    n_ok / n_val if n_val else None)
-
         def save(name: str) -> None:
+            updated[name].result()
             self.store.save(self.run_id, name, batch_id, states[name].to_df(self.spark))
 
-        with ThreadPoolExecutor(max_workers=2 * len(self.models)) as pool:
-            list(pool.map(update, self.models))
-            saved = [pool.submit(save, name) for name in self.models]
-            metrics_rows = list(pool.map(score, self.models))
-            for f in saved:
-                f.result()
-        centroid_rows = []
-        if "kmeans" in states:
+        def log_centres() -> None:
+            updated["kmeans"].result()
             st = states["kmeans"]
-            centroid_rows = [(self.run_id, "kmeans", batch_id, k, int(st.weights[k]), list(st.centres[k]))
-                             for k in range(len(st.centres))]
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            done = [pool.submit(self.metric_log.write, self.spark.createDataFrame(metrics_rows, METRIC_SCHEMA))]
-            if centroid_rows:
-                done.append(pool.submit(self.centroid_log.write,
-                                        self.spark.createDataFrame(centroid_rows, CENTROID_SCHEMA)))
-            for f in done:
+            self.centroid_log.write(self.spark.createDataFrame(
+                [(self.run_id, "kmeans", batch_id, k, int(st.weights[k]), list(st.centres[k])) for k in range(len(st.centres))],
+                CENTROID_SCHEMA).coalesce(1))
+
+        # The models are independent given the batch: their updates run as concurrent Spark jobs, and each state is
+        # written as soon as it is known. One pass over the holdout then scores all classifiers.
+        with ThreadPoolExecutor(max_workers=2 * len(self.models) + 2) as pool:
+            updated = {name: pool.submit(update, name) for name in self.models}
+            written = [pool.submit(save, name) for name in self.models]
+            if "kmeans" in states:
+                written.append(pool.submit(log_centres))
+            if self.preview_rows:
+                written.append(pool.submit(self._preview, feats))
+            for f in updated.values():
+                f.result()
+            n_validation = int(counts["validation"] or 0)
+            classifiers = {name: st for name, st in states.items() if name != "kmeans"}
+            right = mdl.count_right(classifiers, validation) if classifiers and n_validation else dict.fromkeys(classifiers, 0)
+            metrics_rows = [
+                (self.run_id, name, batch_id, n_complete, n_train + n_anchor, n_validation, right[name],
+                 right[name] / n_validation if n_validation else None) if name in right
+                else (self.run_id, name, batch_id, n_complete, n_train, n_validation, None, None) for name in self.models]
+            self.metric_log.write(self.spark.createDataFrame(metrics_rows, METRIC_SCHEMA).coalesce(1))
+            for f in written:
                 f.result()
         self.store.commit(self.run_id, batch_id, records)
         self._states, self._state_batch = states, batch_id
         return {r[1]: r for r in metrics_rows}
 
+    def _preview(self, feats: DataFrame) -> None:
+        for r in feats.drop("complete", "is_validation").orderBy("row_id").limit(self.preview_rows).collect():
+            log.debug("preview %s", r)
+
     def metrics(self) -> DataFrame:
         """This run's metric log rows."""
         return self.metric_log.read(self.run_id)
@@ -192,7 +195,7 @@ class BatchTrainer:
 
     def foreach_batch(self, micro_batch: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` callback for a stream of incident rows (one or more batch ids per trigger)."""
-        cached = micro_batch.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = micro_batch.select(*feat_ops.RECORD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.process_incidents(cached)
         finally:

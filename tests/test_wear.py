@@ -39,3 +39,22 @@ def test_batches_are_predicted_before_they_are_learnt(spark, sf0001, tmp_path):
 def test_usual_label():
     assert usual_label({3: 5, 2: 5, 1: 4}) == 2
     assert usual_label({1: 0, 2: 0}) is None and usual_label({}) is None
+
+
+def test_one_pass_predicts_as_each_classifier_does(spark, sf0001):
+    rows = split_rows(spark, sf0001, tables.incidents(spark, sf0001).where("batch_id >= 25")).where("complete")
+    models = {"untrained": mdl.NaiveBayesState(), "nb": mdl.NaiveBayesState(), "svm": mdl.LinearSVMState(), "mlp": mdl.PerceptronState()}
+    models["nb"].update(rows)
+    for name in ("svm", "mlp"):
+        models[name].update(rows, rows.count(), 1)
+    together = {(r.name, r.row_id): r.prediction for r in mdl.predict_all(models, rows).collect()}
+    alone = {(name, r.row_id): r.prediction for name, model in models.items() for r in model.predict(rows).collect()}
+    assert together == alone
+    assert mdl.count_right(models, rows) == {name: mdl.accuracy_of(model, rows)[1] for name, model in models.items()}
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("one-pass", "all classifiers")
+    try:
+        mdl.count_right(models, rows)
+        assert len(jobs.getJobIdsForGroup("one-pass")) == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
