@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +41,23 @@ def classifier_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_models(spark: SparkSession, data_dir: str) -> dict:
     """The three classifiers as they are after the last batch."""
     nb, svm, mlp = mdl.NaiveBayesState(), mdl.LinearSVMState(), mdl.PerceptronState()
-    history = bayes_queries.nb_update(spark, data_dir)
-    last = history.agg(F.max("batch_id")).first()[0]
-    nb.load(history.where(F.col("batch_id") == last))
-    for _, state in learner_queries.svm_states(spark, data_dir)[1]:
-        svm.params = state
-    for _, state in learner_queries.mlp_states(spark, data_dir)[1]:
-        mlp.state = state
+
+    def train_nb() -> None:
+        history = bayes_queries.nb_update(spark, data_dir)
+        nb.load(history.where(F.col("batch_id") == history.agg(F.max("batch_id")).first()[0]))
+
+    def train_svm() -> None:
+        for _, state in learner_queries.svm_states(spark, data_dir)[1]:
+            svm.params = state
+
+    def train_mlp() -> None:
+        for _, state in learner_queries.mlp_states(spark, data_dir)[1]:
+            mlp.state = state
+
+    # Each model learns batch after batch, so only different models can share the cluster.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for trained in [pool.submit(train) for train in (train_svm, train_mlp, train_nb)]:
+            trained.result()
     return {"mlp": mlp, "nb": nb, "svm": svm}
 
 

@@ -6,12 +6,11 @@ that has learnt every batch since. Their difference shows whether models wear ou
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patrolstream.sources.store import PartitionedLog
+from patrolstream.streaming.models import predict_all
 
 COUNTS_SCHEMA = "model string, batch_id bigint, n bigint, n_updated bigint, n_frozen bigint, n_baseline bigint"
 
@@ -30,12 +29,12 @@ class WearTest:
         self.log, self.run_id, self.finished = log, run_id, finished
 
     def __call__(self, feats: DataFrame, batch_id: int, states: dict) -> None:
-        rows = feats.where("complete")
-        predicted = [model.predict(rows).select(
-            F.lit(self.run_id).alias("run_id"), F.lit(name).alias("model"), F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(edition).alias("edition"), "row_id", "label", "prediction")
-            for edition, models in (("updated", states), ("frozen", self.finished)) for name, model in models.items()]
-        self.log.write(reduce(DataFrame.unionByName, predicted))
+        editions = {f"{edition} {name}": model for edition, models in (("updated", states), ("frozen", self.finished))
+                    for name, model in models.items()}
+        edition_and_model = F.split("name", " ", 2)
+        self.log.write(predict_all(editions, feats.where("complete")).select(
+            F.lit(self.run_id).alias("run_id"), edition_and_model[1].alias("model"), F.lit(batch_id).cast("long").alias("batch_id"),
+            edition_and_model[0].alias("edition"), "row_id", "label", "prediction"))
 
     def counts(self, baseline_label: int | None) -> DataFrame:
         """Right predictions of each model and batch, beside those of always predicting ``baseline_label``."""
