@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 
 from patrolstream.operators import learners, tuning
 from patrolstream.plans.learner_queries import mlp_weight_rows
@@ -22,3 +23,24 @@ def test_the_learning_rate_schedule_changes_the_model():
                for i, schedule in enumerate(("constant", "constant", "adaptive"))]
     assert np.array_equal(weights[0], weights[1])
     assert not np.allclose(weights[0], weights[2])
+
+
+def test_grid_models_share_the_rows_of_a_shard():
+    rng = np.random.RandomState(0)
+    rows = pd.DataFrame({"x": list(rng.rand(60, 2)), "label": rng.randint(1, 4, 60), "fold": np.arange(60) % 2,
+                         "group": 0, "shard": np.repeat([3, 5], [40, 20])})
+    configs = [{"config_id": i, "hidden_layers": [4], "activation": "tanh", "solver": solver, "alpha": 0.0001,
+                "learning_rate": "constant"} for i, solver in ((1, "adam"), (2, "sgd"))]
+    train = tuning._trained_sums(configs, 2, 1, 3, 2, 3)
+    found = pd.concat(train(iter([rows[:25], rows[25:50], rows[50:]])))  # both shards span two batches
+    assert len(found) == 4
+    for r in found.itertuples():
+        parts = [s[s["fold"] != r.fold] for _, s in rows.groupby("shard")]
+        alone = [len(s) * tuning.train_config(configs[r.config_id - 1], np.array(s["x"].tolist()), s["label"].to_numpy(), 2, 3, 3)
+                 for s in parts]
+        assert r.n == 30 and np.allclose(r.total, sum(alone))
+
+
+def test_large_tables_are_not_copied_for_the_grid():
+    assert tuning.copies_of_rows(1000, 160) == 1
+    assert tuning.copies_of_rows(1, 160) == tuning.TRAINING_TASKS and tuning.copies_of_rows(1, 5) == 5
