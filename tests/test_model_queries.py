@@ -92,6 +92,13 @@ def test_adaptive_rate_falls_when_loss_stalls():
     assert steady.after_batch(run.state, 3.0).settings.learning_rate == 0.001
 
 
+def test_runs_that_cannot_differ_are_trained_once():
+    adam, sgd = ([tuning_runs.new_run(settings(solver=solver, schedule=s)) for s in ("constant", "adaptive")] for solver in ("adam", "sgd"))
+    assert tuning_runs._alike(dict(enumerate(adam + sgd))) == {0: [0, 1], 2: [2, 3]}
+    sgd = [run.after_batch(run.state, 1.0).after_batch(run.state, 1.0) for run in sgd]  # the adaptive rate has fallen
+    assert tuning_runs._alike(dict(enumerate(adam + sgd))) == {0: [0, 1], 2: [2], 3: [3]}
+
+
 def test_tuning_runs_share_their_validation_rows(spark, sf0001):
     out = model_queries.mlp_tuning_runs(spark, sf0001)
     counts = out.groupBy("batch_id").agg(F.count_distinct("n_validation").alias("sizes"), F.count(F.lit(1)).alias("runs")).collect()
