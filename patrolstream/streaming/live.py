@@ -25,7 +25,9 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def new_records(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Judged records of a stream of lines (``value``), each key and each rejected text once for the whole stream."""
-    received = lines.select(F.lit(None).cast("long").alias("frame_id"), F.current_timestamp().cast("timestamp_ntz").alias("received_at"),
+    # A file or socket gives all its lines to one task, and decoding them is most of the work, so they are dealt out first.
+    dealt = lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    received = dealt.select(F.lit(None).cast("long").alias("frame_id"), F.current_timestamp().cast("timestamp_ntz").alias("received_at"),
                             F.col("value").alias("payload"))
     judged = fr.judged_records(fr.each_piece(received, delimiter))
     known_by = F.when(F.col("reason").isNull(), F.col("record_key").cast("long").cast("string")).otherwise(

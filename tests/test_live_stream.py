@@ -135,3 +135,10 @@ def test_stream_ingests_what_the_batch_job_does(spark, sf0001):
     columns = ["row_id", "batch_id", "category", "x", "occurred_at"]
     streamed = stream_queries.stream_ingest_incidents(spark, sf0001).select(columns)
     assert rows(streamed.collect()) == rows(ingest_queries.ingest_incident_frames(spark, sf0001).select(columns).collect())
+
+
+def test_lines_of_one_file_are_decoded_by_many_tasks(spark):
+    lines = spark.range(20).repartition(1).select(F.concat(F.lit("made-up line "), "id").alias("value"))
+    plan = live.new_records(lines)._jdf.queryExecution().optimizedPlan().toString()
+    # The lines are dealt out below the decoding, which comes further up in the plan.
+    assert f"Repartition {spark.conf.get('spark.sql.shuffle.partitions')}, true" in plan
