@@ -51,9 +51,9 @@ def finite_or_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def coordinate_bounds(df: DataFrame, group_cols=("batch_id",), cols=("x", "y")) -> DataFrame:
-    """Least and greatest value of each coordinate per group, ignoring null and NaN."""
-    aggs = []
+def coordinate_bounds(df: DataFrame, group_cols=("batch_id",), cols=("x", "y"), also=()) -> DataFrame:
+    """Least and greatest value of each coordinate per group, ignoring null and NaN; ``also`` adds other aggregates."""
+    aggs = [*also]
     for c in cols:
         v = finite_or_null(F.col(c))
         aggs += [F.min(v).alias(f"{c}_min"), F.max(v).alias(f"{c}_max")]
@@ -85,8 +85,7 @@ def scale_by_batch(records: DataFrame, bounds, cols=("x", "y"), group_cols=("bat
         joined = records.select("*", *[looked[f].alias(f) for f in fields])
     else:
         joined = join_small(records, bounds, list(group_cols), "left")
-    for c in cols:
-        joined = joined.withColumn(f"{c}_scaled", minmax_scaled(F.col(c), F.col(f"{c}_min"), F.col(f"{c}_max")))
+    joined = joined.withColumns({f"{c}_scaled": minmax_scaled(F.col(c), F.col(f"{c}_min"), F.col(f"{c}_max")) for c in cols})
     return joined.drop(*[f"{c}_{s}" for c in cols for s in ("min", "max")])
 
 

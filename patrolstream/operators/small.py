@@ -8,7 +8,8 @@ sides are joined normally and the optimizer chooses a shuffle join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALL_TABLE_LIMIT = 100_000
@@ -16,6 +17,12 @@ SMALL_TABLE_LIMIT = 100_000
 MODEL_TABLE_LIMIT = 10_000
 
 
+def local_table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A small table held in the plan itself; one made from a list of rows starts Python workers each time it is read."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    return spark.createDataFrame(pa.table({name: pa.array([row[i] for row in rows]) for i, name in enumerate(names)}), schema)
+
+
 def collect_bounded(df: DataFrame, limit: int = SMALL_TABLE_LIMIT):
     """The rows of ``df`` if there are at most ``limit`` of them, else None."""
     rows = df.limit(limit + 1).collect()

@@ -36,8 +36,7 @@ def is_complete(label: str | None = "label") -> Column:
 
 def with_split(feats: DataFrame, seed: str = DEFAULT_SEED, share: float = DEFAULT_SHARE) -> DataFrame:
     """Add ``complete`` and ``is_validation`` flags to a feature table."""
-    return feats.withColumn("complete", is_complete()).withColumn(
-        "is_validation", is_validation(F.col("row_id"), seed, share))
+    return feats.withColumns({"complete": is_complete(), "is_validation": is_validation(F.col("row_id"), seed, share)})
 
 
 def training_rows(split: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ state, metric and centroid logs, restart and replay, and fresh runs."""
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -131,10 +132,23 @@ def stream_train_models(spark: SparkSession, data_dir: str) -> DataFrame:
                        preview_rows=20)
 
     def handle(micro_batch: DataFrame, epoch_id: int) -> None:
-        judged = fr.judged_records(jobs.new_frames(micro_batch, epoch_id, f"{root}/frames_seen")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        seen_path = f"{root}/frames_seen"
+        judged = fr.judged_records(jobs.unseen_frames(micro_batch, epoch_id, seen_path)).persist(StorageLevel.MEMORY_AND_DISK)
+
+        def set_aside() -> None:
             jobs.write_epoch(fr.rejected(judged), f"{root}/quarantine", epoch_id)
-            trainer.process_incidents(fr.accepted(judged))
+            jobs.write_epoch(jobs.quarantine_counts(judged), f"{root}/report", epoch_id)
+
+        try:
+            # Notes and rejects do not concern the models, so they are written while the models learn.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                written = [pool.submit(jobs.note_frames, micro_batch, epoch_id, seen_path)]
+                incidents = fr.accepted(judged)
+                batches = trainer.batches_in(incidents)  # decodes all frames, which stay in memory from here on
+                written.append(pool.submit(set_aside))
+                trainer.process_incidents(incidents, batches)
+                for w in written:
+                    w.result()
         finally:
             judged.unpersist()
 

@@ -24,6 +24,7 @@ INCIDENT_SCHEMA = ("row_id bigint, batch_id bigint, received_at timestamp_ntz, o
 FEATURE_SCHEMA = ("row_id bigint, batch_id bigint, district_code int, x_scaled double, y_scaled double, hour int, "
                   "minute int, year int, label int")
 RUN_LIMIT_SECONDS = 2000
+PAYLOAD_BYTES_PER_TASK = 500_000
 
 
 def run_available(query_builder, checkpoint: str, trigger: dict | None = None,
@@ -75,24 +76,38 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 
 
 def new_frames(micro_batch: DataFrame, epoch_id: int, seen_path: str) -> DataFrame:
-    """The frames of a micro-batch that no earlier one had, however late they arrive.
+    """The frames of a micro-batch that no earlier one had, however late they arrive; their numbers are noted for later ones."""
+    frames = unseen_frames(micro_batch, epoch_id, seen_path)
+    note_frames(micro_batch, epoch_id, seen_path)
+    return frames
 
-    A resent frame keeps its batch_id, so only the frame numbers of the same batches are read. The numbers of
-    this micro-batch are noted under its own epoch, which a second attempt at it does not look at.
+
+def unseen_frames(micro_batch: DataFrame, epoch_id: int, seen_path: str) -> DataFrame:
+    """The frames of a micro-batch that ``note_frames`` has not noted for an earlier one.
+
+    A resent frame keeps its batch_id, so only the frame numbers of the same batches are read.
     """
     spark = micro_batch.sparkSession
-    frames = fr.distinct_frames(micro_batch)
-    batches = [r[0] for r in frames.select("batch_id").distinct().collect()]
+    sizes = micro_batch.groupBy("batch_id").agg(F.sum(F.octet_length("payload"))).collect()
+    batches = [r[0] for r in sizes]
+    tasks = -(-sum(r[1] or 0 for r in sizes) // PAYLOAD_BYTES_PER_TASK)
+    frames = fr.distinct_frames(micro_batch).coalesce(max(1, tasks))
     if path_exists(spark, seen_path):
         seen = spark.read.schema("frame_id bigint, epoch bigint, batch_id bigint").parquet(seen_path).where(
             F.col("batch_id").isin(batches) & (F.col("epoch") < epoch_id))
         frames = frames.join(seen.select("frame_id", "batch_id"), ["frame_id", "batch_id"], "left_anti")
-    noted = micro_batch.select("frame_id", F.lit(epoch_id).cast("long").alias("epoch"), "batch_id").distinct()
-    (noted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "batch_id")
-     .parquet(seen_path))
     return frames.select("frame_id", "batch_id", "received_at", "payload")
 
 
+def note_frames(micro_batch: DataFrame, epoch_id: int, seen_path: str) -> None:
+    """Note the frame numbers of a micro-batch under its own epoch, which a second attempt at it does not look at.
+
+    Writing to ``seen_path`` itself would make Spark drop what it keeps in memory of frames compared with it.
+    """
+    micro_batch.select("frame_id", "batch_id").distinct().write.mode("overwrite").partitionBy("batch_id").parquet(
+        f"{seen_path}/epoch={int(epoch_id)}")
+
+
 def quarantine_counts(judged: DataFrame) -> DataFrame:
     """Rejects of each batch and reason, and the frames that they come from."""
     return judged.where(F.col("reason").isNotNull()).groupBy("batch_id", "reason").agg(

@@ -17,6 +17,7 @@ from patrolstream.operators import bayes
 from patrolstream.operators import kmeans as km
 from patrolstream.operators import learners as ln
 from patrolstream.operators import metrics
+from patrolstream.operators.small import local_table
 
 N_CLASSES = 39
 CLASSIFIER_FEATURES = {"nb": bayes.NB_FEATURES, "svm": ["district_code", "x_scaled", "y_scaled", "hour"],
@@ -82,7 +83,7 @@ class NaiveBayesState:
         return np.array([e["label"] for e in known])[best]
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([(c, self.n[c], self.sums[c]) for c in sorted(self.n)], NB_STATE_SCHEMA)
+        return local_table(spark, [(c, self.n[c], self.sums[c]) for c in sorted(self.n)], NB_STATE_SCHEMA)
 
     def load(self, df: DataFrame) -> None:
         for r in df.collect():
@@ -112,7 +113,7 @@ class LinearSVMState:
         return ln.highest_score(wb[:, -1], wb[:, :-1], x) + 1
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(ln.svm_model_entries(self.params, self.p), SVM_STATE_SCHEMA)
+        return local_table(spark, ln.svm_model_entries(self.params, self.p), SVM_STATE_SCHEMA)
 
     def load(self, df: DataFrame) -> None:
         rows = sorted(df.collect(), key=lambda r: r["label"])
@@ -148,7 +149,7 @@ class PerceptronState:
         return mlp_weight_rows(self.p, 0, self.state).drop(columns=["batch_id"])
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.to_pandas(), MLP_STATE_SCHEMA)
+        return local_table(spark, list(self.to_pandas().itertuples(index=False)), MLP_STATE_SCHEMA)
 
     def load(self, df: DataFrame) -> None:
         pdf = df.toPandas().sort_values(["layer", "src", "dst"])
@@ -172,8 +173,8 @@ class KMeansState:
         self.centres, self.weights = km.apply_step(self.centres, self.weights, sums)
 
     def to_df(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([(k, int(self.weights[k]), list(self.centres[k]))
-                                      for k in range(len(self.centres))], KMEANS_STATE_SCHEMA)
+        return local_table(spark, [(k, int(self.weights[k]), list(self.centres[k])) for k in range(len(self.centres))],
+                           KMEANS_STATE_SCHEMA)
 
     def load(self, df: DataFrame) -> None:
         rows = sorted(df.collect(), key=lambda r: r["cluster"])

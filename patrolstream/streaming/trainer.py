@@ -22,11 +22,13 @@ from patrolstream.functions import dictionaries
 from patrolstream.operators import features as feat_ops
 from patrolstream.operators import ordering
 from patrolstream.operators import split as split_ops
+from patrolstream.operators.small import local_table
 from patrolstream.sources.store import ModelStore, PartitionedLog
 from patrolstream.streaming import models as mdl
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_TASK = 25_000
 ALL_MODELS = ("nb", "svm", "mlp", "kmeans")
 METRIC_SCHEMA = ("run_id string, model string, batch_id bigint, n_complete bigint, n_train bigint, "
                  "n_validation bigint, n_correct bigint, accuracy double")
@@ -49,7 +51,7 @@ class BatchTrainer:
         self.categories = dictionaries.collect_mapping(categories, "category", "category_code")
         self.districts = dictionaries.collect_mapping(districts, "district", "district_code")
         self.models = tuple(models)
-        self.anchors = None if anchors is None else spark.createDataFrame(anchors.collect(), anchors.schema)
+        self.anchors = None if anchors is None else spark.createDataFrame(anchors.toArrow(), anchors.schema)
         self.n_anchors = 0 if self.anchors is None else self.anchors.count()
         self.seeds = seeds
         self.preview_rows = preview_rows
@@ -145,8 +147,8 @@ class BatchTrainer:
         def log_centres() -> None:
             updated["kmeans"].result()
             st = states["kmeans"]
-            self.centroid_log.write(self.spark.createDataFrame(
-                [(self.run_id, "kmeans", batch_id, k, int(st.weights[k]), list(st.centres[k])) for k in range(len(st.centres))],
+            self.centroid_log.write(local_table(
+                self.spark, [(self.run_id, "kmeans", batch_id, k, int(st.weights[k]), list(st.centres[k])) for k in range(len(st.centres))],
                 CENTROID_SCHEMA).coalesce(1))
 
         # The models are independent given the batch: their updates run as concurrent Spark jobs, and each state is
@@ -167,7 +169,7 @@ class BatchTrainer:
                 (self.run_id, name, batch_id, n_complete, n_train + n_anchor, n_validation, right[name],
                  right[name] / n_validation if n_validation else None) if name in right
                 else (self.run_id, name, batch_id, n_complete, n_train, n_validation, None, None) for name in self.models]
-            self.metric_log.write(self.spark.createDataFrame(metrics_rows, METRIC_SCHEMA).coalesce(1))
+            self.metric_log.write(local_table(self.spark, metrics_rows, METRIC_SCHEMA).coalesce(1))
             for f in written:
                 f.result()
         self.store.commit(self.run_id, batch_id, records)
@@ -182,16 +184,18 @@ class BatchTrainer:
         """This run's metric log rows."""
         return self.metric_log.read(self.run_id)
 
-    def process_incidents(self, incidents: DataFrame) -> None:
-        """Apply every batch present in ``incidents``, in batch_id order.
+    def batches_in(self, incidents: DataFrame) -> list:
+        """The batches present in ``incidents``, in order, with their coordinate bounds and numbers of rows."""
+        found = feat_ops.coordinate_bounds(incidents.select("batch_id", "x", "y"), also=[F.count(F.lit(1)).alias("n_rows")])
+        return sorted(found.collect(), key=lambda r: r["batch_id"])
 
-        One aggregation gives both the batch ids present and their coordinate bounds.
-        """
-        raw = incidents.select("batch_id", "x", "y")
-        bounds = feat_ops.coordinate_bounds(raw).collect()
-        for row in sorted(bounds, key=lambda r: r["batch_id"]):
+    def process_incidents(self, incidents: DataFrame, batches: list | None = None) -> None:
+        """Apply every batch present in ``incidents``, in batch_id order; ``batches`` if ``batches_in`` was asked before."""
+        for row in self.batches_in(incidents) if batches is None else batches:
             b = int(row["batch_id"])
-            self.process(self.featurise(incidents.where(F.col("batch_id") == F.lit(b)), {b: row}), b)
+            feats = self.featurise(incidents.where(F.col("batch_id") == F.lit(b)), {b: row})
+            # A batch is read many times, so a small one should not lie in as many pieces as a shuffle makes.
+            self.process(feats.coalesce(-(-row["n_rows"] // ROWS_PER_TASK)), b)
 
     def foreach_batch(self, micro_batch: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` callback for a stream of incident rows (one or more batch ids per trigger)."""
