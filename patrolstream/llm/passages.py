@@ -96,14 +96,16 @@ def _ask(buckets: int):
     def packed(parts):
         rows, at, hashes = (np.concatenate(x) for x in zip(*parts))
         order = np.lexsort((rows, hashes))
-        rows, at, hashes = rows[order], at[order].astype(np.int32), hashes[order]
-        opens = np.r_[True, hashes[1:] != hashes[:-1]]
+        at, by_hash, owners = at.astype(np.int32), hashes[order], rows[order]
+        opens = np.r_[True, by_hash[1:] != by_hash[:-1]]
         closes = np.r_[opens[1:], True]
         group = np.cumsum(opens) - 1
         # One place in the first and one in the last document of the batch tell others that the anchor is shared.
-        settled = (rows[opens] != rows[closes])[group] & ~opens & ~closes
-        asked = _split((hashes[~settled] >> np.uint64(32)) % np.uint64(buckets), hashes[~settled], rows[~settled], at[~settled])
-        known = _split(rows[settled] % buckets, rows[settled], at[settled])
+        settled = (owners[opens] != owners[closes])[group] & ~opens & ~closes
+        # Anchors travel document by document: equal row numbers side by side take almost no space.
+        asked, known = np.sort(order[~settled]), np.sort(order[settled])
+        asked = _split((hashes[asked] >> np.uint64(32)) % np.uint64(buckets), hashes[asked], rows[asked], at[asked])
+        known = _split(rows[known] % buckets, rows[known], at[known])
         return pd.DataFrame([(b, _pack(h.astype(np.uint32)), _pack(r), _pack(p)) for b, h, r, p in asked]
                             + [(b, None, _pack(r), _pack(p)) for b, r, p in known], columns=["bucket", "hashes", "rows", "places"])
 
@@ -135,7 +137,7 @@ def _shared(blocks: int):
         group = np.cumsum(opens) - 1
         first = rows[order][opens]
         several = np.bincount(group, rows[order] != first[group]) > 0
-        chosen = order[several[group]]
+        chosen = np.sort(order[several[group]])
         found = pd.DataFrame([(b, _pack(r), _pack(p)) for b, r, p in _split(rows[chosen] % blocks, rows[chosen], places[chosen])],
                              columns=["block", "rows", "places"])
         return pd.concat([found, known.rename(columns={"bucket": "block"})[["block", "rows", "places"]]])

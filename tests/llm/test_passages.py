@@ -86,3 +86,13 @@ def test_a_passage_of_most_documents_does_not_gather(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.remove_repeats(df).collect()]
     assert sorted(out, key=repr) == brute(list(enumerate(texts)))
+
+
+def test_anchors_travel_document_by_document():
+    rng = np.random.default_rng(3)
+    texts = ["".join(map(chr, rng.integers(97, 123, 2000))) for _ in range(300)]  # made-up letters
+    rows = rng.integers(-2**62, 2**62, len(texts))
+    asked = next(passages._ask(4)([{"row": rows, "text": texts}]))
+    sent = passages._unpack(asked["rows"], np.int64)
+    assert (sent[1:] != sent[:-1]).sum() < 4 * len(texts)
+    assert asked["rows"].map(len).sum() < 2 * len(sent)
