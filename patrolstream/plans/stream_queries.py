@@ -257,7 +257,7 @@ def model_save_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_workspace(spark, "model_store")
     trainer = _trainer(spark, data_dir, root, _new_run(), ("nb", "svm", "mlp", "kmeans"))
     trainer.reload = True
-    trainer.process_incidents(tables.incidents(spark, data_dir))
+    trainer.process_table(tables.incidents(spark, data_dir))
     trained = trainer.metrics().where(F.col("n_train") > 0).select("model", "batch_id").distinct()
     counts = None
     for model in trainer.models:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import copy
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -24,6 +25,7 @@ from patrolstream.operators import ordering
 from patrolstream.operators import split as split_ops
 from patrolstream.operators.small import local_table
 from patrolstream.sources.store import ModelStore, PartitionedLog
+from patrolstream.sources.tables import write_table
 from patrolstream.streaming import models as mdl
 
 log = logging.getLogger(__name__)
@@ -197,6 +199,11 @@ class BatchTrainer:
             # A batch is read many times, so a small one should not lie in as many pieces as a shuffle makes.
             self.process(feats.coalesce(-(-row["n_rows"] // ROWS_PER_TASK)), b)
 
+    def process_table(self, incidents: DataFrame) -> None:
+        """Apply every batch of a stored table. It is first written by batch, so that a batch reads no rows but its own."""
+        by_batch = write_table(incidents.select(*feat_ops.RECORD_COLUMNS), f"{self.root}/by_batch/{uuid.uuid4().hex}", ["batch_id"])
+        self.process_incidents(by_batch)
+
     def foreach_batch(self, micro_batch: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` callback for a stream of incident rows (one or more batch ids per trigger)."""
         cached = micro_batch.select(*feat_ops.RECORD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,5 +1,6 @@
 """Comparing models: drift between batches, reports, the best model's choice and tuning runs."""
 
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from patrolstream.operators import drift, metrics, tuning_runs
 from patrolstream.operators import learners as ln
-from patrolstream.plans import bayes_queries, feature_queries, model_queries
+from patrolstream.plans import bayes_queries, common, feature_queries, model_queries, stream_queries
 from patrolstream.plans.sql_features import FEATURE_DRIFT_SQL
+from patrolstream.sources import tables
+from patrolstream.streaming.trainer import BatchTrainer
 from tests.oracle import assert_same, duck, rows
 
 
@@ -103,3 +106,28 @@ def test_tuning_runs_share_their_validation_rows(spark, sf0001):
     out = model_queries.mlp_tuning_runs(spark, sf0001)
     counts = out.groupBy("batch_id").agg(F.count_distinct("n_validation").alias("sizes"), F.count(F.lit(1)).alias("runs")).collect()
     assert {(r.sizes, r.runs) for r in counts} == {(1, 32)}
+
+
+def test_saved_models_read_only_the_rows_of_their_batch(spark, sf0001, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    for name in ("crime_categories", "police_districts", "kmeans_seeds"):
+        tables.read_table(spark, sf0001, name).write.parquet(tables.table_path(folder, name))
+    incidents = tables.incidents(spark, sf0001).where("batch_id < 2")
+    # Made up for the test: some records come twice, and some have nothing but a number and a batch.
+    twice = incidents.where("row_id % 5 = 0")
+    bare = incidents.where("row_id % 7 = 0").select("batch_id", *[
+        F.lit(None).cast(f.dataType).alias(f.name) if f.name != "row_id" else (-1 - F.col("row_id")).alias("row_id")
+        for f in incidents.schema if f.name != "batch_id"])
+    incidents.unionByName(twice).unionByName(bare).write.parquet(tables.table_path(folder, "incidents"))
+    learn, scans, learnt = BatchTrainer.process, {}, []
+
+    def process(self, feats, batch_id):
+        scans[batch_id] = re.findall(r"PartitionFilters: \[(.*?)\]", feats._jdf.queryExecution().executedPlan().toString())
+        learnt.extend(feats.collect())
+        return learn(self, feats, batch_id)
+
+    monkeypatch.setattr(BatchTrainer, "process", process)
+    saved = stream_queries.model_save_resume(spark, folder).collect()
+    assert all(filters and all(f"= {b})" in f for f in filters) for b, filters in scans.items())
+    assert sorted(map(str, learnt)) == sorted(map(str, common.split_table(spark, folder).collect()))
+    assert sorted(saved) == sorted((model, b, n) for b in (0, 1) for model, n in (("nb", 39), ("svm", 39), ("mlp", 4339), ("kmeans", 8)))
