feature_correlation_matrix: one mean and variance for each variable, not one for each pair

Symptom: The correlation matrix spent most of its CPU in one aggregation, far more than reading and deduplicating the rows took.
Evidence: Of 1.9 million feature rows, that stage took 18 of about 21 CPU seconds in tasks: each of 28 pairs kept its own count, covariance and two standard deviations.
Fix: Rows are grouped by which variables they lack. Within a group all pairs have the same rows, so each variable is summed up once; the few groups are then put together for each pair.
Effect: at 1 GB of input CPU 411 -> 261 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 1410 -> 931 s, shuffle 3.79 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 434 -> 302 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patrolstream.operators.sequence import running_totals
-from patrolstream.operators.small import join_small
+from patrolstream.operators.small import join_small, local_table
 
 MODEL_FEATURES = ["district_code", "x_scaled", "y_scaled", "hour", "minute", "year"]
 # Distinct (feature, value) rows up to which value ranks use a per-feature window.
@@ -55,22 +55,38 @@ def pearson_with(df: DataFrame, features: list[str], target: str = "label") -> D
 
 
 def pearson_matrix(df: DataFrame, variables: list[str]) -> DataFrame:
-    """(a, b, n, pearson) for every ordered pair; each unordered pair is aggregated once."""
-    aggs = []
+    """(a, b, n, pearson) for every ordered pair, over the rows that have both.
+
+    Rows are first summed up by which variables they lack. Within such a group every pair has the same rows, so each
+    variable needs one mean and variance there instead of one for each partner. The groups, few at any input size,
+    are then put together for each pair.
+    """
     pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i:]]
-    for a, b in pairs:
-        n, r = _pearson_expr(F.col(a), F.col(b))
-        aggs += [n.alias(f"n__{a}__{b}"), r.alias(f"r__{a}__{b}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for a, b in pairs:
-        r = F.col(f"r__{a}__{b}")
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        for x, y in {(a, b), (b, a)}:
-            entries.append(F.struct(F.lit(x).alias("a"), F.lit(y).alias("b"),
-                                    F.col(f"n__{a}__{b}").cast("long").alias("n"), r.alias("pearson")))
-    return wide.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
+    values = df.select(*[F.when(valid(F.col(v)), F.col(v).cast("double")).alias(v) for v in variables])
+    groups = values.groupBy(*[F.col(v).isNull().alias(f"no__{v}") for v in variables]).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.struct(F.avg(v).alias("mean"), F.var_pop(v).alias("var"), F.min(v).alias("lo"), F.max(v).alias("hi")).alias(v)
+          for v in variables],
+        *[F.covar_pop(a, b).alias(f"cov__{a}__{b}") for a, b in pairs if a != b])
+    parts = groups.select("n", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("first"), F.lit(b).alias("second"), F.col(a).alias("x"), F.col(b).alias("y"),
+                 (F.col(f"cov__{a}__{b}") if a != b else F.col(a)["var"]).alias("cov")) for a, b in pairs]))).where(
+        F.col("x.mean").isNotNull() & F.col("y.mean").isNotNull())
+
+    n, pair = F.col("n"), Window.partitionBy("first", "second")
+    for v in ("x", "y"):
+        parts = parts.withColumn(f"d{v}", F.col(f"{v}.mean") - F.sum(n * F.col(f"{v}.mean")).over(pair) / F.sum(n).over(pair))
+    dx, dy = F.col("dx"), F.col("dy")
+    spread = F.sqrt(F.sum(n * (F.col("x.var") + dx * dx))) * F.sqrt(F.sum(n * (F.col("y.var") + dy * dy)))
+    varies = (F.min("x.lo") < F.max("x.hi")) & (F.min("y.lo") < F.max("y.hi"))
+    found = parts.groupBy("first", "second").agg(
+        F.sum(n).alias("n"), F.when(varies, F.try_divide(F.sum(n * (F.col("cov") + dx * dy)), spread)).alias("r"))
+
+    ordered = [(a, b, *((a, b) if (a, b) in pairs else (b, a))) for a in variables for b in variables]
+    names = local_table(df.sparkSession, ordered, "a string, b string, first string, second string")
+    r = F.when((F.col("a") == F.col("b")) & F.col("r").isNotNull(), F.lit(1.0)).otherwise(F.col("r"))
+    return names.join(F.broadcast(found), ["first", "second"], "left").select(
+        "a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), r.alias("pearson"))
 
 
 def _long(df: DataFrame, features: list[str], target: str) -> DataFrame:
